@@ -1,0 +1,20 @@
+"""Join helpers that broadcast a side only after proving it is small."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension, in rows, that is shipped whole to every task.  Above it the
+# join is left to Spark's planner (sort-merge, with AQE's skew handling).
+DEFAULT_BROADCAST_ROWS = 2_000_000
+
+
+def row_count_at_most(df: DataFrame, limit: int) -> bool:
+    """True when ``df`` has at most ``limit`` rows; reads no more than limit + 1 rows."""
+    return df.limit(limit + 1).count() <= limit
+
+
+def bounded_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+    """``broadcast(df)`` when its row count is proven at most ``max_rows``, else ``df``."""
+    return F.broadcast(df) if row_count_at_most(df, max_rows) else df
