@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import sqltext as S
 from ..functions.aggregates import order_net_revenue, order_totals, resum_totals
 from ..functions.joins import bounded_broadcast
 from ..functions.money import as_sum_money, fraction, round_ratio
@@ -176,3 +177,94 @@ def sku_abc_classification(orders: DataFrame, catalog: DataFrame,
            .otherwise("C"))
     return ranked.select("sku", "revenue", F.col("_rank").cast("int").alias("revenue_rank"),
                          fraction(running, total).alias("cumulative_share"), cls.alias("abc_class"))
+
+
+# Reference SQL (DuckDB) stating what each report above returns -----------------------------------
+
+RETURN_RATE_BY_CHANNEL_SQL = S.with_clean(f"""
+SELECT channel, count(*) AS total_orders, count_if(return_flag) AS returned_orders,
+       {S.round2('count_if(return_flag)', 'count(return_flag)')} AS return_rate_pct
+FROM clean GROUP BY channel""")
+
+AOV_BY_CHANNEL_SQL = S.with_clean(f"""
+SELECT channel, count(*) AS total_orders, {S.round2('sum(rev)', 'count(*)', times=1)} AS avg_order_value
+FROM clean GROUP BY channel""")
+
+CHANNEL_REVENUE_SHARE_SQL = S.with_clean_and("""
+c AS (SELECT channel, sum(rev - discount_amount - platform_fee) AS net, count(*) AS orders
+      FROM clean GROUP BY channel),
+t AS (SELECT *, sum(net) OVER () AS all_net, sum(orders) OVER () AS all_orders FROM c)""", f"""
+SELECT channel, {S.money('net')} AS net_revenue, orders,
+       {S.frac('net', 'all_net')} AS net_revenue_share, {S.frac('orders', 'all_orders')} AS order_share
+FROM t""")
+
+AOV_BY_CATEGORY_SQL = S.with_clean(f"""
+SELECT category, count(*) AS total_orders, {S.round2('sum(rev)', 'count(*)', times=1)} AS avg_order_value
+FROM sales GROUP BY category""")
+
+RETURN_RATE_MATRIX_SQL = S.with_clean_and("""
+cats AS (SELECT DISTINCT category FROM sales),
+cells AS (SELECT category, channel, count(*) AS orders, count_if(return_flag) AS ret,
+                 count(return_flag) AS flagged
+          FROM sales GROUP BY ALL)""", f"""
+SELECT k.category, t.channel, CAST(coalesce(c.orders, 0) AS BIGINT) AS orders,
+       {S.frac('c.ret', 'c.flagged')} AS return_rate
+FROM cats k CROSS JOIN (SELECT DISTINCT channel FROM channel_terms) t
+LEFT JOIN cells c ON c.category = k.category AND c.channel = t.channel""")
+
+RETURN_RATE_BY_STYLE_SQL = S.with_clean(f"""
+SELECT product_name, count(return_flag) AS flagged_orders,
+       {S.frac('count_if(return_flag)', 'count(return_flag)')} AS return_rate
+FROM sales GROUP BY product_name""")
+
+RETURN_RATE_BY_COLOR_SQL = S.with_clean(f"""
+SELECT color, count(*) AS orders, count(return_flag) AS flagged_orders,
+       {S.frac('count_if(return_flag)', 'count(return_flag)')} AS return_rate
+FROM sales GROUP BY color""")
+
+RETURNED_REVENUE_BY_CATEGORY_SQL = S.with_clean_and("""
+g AS (SELECT category, channel, sum(rev) AS r,
+             sum(CASE WHEN return_flag THEN rev ELSE 0 END) AS rr
+      FROM sales GROUP BY ALL)""", f"""
+SELECT category, channel, {S.money('r')} AS revenue, {S.money('rr')} AS returned_revenue,
+       {S.frac('rr', 'r')} AS returned_share
+FROM g""")
+
+UNITS_PER_ORDER_BY_CATEGORY_SQL = S.with_clean(f"""
+SELECT category, count(*) AS orders, CAST(sum(units_sold) AS BIGINT) AS units,
+       {S.frac('sum(units_sold)', 'count(*)')} AS avg_units
+FROM sales GROUP BY category""")
+
+SKU_CHANNEL_COVERAGE_SQL = S.with_clean_and("""
+sold AS (SELECT sku, count(DISTINCT channel) AS n,
+                bool_or(channel = 'Website') AS on_base, bool_or(channel = 'Marketplace') AS on_target
+         FROM clean WHERE channel IN (SELECT channel FROM channel_terms) GROUP BY sku)""", """
+SELECT p.sku, CAST(coalesce(s.n, 0) AS INT) AS channel_count,
+       CASE WHEN coalesce(s.on_base, FALSE) AND coalesce(s.on_target, FALSE) THEN 'both'
+            WHEN coalesce(s.on_base, FALSE) THEN 'base_only'
+            WHEN coalesce(s.on_target, FALSE) THEN 'target_only' ELSE 'neither' END AS coverage
+FROM product_catalog p LEFT JOIN sold s ON s.sku = p.sku""")
+
+CHANNEL_AFFINITY_SQL = S.with_clean_and("""
+p AS (SELECT product_name, channel, sum(rev) AS r FROM sales GROUP BY ALL),
+w AS (SELECT *, sum(r) OVER (PARTITION BY product_name) AS style_r,
+             sum(r) OVER (PARTITION BY channel) AS channel_r, sum(r) OVER () AS all_r FROM p)""", f"""
+SELECT product_name, channel, {S.money('r')} AS revenue, {S.frac('r', 'style_r')} AS style_share,
+       {S.frac('channel_r', 'all_r')} AS channel_share,
+       {S.frac('r', 'style_r')} / {S.frac('channel_r', 'all_r')} AS affinity
+FROM w""")
+
+TOP_SKUS_BY_REVENUE_SQL = S.with_clean_and("""
+r AS (SELECT sku, product_name, category, sum(rev) AS revenue FROM sales GROUP BY ALL)""", f"""
+SELECT CAST(row_number() OVER (ORDER BY revenue DESC, sku) AS INT) AS revenue_rank, sku, product_name,
+       category, {S.money('revenue')} AS revenue
+FROM r ORDER BY revenue DESC, sku LIMIT 10""")
+
+SKU_ABC_CLASSIFICATION_SQL = S.with_clean_and("""
+r AS (SELECT sku, CAST(sum(rev) AS DECIMAL(38,2)) AS revenue FROM sales GROUP BY sku),
+k AS (SELECT *, row_number() OVER (ORDER BY revenue DESC, sku) AS rk,
+             sum(revenue) OVER (ORDER BY revenue DESC, sku ROWS UNBOUNDED PRECEDING) AS run,
+             sum(revenue) OVER () AS total FROM r)""", f"""
+SELECT sku, revenue, CAST(rk AS INT) AS revenue_rank, {S.frac('run', 'total')} AS cumulative_share,
+       CASE WHEN run <= total * 0.80 THEN 'A' WHEN run <= total * 0.95 THEN 'B' ELSE 'C' END AS abc_class
+FROM k""")

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import sqltext as S
 from ..functions.aggregates import resum_totals
 from ..functions.joins import bounded_broadcast
 from ..functions.money import as_sum_money, fraction, percent, round_ratio
@@ -271,3 +272,133 @@ def category_scorecard(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return t.select("*", F.rank().over(by_rev).alias("revenue_rank"),
                     F.when(F.col("gross_margin").isNotNull(), F.rank().over(by_margin))
                     .alias("margin_rank"))
+
+
+# Reference SQL (DuckDB) stating what each report above returns -----------------------------------
+
+GROSS_MARGIN_BY_CATEGORY_SQL = S.with_clean(f"""
+SELECT category, {S.money('sum(rev)')} AS revenue, {S.money('sum(cost)')} AS total_cost,
+       {S.round2('sum(rev) - sum(cost)', 'sum(rev)')} AS gross_margin_pct
+FROM sales GROUP BY category""")
+
+CATEGORY_MARGIN_AFTER_FEES_SQL = S.with_clean(f"""
+SELECT category, {S.money('sum(rev)')} AS revenue,
+       {S.round2('sum(rev) - sum(cost) - sum(platform_fee)', 'sum(rev)')} AS margin_pct
+FROM sales GROUP BY category""")
+
+CATEGORY_CHANNEL_MARGIN_SQL = S.with_clean_and("""
+g AS (SELECT category, channel, sum(rev) AS r, sum(cost) AS c, sum(platform_fee) AS f,
+             sum(discount_amount) AS d FROM sales GROUP BY ALL)""", f"""
+SELECT category, channel, {S.money('r')} AS revenue, {S.money('c')} AS cost, {S.money('f')} AS fees,
+       {S.money('d')} AS discounts, {S.round2('r - c - f', 'r')} AS after_fee_margin_pct,
+       {S.round2('r - c - f - d', 'r')} AS after_discount_margin_pct
+FROM g""")
+
+_DISCOUNT_GROUPS = """
+g AS (SELECT CASE WHEN discount_amount > 0 THEN 'Discounted' ELSE 'Not Discounted' END AS discount_status,
+             count(*) AS n, sum(rev) AS r, sum(rev - discount_amount - cost - platform_fee) AS m
+      FROM sales GROUP BY 1)"""
+
+DISCOUNT_MARGIN_IMPACT_SQL = S.with_clean_and(_DISCOUNT_GROUPS, f"""
+SELECT discount_status, n AS order_count, {S.money('r')} AS gross_revenue, {S.round2('m', 'r')} AS margin_pct
+FROM g""")
+
+DISCOUNT_MARGIN_COST_SQL = S.with_clean_and(_DISCOUNT_GROUPS, f"""
+SELECT max(CASE WHEN discount_status = 'Not Discounted' THEN {S.pct('m', 'r')} END) AS not_discounted_margin_pct,
+       max(CASE WHEN discount_status = 'Discounted' THEN {S.pct('m', 'r')} END) AS discounted_margin_pct,
+       max(CASE WHEN discount_status = 'Not Discounted' THEN {S.pct('m', 'r')} END)
+       - max(CASE WHEN discount_status = 'Discounted' THEN {S.pct('m', 'r')} END) AS margin_cost_pts
+FROM g""")
+
+_PAIRS = """
+pairs AS (
+  SELECT sku, category, cost_of_goods,
+         count(*) FILTER (WHERE channel = 'Website') AS b_n,
+         count(*) FILTER (WHERE channel = 'Marketplace') AS t_n,
+         sum(rev) FILTER (WHERE channel = 'Website') AS b_r,
+         sum(rev) FILTER (WHERE channel = 'Marketplace') AS t_r,
+         sum(cost) FILTER (WHERE channel = 'Website') AS b_c,
+         sum(cost) FILTER (WHERE channel = 'Marketplace') AS t_c,
+         sum(platform_fee) FILTER (WHERE channel = 'Website') AS b_f,
+         sum(platform_fee) FILTER (WHERE channel = 'Marketplace') AS t_f,
+         max(unit_price) FILTER (WHERE channel = 'Website') AS b_p,
+         max(unit_price) FILTER (WHERE channel = 'Marketplace') AS t_p
+  FROM sales GROUP BY sku, category, cost_of_goods),
+fee AS (SELECT max(avg_fee_pct) AS f FROM channel_terms WHERE channel = 'Marketplace'),
+parity AS (
+  SELECT pairs.*, cost_of_goods * b_p AS num, cost_of_goods - fee.f * b_p AS den
+  FROM pairs, fee)"""
+
+SKU_CHANNEL_PROFITABILITY_SQL = S.with_clean_and(_PAIRS, f"""
+SELECT sku, category, {S.money('b_r')} AS base_revenue, {S.money('t_r')} AS target_revenue,
+       {S.round2('b_r - b_c - b_f', 'b_r')} AS base_margin_pct,
+       {S.round2('t_r - t_c - t_f', 't_r')} AS target_margin_pct
+FROM pairs WHERE b_n > 0 AND t_n > 0""")
+
+MARGIN_PARITY_PRICE_SQL = S.with_clean_and(_PAIRS, f"""
+SELECT sku, cost_of_goods, b_p AS base_price, t_p AS target_price,
+       {S.round2('b_p - cost_of_goods', 'b_p')} AS base_margin_pct,
+       {S.round2('num', 'den', times=1, in_scale=6)} AS required_target_price,
+       {S.round2('num - t_p * den', 't_p * den', in_scale=8)} AS uplift_pct
+FROM parity WHERE b_n > 0 AND t_n > 0 AND den > 0""")
+
+PARITY_PRICE_ALL_SKUS_SQL = S.with_clean_and(_PAIRS, f"""
+SELECT sku, cost_of_goods, b_p AS base_price, t_p AS target_price,
+       CASE WHEN b_p IS NOT NULL AND t_p IS NOT NULL AND den > 0
+            THEN {S.frac('num', 'den', in_scale=6)} END AS required_target_price,
+       CASE WHEN b_p IS NOT NULL AND t_p IS NOT NULL AND den > 0
+            THEN {S.frac('num - t_p * den', 't_p * den', in_scale=8)} END AS target_price_uplift
+FROM parity""")
+
+CHANNEL_MARGIN_SUMMARY_SQL = S.with_clean_and(_PAIRS, f"""
+SELECT count(*) AS skus_compared,
+       count_if((b_r - b_c - b_f) / b_r > (t_r - t_c - t_f) / t_r) AS base_wins,
+       avg({S.pct('b_r - b_c - b_f', 'b_r')} - {S.pct('t_r - t_c - t_f', 't_r')}) AS mean_margin_gap,
+       count_if(den > 0) AS skus_priced,
+       avg(CASE WHEN den > 0 THEN {S.pct('num - t_p * den', 't_p * den', in_scale=8)} END) AS mean_uplift_pct
+FROM parity WHERE b_n > 0 AND t_n > 0""")
+
+SKU_PROFITABILITY_REPORT_SQL = S.with_clean_and(_PAIRS + """,
+sold AS (SELECT sku, bool_or(channel = 'Website') AS on_b, bool_or(channel = 'Marketplace') AS on_t
+         FROM clean GROUP BY sku)""", f"""
+SELECT c.sku, c.category,
+       CASE WHEN coalesce(s.on_b, FALSE) AND coalesce(s.on_t, FALSE) THEN 'both'
+            WHEN coalesce(s.on_b, FALSE) THEN 'base_only'
+            WHEN coalesce(s.on_t, FALSE) THEN 'target_only' ELSE 'neither' END AS coverage,
+       {S.money('coalesce(p.b_r, 0)')} AS base_revenue, {S.money('coalesce(p.t_r, 0)')} AS target_revenue,
+       {S.round2('p.b_r - p.b_c - p.b_f', 'p.b_r')} AS base_margin_pct,
+       {S.round2('p.t_r - p.t_c - p.t_f', 'p.t_r')} AS target_margin_pct,
+       CASE WHEN p.b_n > 0 AND p.t_n > 0 AND p.den > 0
+            THEN {S.round2('p.num', 'p.den', times=1, in_scale=6)} END AS required_target_price,
+       CASE WHEN p.b_n > 0 AND p.t_n > 0 AND p.den > 0
+            THEN {S.round2('p.num - p.t_p * p.den', 'p.t_p * p.den', in_scale=8)} END AS uplift_pct
+FROM product_catalog c LEFT JOIN parity p ON p.sku = c.sku LEFT JOIN sold s ON s.sku = c.sku""")
+
+TOP_SKU_MARGIN_GAP_SQL = S.with_clean_and("""
+r AS (SELECT sku, sum(rev) AS revenue FROM sales GROUP BY sku),
+top AS (SELECT sku, revenue, row_number() OVER (ORDER BY revenue DESC, sku) AS rk
+        FROM r ORDER BY revenue DESC, sku LIMIT 10),
+m AS (SELECT sku, channel, CAST(CAST((rev - cost - platform_fee) * 100 AS HUGEINT) AS DOUBLE) * 100.0
+                            / CAST(CAST(rev * 100 AS HUGEINT) AS DOUBLE) AS margin
+      FROM sales WHERE rev <> 0),
+a AS (SELECT sku, avg(margin) FILTER (WHERE channel = 'Website') AS bm,
+             avg(margin) FILTER (WHERE channel = 'Marketplace') AS tm
+      FROM m GROUP BY sku)""", f"""
+SELECT CAST(top.rk AS INT) AS revenue_rank, top.sku, {S.money('top.revenue')} AS revenue,
+       a.bm AS base_mean_margin_pct, a.tm AS target_mean_margin_pct, a.bm - a.tm AS margin_gap
+FROM top LEFT JOIN a ON a.sku = top.sku""")
+
+CHANNEL_PRICE_GAP_BY_CATEGORY_SQL = S.with_clean_and(_PAIRS, f"""
+SELECT category, count(*) AS skus, avg({S.frac('t_p - b_p', 'b_p')}) AS mean_price_gap,
+       max({S.frac('t_p - b_p', 'b_p')}) AS max_price_gap
+FROM pairs WHERE b_n > 0 AND t_n > 0 GROUP BY category""")
+
+CATEGORY_SCORECARD_SQL = S.with_clean_and("""
+g AS (SELECT category, sum(rev) AS r, sum(cost) AS c, sum(platform_fee) AS f, count_if(return_flag) AS ret,
+             count(*) AS n FROM sales GROUP BY category)""", f"""
+SELECT category, {S.money('r')} AS total_revenue, {S.frac('r - c - f', 'r')} AS gross_margin,
+       {S.frac('ret', 'n')} AS return_rate,
+       CAST(rank() OVER (ORDER BY r DESC) AS INT) AS revenue_rank,
+       CASE WHEN r <> 0 THEN CAST(rank() OVER (ORDER BY {S.frac('r - c - f', 'r')} DESC NULLS LAST) AS INT) END
+         AS margin_rank
+FROM g""")

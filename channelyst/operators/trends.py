@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import sqltext as S
 from ..functions.aggregates import order_net_revenue, order_revenue, order_totals
 from ..functions.dates import month_start
 from ..functions.money import as_sum_money, fraction, round_ratio
@@ -136,3 +137,82 @@ def calendar_mom_growth(orders: DataFrame, dates: DataFrame) -> DataFrame:
     current = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,2)"))
     return out.select("month_start", "revenue", "prev_revenue",
                       fraction(current - F.col("prev_revenue"), F.col("prev_revenue")).alias("growth"))
+
+
+# Reference SQL (DuckDB) stating what each report above returns -----------------------------------
+
+MONTHLY_REVENUE_BY_CHANNEL_SQL = S.with_clean(f"""
+SELECT channel, CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+       {S.money('sum(rev)')} AS revenue
+FROM clean GROUP BY ALL""")
+
+MOM_REVENUE_GROWTH_SQL = S.with_clean_and("""
+m AS (SELECT CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+             sum(rev) AS revenue
+      FROM clean WHERE order_date IS NOT NULL GROUP BY ALL),
+g AS (SELECT *, lag(revenue) OVER (ORDER BY order_year, order_month) AS prev FROM m)""", f"""
+SELECT order_year, order_month, {S.money('revenue')} AS revenue, {S.money('prev')} AS prev_month_revenue,
+       {S.round2('revenue - prev', 'prev')} AS mom_growth_pct
+FROM g""")
+
+RUNNING_UNITS_BY_CHANNEL_SQL = S.with_clean_and("""
+m AS (SELECT channel, CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+             CAST(sum(units_sold) AS BIGINT) AS monthly_units
+      FROM clean WHERE order_date IS NOT NULL GROUP BY ALL)""", """
+SELECT *, CAST(sum(monthly_units) OVER (PARTITION BY channel ORDER BY order_year, order_month
+              ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS BIGINT) AS running_total_units
+FROM m""")
+
+MONTHLY_NET_REVENUE_BY_CHANNEL_SQL = S.with_clean(f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, channel,
+       {S.money('sum(rev - discount_amount - platform_fee)')} AS net_revenue
+FROM clean WHERE order_date IS NOT NULL GROUP BY ALL""")
+
+CHANNEL_MIX_BY_MONTH_SQL = S.with_clean_and("""
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, channel, sum(rev) AS revenue
+      FROM clean WHERE order_date IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, sum(revenue) OVER (PARTITION BY month_start) AS month_total FROM m)""", f"""
+SELECT month_start, channel, {S.money('revenue')} AS revenue, {S.frac('revenue', 'month_total')} AS month_share
+FROM t""")
+
+DISCOUNT_RATE_BY_MONTH_CHANNEL_SQL = S.with_clean_and("""
+m AS (SELECT CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+             channel, count(*) AS orders, count_if(discount_amount > 0) AS discounted_orders,
+             sum(discount_amount) AS d, sum(rev) AS r
+      FROM clean WHERE order_date IS NOT NULL GROUP BY ALL)""", f"""
+SELECT order_year, order_month, channel, CAST(orders AS BIGINT) AS orders,
+       CAST(discounted_orders AS BIGINT) AS discounted_orders, {S.money('d')} AS discount_total,
+       {S.money('r')} AS revenue, {S.frac('d', 'r')} AS discount_share
+FROM m""")
+
+CATEGORY_SEASONALITY_SQL = S.with_clean(f"""
+SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, category, {S.money('sum(rev)')} AS revenue
+FROM sales WHERE order_date IS NOT NULL GROUP BY ALL""")
+
+YEAR_OVER_YEAR_CATEGORY_REVENUE_SQL = S.with_clean_and("""
+m AS (SELECT category, CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+             sum(rev) AS revenue
+      FROM sales WHERE order_date IS NOT NULL GROUP BY ALL)""", f"""
+SELECT a.category, a.order_year, a.order_month, {S.money('a.revenue')} AS revenue,
+       {S.money('b.revenue')} AS prev_year_revenue,
+       {S.round2('a.revenue - b.revenue', 'b.revenue')} AS yoy_growth_pct
+FROM m a LEFT JOIN m b
+  ON a.category = b.category AND b.order_year = a.order_year - 1 AND a.order_month = b.order_month""")
+
+MONTHLY_MARGIN_TREND_BY_CHANNEL_SQL = S.with_clean_and("""
+m AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, channel, sum(rev) AS r,
+             sum(cost) AS c, sum(platform_fee) AS f
+      FROM sales WHERE order_date IS NOT NULL GROUP BY ALL)""", f"""
+SELECT month_start, channel, {S.money('r')} AS revenue, {S.round2('r - c - f', 'r')} AS margin_pct FROM m""")
+
+CALENDAR_MOM_GROWTH_SQL = S.with_clean_and("""
+yrs AS (SELECT min(year(order_date)) AS y0, max(year(order_date)) AS y1 FROM clean WHERE order_date IS NOT NULL),
+months AS (SELECT CAST(unnest(generate_series(make_date(y0, 1, 1), make_date(y1, 12, 1), INTERVAL 1 MONTH))
+                  AS DATE) AS month_start FROM yrs WHERE y0 IS NOT NULL),
+r AS (SELECT CAST(date_trunc('month', order_date) AS DATE) AS month_start, sum(rev) AS revenue
+      FROM clean WHERE order_date IS NOT NULL GROUP BY ALL)""", f"""
+SELECT m.month_start, {S.money('cur.revenue')} AS revenue, {S.money('prev.revenue')} AS prev_revenue,
+       {S.frac('coalesce(cur.revenue, 0) - prev.revenue', 'prev.revenue')} AS growth
+FROM months m
+LEFT JOIN r cur ON cur.month_start = m.month_start
+LEFT JOIN r prev ON prev.month_start = CAST(m.month_start - INTERVAL 1 MONTH AS DATE)""")
