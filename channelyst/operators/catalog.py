@@ -28,3 +28,19 @@ def selected_category_label(catalog: DataFrame, default: str = ALL_CATEGORIES) -
     one = F.min("category") == F.max("category")
     return catalog.groupBy("product_name").agg(
         F.when(one, F.min("category")).otherwise(F.lit(default)).alias("category_label"))
+
+
+# Reference SQL (DuckDB) stating what each summary above returns ----------------------------------
+
+CATALOG_SUMMARY_SQL = """
+SELECT category, count(*) AS sku_count, count(DISTINCT product_name) AS style_count
+FROM product_catalog GROUP BY ROLLUP (category)"""
+
+STYLE_VARIANTS_SQL = """
+SELECT product_name, count(*) AS sku_count, list_sort(list_distinct(list(sku))) AS skus
+FROM product_catalog GROUP BY product_name"""
+
+SELECTED_CATEGORY_LABEL_SQL = """
+SELECT product_name, CASE WHEN count(DISTINCT category) = 1 THEN min(category) ELSE 'All Categories' END
+       AS category_label
+FROM product_catalog GROUP BY product_name"""

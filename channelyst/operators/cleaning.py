@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import sqltext as S
 from ..functions.dates import parse_order_date
 from ..functions.joins import bounded_broadcast
 from ..functions.labels import channel_lookup, flag_from_text, label_key
@@ -70,3 +71,11 @@ def clean_orders(raw: DataFrame, terms: DataFrame, *, keep_exported_at: bool = F
     cleaned = clean_rows(latest, terms, **defaults)
     cols = list(CLEAN_COLUMNS) + (["exported_at"] if keep_exported_at else [])
     return cleaned.select(*cols)
+
+
+# Reference SQL (DuckDB) stating what the clean order table holds ----------------------------------
+
+CLEAN_ORDERS_SQL = S.with_clean("""
+SELECT order_id, order_date, sku, channel, units_sold, unit_price, discount_amount, shipping_cost,
+       platform_fee, return_flag
+FROM clean""")

@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import sqltext as S
 from ..functions.joins import bounded_broadcast
 from ..functions.money import money
 
@@ -139,3 +140,73 @@ def price_change_history(orders: DataFrame) -> DataFrame:
         F.when(F.col("_latest._last_day").isNotNull(), F.col("_latest.unit_price"))
         .alias("latest_price"),
         (F.col("orders") - F.col("_at_max")).cast("bigint").alias("markdown_orders"))
+
+
+# Reference SQL (DuckDB) stating what each rule above returns -------------------------------------
+
+_BASE = "CAST(floor(cost_of_goods * 1.43) + 0.99 AS DECIMAL(10,2))"
+
+MARKUP_PRICES_SQL = f"""
+SELECT sku, cost_of_goods, {_BASE} AS base_price FROM product_catalog"""
+
+
+def _target(lo: str, hi: str) -> str:
+    span = f"({hi} - {lo})"
+    whole = (f"(CAST(CAST(({_BASE} + 1) * {span} + 4 * (cost_of_goods - {lo}) AS DECIMAL(38,6)) * 1000000 AS HUGEINT)"
+             f" // CAST(CAST({span} AS DECIMAL(38,6)) * 1000000 AS HUGEINT))")
+    return (f"CAST(CASE WHEN {span} = 0 THEN floor({_BASE} + 1) ELSE {whole} END + 0.99 AS DECIMAL(10,2))")
+
+
+CHANNEL_PRICE_LIST_SQL = f"""
+WITH r AS (SELECT min(cost_of_goods) AS lo, max(cost_of_goods) AS hi FROM product_catalog)
+SELECT sku, cost_of_goods, {_BASE} AS base_price, {_target('r.lo', 'r.hi')} AS target_price
+FROM product_catalog, r"""
+
+_VARIANTS = """
+variants AS (
+  SELECT s.style_code || '-' || k.color_code AS sku, s.style_name AS product_name, s.category,
+         k.color, CAST(CASE k.tier WHEN 'basic' THEN s.basic_cost WHEN 'fashion' THEN s.fashion_cost END
+                       AS DECIMAL(10,2)) AS cost_of_goods
+  FROM (SELECT DISTINCT style_code, style_name, category, basic_cost, fashion_cost, unnest(colors) AS color
+        FROM style_plan) s
+  JOIN color_codes k ON k.color = s.color)"""
+
+BUILD_VARIANT_CATALOG_SQL = f"""
+WITH {_VARIANTS}
+SELECT * FROM variants"""
+
+NEW_STYLE_PRICE_LIST_SQL = f"""
+WITH {_VARIANTS},
+r AS (SELECT min(c) AS lo, max(c) AS hi
+      FROM (SELECT cost_of_goods AS c FROM product_catalog UNION ALL SELECT cost_of_goods FROM variants))
+SELECT sku, category, cost_of_goods, {_BASE} AS base_price, {_target('r.lo', 'r.hi')} AS target_price
+FROM variants, r"""
+
+PRICE_ORDERS_SQL = S.with_clean_and(f"""
+r AS (SELECT min(cost_of_goods) AS lo, max(cost_of_goods) AS hi FROM product_catalog),
+prices AS (SELECT sku, {_BASE} AS b, {_target('r.lo', 'r.hi')} AS t FROM product_catalog, r),
+priced AS (
+  SELECT c.order_id, c.sku, c.channel, c.units_sold, c.discount_amount > 0 AS discounted,
+         CASE WHEN c.channel = 'Website' THEN p.b ELSE p.t END AS unit_price,
+         k.avg_fee_pct, k.avg_shipping_cost
+  FROM clean c JOIN prices p ON p.sku = c.sku JOIN channel_terms k ON k.channel = c.channel
+  WHERE c.channel IN ('Website', 'Marketplace'))""", """
+SELECT order_id, sku, channel, units_sold, unit_price,
+       CAST(CASE WHEN discounted THEN round(unit_price * 0.10, 2) ELSE 0 END AS DECIMAL(10,2)) AS discount_amount,
+       CAST(avg_shipping_cost AS DECIMAL(10,2)) AS shipping_cost,
+       CAST(round(unit_price * units_sold * avg_fee_pct, 2) AS DECIMAL(10,2)) AS platform_fee
+FROM priced""")
+
+PRICE_CHANGE_HISTORY_SQL = S.with_clean_and("""
+g AS (SELECT sku, channel, count(*) AS orders, count(DISTINCT unit_price) AS distinct_prices,
+             min(unit_price) AS min_price, max(unit_price) AS max_price, max(order_date) AS last_day
+      FROM clean GROUP BY ALL),
+l AS (SELECT c.sku, c.channel, max(c.unit_price) AS latest_price
+      FROM clean c JOIN g ON g.sku = c.sku AND g.channel = c.channel AND c.order_date = g.last_day
+      GROUP BY ALL),
+m AS (SELECT c.sku, c.channel, count_if(c.unit_price < g.max_price) AS markdown_orders
+      FROM clean c JOIN g ON g.sku = c.sku AND g.channel = c.channel GROUP BY ALL)""", """
+SELECT g.sku, g.channel, g.orders, g.distinct_prices, g.min_price, g.max_price, l.latest_price,
+       m.markdown_orders
+FROM g LEFT JOIN l ON l.sku = g.sku AND l.channel = g.channel
+JOIN m ON m.sku = g.sku AND m.channel = g.channel""")

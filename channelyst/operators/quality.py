@@ -9,8 +9,8 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
+from ..functions import sqltext as S
 from ..functions.dates import ISO_DATE, US_DATE, parse_order_date, parse_strict, utc_day
 from ..functions.joins import bounded_broadcast
 from ..functions.labels import channel_lookup, label_key
@@ -240,4 +240,104 @@ def export_batch_summary(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
         F.sum("_late").cast("bigint").alias("late_rows"))
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in ("T", "F", "Column", "DataFrame")]
+# Reference SQL (DuckDB) stating what each audit above returns -----------------------------------
+
+ORDER_QUALITY_PROFILE_SQL = f"""
+SELECT count(*) AS raw_rows, count_if(discount_amount IS NULL) AS null_discount,
+       count_if(shipping_cost IS NULL) AS null_shipping,
+       count(*) - (SELECT count(*) FROM (SELECT DISTINCT * FROM order_export)) AS surplus_copies,
+       count(*) - count(DISTINCT order_id) AS surplus_ids,
+       count_if({S.iso_date('order_date')} IS NULL) AS non_iso_dates,
+       count_if({S.parsed_date('order_date')} IS NULL) AS unparsed_dates,
+       count_if(sku NOT IN (SELECT sku FROM product_catalog)) AS orphan_rows,
+       min({S.parsed_date('order_date')}) AS first_date, max({S.parsed_date('order_date')}) AS last_date
+FROM order_export"""
+
+NUMERIC_SUMMARY_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, count({c}) AS non_null, {S.frac(f'sum({c})', f'count({c})')} AS mean,
+       stddev_samp(CAST({c} AS DOUBLE)) AS stddev, CAST(min({c}) AS DOUBLE) AS min,
+       quantile_cont(CAST({c} AS DOUBLE), 0.25) AS q25, quantile_cont(CAST({c} AS DOUBLE), 0.5) AS median,
+       quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max
+FROM order_export""" for c in NUMERIC_COLUMNS)
+
+VALUE_COUNTS_SQL = " UNION ALL ".join(f"""
+SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM order_export GROUP BY {c}"""
+                                      for c in LABEL_COLUMNS)
+
+
+def _rules_sql() -> str:
+    parts = []
+    tables = {"order_export": ["order_id", "order_date", "sku", "channel", "units_sold", "unit_price",
+                               "discount_amount", "shipping_cost", "platform_fee", "return_flag",
+                               "exported_at"],
+              "product_catalog": ["sku", "product_name", "category", "color", "cost_of_goods"],
+              "channel_terms": ["channel", "avg_fee_pct", "avg_shipping_cost"]}
+    for t, cols in tables.items():
+        for c in cols:
+            if c not in NULLABLE.get(t, ()):
+                parts.append(f"SELECT '{t}', '{c}', 'not_null', count_if({c} IS NULL) FROM {t}")
+        for c, n in MAX_LENGTHS[t].items():
+            parts.append(f"SELECT '{t}', '{c}', 'max_length', count_if(length({c}) > {n}) FROM {t}")
+    for t, k in PRIMARY_KEYS.items():
+        parts.append(f"SELECT '{t}', '{k}', 'primary_key', count(*) - count(DISTINCT {k}) FROM {t}")
+    parts.append("SELECT 'order_export', 'sku', 'foreign_key', "
+                 "count_if(sku NOT IN (SELECT sku FROM product_catalog)) FROM order_export")
+    body = " UNION ALL ".join(parts)
+    return (f"SELECT col0 AS table_name, col1 AS column_name, col2 AS rule, CAST(col3 AS BIGINT) AS violations "
+            f"FROM ({body}) AS r(col0, col1, col2, col3)")
+
+
+CONSTRAINT_VIOLATIONS_SQL = _rules_sql()
+
+DATE_FORMAT_VIOLATIONS_SQL = f"""
+SELECT order_date AS order_date_text, count(*) AS rows, {S.us_date('order_date')} AS parsed_date
+FROM order_export WHERE {S.iso_date('order_date')} IS NULL GROUP BY order_date"""
+
+ORPHAN_SKU_ORDERS_SQL = S.with_clean("""
+SELECT order_id, sku, channel, order_date, units_sold, unit_price FROM clean
+WHERE sku NOT IN (SELECT sku FROM product_catalog)""")
+
+CHANNEL_LABEL_MAPPING_SQL = f"""
+SELECT e.channel AS raw_label, k.canonical, count(*) AS rows
+FROM order_export e LEFT JOIN {S.CHANNEL_KEYS} k ON upper(trim(e.channel, {S.PAD})) = k.ck
+GROUP BY e.channel, k.canonical"""
+
+PLATFORM_FEE_AUDIT_SQL = S.with_clean_and("""
+x AS (SELECT c.channel, c.platform_fee, round(c.rev * t.avg_fee_pct, 2) AS expected
+      FROM clean c JOIN channel_terms t ON t.channel = c.channel)""", """
+SELECT channel, count(*) AS orders, CAST(sum(platform_fee) AS DECIMAL(38,2)) AS recorded_fee,
+       CAST(sum(expected) AS DECIMAL(38,2)) AS expected_fee, count_if(platform_fee <> expected) AS mismatched_orders
+FROM x GROUP BY channel""")
+
+LATE_EXPORT_AUDIT_SQL = S.with_clean_and("""
+f AS (SELECT order_id, min(exported_at) AS first_export FROM order_export GROUP BY order_id),
+x AS (SELECT c.channel, c.order_date,
+             CAST(CAST(timezone('UTC', f.first_export) AS DATE) - c.order_date AS INT) AS lag
+      FROM clean c JOIN f ON f.order_id = c.order_id WHERE c.order_date IS NOT NULL)""", f"""
+SELECT channel, CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+       count(*) AS orders, count_if(lag > {LATE_AFTER_DAYS}) AS late_orders, CAST(max(lag) AS INT) AS max_lag_days
+FROM x GROUP BY ALL""")
+
+_REVISED = sorted(["order_date", "sku", "channel", "units_sold", "unit_price", "discount_amount",
+                   "shipping_cost", "platform_fee", "return_flag"])
+
+ORDER_REVISION_LOG_SQL = """
+SELECT order_id, count(DISTINCT exported_at) AS versions, min(exported_at) AS first_export,
+       max(exported_at) AS last_export,
+       list_filter([""" + ", ".join(
+    f"CASE WHEN count(DISTINCT {c}) > 1 OR (count({c}) > 0 AND count({c}) < count(*)) THEN '{c}' END"
+    for c in _REVISED) + """], lambda x: x IS NOT NULL) AS changed_columns
+FROM order_export GROUP BY order_id HAVING count(DISTINCT exported_at) >= 2"""
+
+EXPORT_BATCH_SUMMARY_SQL = f"""
+WITH r AS (SELECT *, CAST(timezone('UTC', exported_at) AS DATE) AS batch_day,
+                  min(exported_at) OVER (PARTITION BY order_id) AS first_export
+           FROM order_export),
+d AS (SELECT batch_day, count(*) AS n FROM (SELECT DISTINCT * EXCLUDE (first_export) FROM r) GROUP BY batch_day)
+SELECT r.batch_day, count(*) AS rows,
+       count(DISTINCT CASE WHEN CAST(timezone('UTC', first_export) AS DATE) = r.batch_day THEN order_id END)
+         AS new_orders,
+       count(DISTINCT CASE WHEN exported_at > first_export THEN order_id END) AS revisions,
+       count(*) - max(d.n) AS copy_rows,
+       count_if(r.batch_day - {S.parsed_date('order_date')} > {LATE_AFTER_DAYS}) AS late_rows
+FROM r JOIN d ON d.batch_day = r.batch_day GROUP BY r.batch_day"""

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import sqltext as S
 from ..functions.aggregates import resum_totals
 from ..functions.money import as_sum_money, fraction
 from .channels import category_totals
@@ -96,5 +97,39 @@ def revenue_cube(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     return c.select("grouping_id", "category", "channel", "order_year", "revenue", "orders")
 
 
+# Reference SQL (DuckDB) stating what each report above returns -----------------------------------
+
+_STAR = """
+star AS (SELECT c.*, p.category, p.product_name, p.color, p.cost_of_goods * c.units_sold AS cost
+         FROM clean c LEFT JOIN product_catalog p ON p.sku = c.sku)"""
+
+
+def _measures(prefix: str = "") -> str:
+    return f"""{S.money('sum(rev)')} AS total_revenue, {S.money('sum(cost)')} AS total_cost,
+       {S.money('sum(rev) - sum(discount_amount) - sum(platform_fee)')} AS net_revenue,
+       {S.frac('sum(rev) - coalesce(sum(cost), 0) - sum(platform_fee)', 'sum(rev)')} AS gross_margin,
+       {S.frac('count_if(return_flag)', 'count(*)')} AS return_rate"""
+
+
+KPI_SUMMARY_SQL = S.with_clean_and(_STAR, f"""
+SELECT {_measures()} FROM star""")
+
+MEASURES_BY_MONTH_CHANNEL_CATEGORY_SQL = S.with_clean_and(_STAR, f"""
+SELECT CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
+       channel, category, {_measures()}
+FROM star GROUP BY ALL""")
+
+STYLE_COLOR_DRILLDOWN_SQL = S.with_clean(f"""
+SELECT CASE grouping(product_name, color) WHEN 0 THEN 'color' WHEN 1 THEN 'style' ELSE 'total' END AS level,
+       product_name, color, {S.money('sum(rev)')} AS revenue, CAST(sum(units_sold) AS BIGINT) AS units
+FROM sales GROUP BY ROLLUP (product_name, color)""")
+
+REVENUE_CUBE_SQL = S.with_clean(f"""
+SELECT CAST(grouping(category, channel, year(order_date)) AS INT) AS grouping_id, category, channel,
+       CAST(year(order_date) AS INT) AS order_year, {S.money('sum(rev)')} AS revenue,
+       count(*) AS orders
+FROM sales GROUP BY CUBE (category, channel, year(order_date))""")
+
+
 __all__ = ["measures_by", "kpi_summary", "measures_by_month_channel_category",
            "style_color_drilldown", "revenue_cube", "star_totals", "category_totals", "MEASURES"]

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ..functions import sqltext as S
 from ..operators.cleaning import clean_orders
 from ..sources.files import store_table
 
@@ -59,3 +60,15 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Reference SQL (DuckDB) stating what the date dimension holds -------------------------------------
+
+DATE_DIMENSION_SQL = S.with_clean_and("""
+y AS (SELECT min(year(order_date)) AS y0, max(year(order_date)) AS y1 FROM clean),
+d AS (SELECT CAST(unnest(generate_series(make_date(y0, 1, 1), make_date(y1, 12, 31), INTERVAL 1 DAY)) AS DATE)
+             AS date FROM y WHERE y0 IS NOT NULL)""", """
+SELECT date, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month_number,
+       strftime(date, '%B') AS month_name, 'Q' || quarter(date) AS quarter,
+       strftime(date, '%b %Y') AS year_month, CAST(year(date) * 100 + month(date) AS INT) AS year_month_number
+FROM d""")
