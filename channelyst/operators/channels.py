@@ -182,8 +182,8 @@ def sku_abc_classification(orders: DataFrame, catalog: DataFrame,
 # Reference SQL (DuckDB) stating what each report above returns -----------------------------------
 
 RETURN_RATE_BY_CHANNEL_SQL = S.with_clean(f"""
-SELECT channel, count(*) AS total_orders, count_if(return_flag) AS returned_orders,
-       {S.round2('count_if(return_flag)', 'count(return_flag)')} AS return_rate_pct
+SELECT channel, count(*) AS total_orders, count(*) FILTER (WHERE return_flag) AS returned_orders,
+       {S.round2('count(*) FILTER (WHERE return_flag)', 'count(return_flag)')} AS return_rate_pct
 FROM clean GROUP BY channel""")
 
 AOV_BY_CHANNEL_SQL = S.with_clean(f"""
@@ -204,7 +204,7 @@ FROM sales GROUP BY category""")
 
 RETURN_RATE_MATRIX_SQL = S.with_clean_and("""
 cats AS (SELECT DISTINCT category FROM sales),
-cells AS (SELECT category, channel, count(*) AS orders, count_if(return_flag) AS ret,
+cells AS (SELECT category, channel, count(*) AS orders, count(*) FILTER (WHERE return_flag) AS ret,
                  count(return_flag) AS flagged
           FROM sales GROUP BY ALL)""", f"""
 SELECT k.category, t.channel, CAST(coalesce(c.orders, 0) AS BIGINT) AS orders,
@@ -214,12 +214,12 @@ LEFT JOIN cells c ON c.category = k.category AND c.channel = t.channel""")
 
 RETURN_RATE_BY_STYLE_SQL = S.with_clean(f"""
 SELECT product_name, count(return_flag) AS flagged_orders,
-       {S.frac('count_if(return_flag)', 'count(return_flag)')} AS return_rate
+       {S.frac('count(*) FILTER (WHERE return_flag)', 'count(return_flag)')} AS return_rate
 FROM sales GROUP BY product_name""")
 
 RETURN_RATE_BY_COLOR_SQL = S.with_clean(f"""
 SELECT color, count(*) AS orders, count(return_flag) AS flagged_orders,
-       {S.frac('count_if(return_flag)', 'count(return_flag)')} AS return_rate
+       {S.frac('count(*) FILTER (WHERE return_flag)', 'count(return_flag)')} AS return_rate
 FROM sales GROUP BY color""")
 
 RETURNED_REVENUE_BY_CATEGORY_SQL = S.with_clean_and("""

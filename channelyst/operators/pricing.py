@@ -204,7 +204,7 @@ g AS (SELECT sku, channel, count(*) AS orders, count(DISTINCT unit_price) AS dis
 l AS (SELECT c.sku, c.channel, max(c.unit_price) AS latest_price
       FROM clean c JOIN g ON g.sku = c.sku AND g.channel = c.channel AND c.order_date = g.last_day
       GROUP BY ALL),
-m AS (SELECT c.sku, c.channel, count_if(c.unit_price < g.max_price) AS markdown_orders
+m AS (SELECT c.sku, c.channel, count(*) FILTER (WHERE c.unit_price < g.max_price) AS markdown_orders
       FROM clean c JOIN g ON g.sku = c.sku AND g.channel = c.channel GROUP BY ALL)""", """
 SELECT g.sku, g.channel, g.orders, g.distinct_prices, g.min_price, g.max_price, l.latest_price,
        m.markdown_orders

@@ -352,9 +352,9 @@ FROM parity""")
 
 CHANNEL_MARGIN_SUMMARY_SQL = S.with_clean_and(_PAIRS, f"""
 SELECT count(*) AS skus_compared,
-       count_if((b_r - b_c - b_f) / b_r > (t_r - t_c - t_f) / t_r) AS base_wins,
+       count(*) FILTER (WHERE (b_r - b_c - b_f) / b_r > (t_r - t_c - t_f) / t_r) AS base_wins,
        avg({S.pct('b_r - b_c - b_f', 'b_r')} - {S.pct('t_r - t_c - t_f', 't_r')}) AS mean_margin_gap,
-       count_if(den > 0) AS skus_priced,
+       count(*) FILTER (WHERE den > 0) AS skus_priced,
        avg(CASE WHEN den > 0 THEN {S.pct('num - t_p * den', 't_p * den', in_scale=8)} END) AS mean_uplift_pct
 FROM parity WHERE b_n > 0 AND t_n > 0""")
 
@@ -394,7 +394,7 @@ SELECT category, count(*) AS skus, avg({S.frac('t_p - b_p', 'b_p')}) AS mean_pri
 FROM pairs WHERE b_n > 0 AND t_n > 0 GROUP BY category""")
 
 CATEGORY_SCORECARD_SQL = S.with_clean_and("""
-g AS (SELECT category, sum(rev) AS r, sum(cost) AS c, sum(platform_fee) AS f, count_if(return_flag) AS ret,
+g AS (SELECT category, sum(rev) AS r, sum(cost) AS c, sum(platform_fee) AS f, count(*) FILTER (WHERE return_flag) AS ret,
              count(*) AS n FROM sales GROUP BY category)""", f"""
 SELECT category, {S.money('r')} AS total_revenue, {S.frac('r - c - f', 'r')} AS gross_margin,
        {S.frac('ret', 'n')} AS return_rate,

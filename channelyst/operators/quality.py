@@ -315,7 +315,7 @@ x AS (SELECT c.channel, c.order_date,
              CAST(CAST(timezone('UTC', f.first_export) AS DATE) - c.order_date AS INT) AS lag
       FROM clean c JOIN f ON f.order_id = c.order_id WHERE c.order_date IS NOT NULL)""", f"""
 SELECT channel, CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS INT) AS order_month,
-       count(*) AS orders, count_if(lag > {LATE_AFTER_DAYS}) AS late_orders, CAST(max(lag) AS INT) AS max_lag_days
+       count(*) AS orders, count(*) FILTER (WHERE lag > {LATE_AFTER_DAYS}) AS late_orders, CAST(max(lag) AS INT) AS max_lag_days
 FROM x GROUP BY ALL""")
 
 _REVISED = sorted(["order_date", "sku", "channel", "units_sold", "unit_price", "discount_amount",
@@ -339,5 +339,5 @@ SELECT r.batch_day, count(*) AS rows,
          AS new_orders,
        count(DISTINCT CASE WHEN exported_at > first_export THEN order_id END) AS revisions,
        count(*) - max(d.n) AS copy_rows,
-       count_if(r.batch_day - {S.parsed_date('order_date')} > {LATE_AFTER_DAYS}) AS late_rows
+       count(*) FILTER (WHERE r.batch_day - {S.parsed_date('order_date')} > {LATE_AFTER_DAYS}) AS late_rows
 FROM r JOIN d ON d.batch_day = r.batch_day GROUP BY r.batch_day"""

@@ -108,7 +108,7 @@ def _measures(prefix: str = "") -> str:
     return f"""{S.money('sum(rev)')} AS total_revenue, {S.money('sum(cost)')} AS total_cost,
        {S.money('sum(rev) - sum(discount_amount) - sum(platform_fee)')} AS net_revenue,
        {S.frac('sum(rev) - coalesce(sum(cost), 0) - sum(platform_fee)', 'sum(rev)')} AS gross_margin,
-       {S.frac('count_if(return_flag)', 'count(*)')} AS return_rate"""
+       {S.frac('count(*) FILTER (WHERE return_flag)', 'count(*)')} AS return_rate"""
 
 
 KPI_SUMMARY_SQL = S.with_clean_and(_STAR, f"""

@@ -46,8 +46,14 @@ def read_jdbc(spark: SparkSession, url: str, table: str, *, partition_column: st
 
 
 def export_csv(df: DataFrame, path: str) -> None:
-    """Write with a header row and no index column, one part file per task."""
-    df.write.mode("overwrite").option("header", True).csv(path)
+    """Write with a header row and no index column, one part file per task.
+
+    Values are written exactly: Spark's CSV writer would otherwise trim leading
+    and trailing spaces, which are part of raw codes such as a mistyped SKU.
+    """
+    (df.write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(path))
 
 
 def store_table(df: DataFrame, path: str, name: str | None = None,
