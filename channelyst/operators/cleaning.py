@@ -24,11 +24,15 @@ def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported
     """Keep the row with the greatest ``newest`` per ``key``.
 
     Rows that tie on key and ``newest`` are copies of each other in an export, so
-    any of them may survive.  Spark plans this as a per-key group limit on both
-    sides of one hash shuffle on ``key``.
+    any of them may survive.  The plan is one hash shuffle on ``key`` and one sort
+    inside each partition.  The position within the key is a running count over a
+    ROWS frame, which equals ``row_number``; a ``row_number`` filter would make
+    Spark add a sort-and-limit before the shuffle, which sorts every input row
+    for no gain when nearly every key occurs once.
     """
-    w = Window.partitionBy(key).orderBy(F.col(newest).desc())
-    return df.withColumn("_version", F.row_number().over(w)).where("_version = 1").drop("_version")
+    w = (Window.partitionBy(key).orderBy(F.col(newest).desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return df.withColumn("_version", F.count(F.lit(1)).over(w)).where("_version = 1").drop("_version")
 
 
 def canonical_channels(df: DataFrame, terms: DataFrame, col: str = "channel",
