@@ -21,10 +21,20 @@ LABEL_COLUMNS = ("channel", "return_flag")
 LATE_AFTER_DAYS = 2
 
 
-def _surplus(df: DataFrame, cols) -> Column:
-    """Rows minus distinct values of ``cols``, as a scalar subquery."""
-    per = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    return per.select(F.coalesce(F.sum(F.col("_n") - 1), F.lit(0)).cast("bigint")).scalar()
+def _surplus_counts(raw: DataFrame) -> Column:
+    """(surplus_copies, surplus_ids) as one scalar subquery over a single narrow shuffle.
+
+    A whole row is represented by its key columns plus a 64-bit hash of all its
+    columns, so only three narrow columns move; the data are partitioned by
+    ``order_id`` once and both groupings reuse that partitioning.
+    """
+    keyed = (raw.select("order_id", "exported_at", F.xxhash64(*raw.columns).alias("_row"))
+             .repartition("order_id"))
+    rows = keyed.groupBy("order_id", "exported_at", "_row").agg(F.count(F.lit(1)).alias("_n"))
+    ids = rows.groupBy("order_id").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
+    return ids.select(F.struct(
+        F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("bigint").alias("copies"),
+        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("bigint").alias("ids"))).scalar()
 
 
 def _catalog_match(raw: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -44,10 +54,10 @@ def order_quality_profile(raw: DataFrame, catalog: DataFrame) -> DataFrame:
         F.count_if(parsed.isNull()).alias("unparsed_dates"),
         F.count_if(F.col("_catalog_sku").isNull()).alias("orphan_rows"),
         F.min(parsed).alias("first_date"), F.max(parsed).alias("last_date"))
+    surplus = _surplus_counts(raw)
     return main.select(
         "raw_rows", "null_discount", "null_shipping",
-        _surplus(raw, raw.columns).alias("surplus_copies"),
-        _surplus(raw.select("order_id"), ["order_id"]).alias("surplus_ids"),
+        surplus["copies"].alias("surplus_copies"), surplus["ids"].alias("surplus_ids"),
         "non_iso_dates", "unparsed_dates", "orphan_rows", "first_date", "last_date")
 
 
@@ -199,7 +209,8 @@ def order_revision_log(raw: DataFrame) -> DataFrame:
     a value included; copies cannot change that, so no dedupe pass is needed.
     """
     cols = sorted(c for c in raw.columns if c not in ("order_id", "exported_at"))
-    aggs = [F.count_distinct("exported_at").alias("versions"),
+    # at most a handful of versions per order, so the set stays small
+    aggs = [F.size(F.collect_set("exported_at")).alias("versions"),
             F.min("exported_at").alias("first_export"), F.max("exported_at").alias("last_export")]
     for c in cols:
         x = F.col(c)
