@@ -115,8 +115,9 @@ def sku_channel_coverage(orders: DataFrame, catalog: DataFrame, terms: DataFrame
     """Label every catalog SKU: sold on both base and target, on one of them, or neither."""
     known = bounded_broadcast(terms.select("channel").distinct())
     sold = orders.select("sku", "channel").join(known, "channel", "left_semi")
-    per_sku = sold.groupBy("sku").agg(
-        F.count_distinct("channel").alias("channel_count"),
+    # one row per (sku, channel) first, so counting channels needs no distinct aggregate
+    per_sku = sold.distinct().groupBy("sku").agg(
+        F.count(F.lit(1)).alias("channel_count"),
         F.max(F.col("channel") == base).alias("_on_base"),
         F.max(F.col("channel") == target).alias("_on_target"))
     out = catalog.select("sku").join(per_sku, "sku", "left")

@@ -103,6 +103,14 @@ def numeric_summary(raw: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
     return wide.select(F.inline(rows))
 
 
+def null_counts(df: DataFrame) -> DataFrame:
+    """Null values per column, in one pass; run it before and after cleaning to see what was filled."""
+    wide = df.agg(*[F.count_if(F.col(c).isNull()).alias(f"_{i}") for i, c in enumerate(df.columns)])
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"_{i}").alias("nulls"))
+                      for i, c in enumerate(df.columns)])
+    return wide.select(F.inline(cells))
+
+
 def value_counts(raw: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
     """Rows per distinct raw value of each label column, exactly as stored; null is a value too."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
+from ..functions.joins import bounded_broadcast
 from ..operators.cleaning import clean_orders
 from ..sources.files import store_table
 
@@ -32,6 +33,19 @@ def date_dimension(orders: DataFrame) -> DataFrame:
         (F.year(d) * 100 + F.month(d)).alias("year_month_number"))
 
 
+def star_join(fact: DataFrame, products: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
+    """Every order with its product, channel and date attributes, orders kept when a key has no match.
+
+    The channel and date dimensions are small by construction (a few channels, one
+    row per calendar day) and are broadcast after a bounded count; the product
+    dimension is broadcast only when its count proves it small, otherwise Spark
+    plans a shuffle join and adaptive execution splits the hot SKUs.
+    """
+    out = fact.join(bounded_broadcast(products), "sku", "left")
+    out = out.join(bounded_broadcast(channels), "channel", "left")
+    return out.join(bounded_broadcast(dates.withColumnRenamed("date", "order_date")), "order_date", "left")
+
+
 STAR_TABLES = ("fact_orders", "dim_product", "dim_channel", "dim_date")
 
 
