@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is shipped whole to every task.  Above it the
 # join is left to Spark's planner (sort-merge, with AQE's skew handling).
-DEFAULT_BROADCAST_ROWS = 2_000_000
+DEFAULT_BROADCAST_ROWS = 1_000_000
 
 
 def row_count_at_most(df: DataFrame, limit: int) -> bool:

@@ -111,6 +111,13 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(cells))
 
 
+def order_null_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
+    """Nulls per order column in the raw export and after cleaning, side by side."""
+    before = null_counts(raw.select(*clean.columns)).withColumnRenamed("nulls", "raw_nulls")
+    after = null_counts(clean).withColumnRenamed("nulls", "clean_nulls")
+    return before.join(after, "column_name")
+
+
 def value_counts(raw: DataFrame, columns=LABEL_COLUMNS) -> DataFrame:
     """Rows per distinct raw value of each label column, exactly as stored; null is a value too."""
     pairs = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("string").alias("value"))
@@ -279,6 +286,12 @@ SELECT '{c}' AS column_name, count({c}) AS non_null, {S.frac(f'sum({c})', f'coun
        quantile_cont(CAST({c} AS DOUBLE), 0.75) AS q75, CAST(max({c}) AS DOUBLE) AS max
 FROM order_export""" for c in NUMERIC_COLUMNS)
 
+ORDER_NULL_COUNTS_SQL = S.with_clean(" UNION ALL ".join(
+    f"SELECT '{c}' AS column_name, (SELECT count(*) FROM order_export WHERE {c} IS NULL) AS raw_nulls, "
+    f"count(*) FILTER (WHERE {c} IS NULL) AS clean_nulls FROM clean"
+    for c in ("order_id", "order_date", "sku", "channel", "units_sold", "unit_price", "discount_amount",
+              "shipping_cost", "platform_fee", "return_flag")))
+
 VALUE_COUNTS_SQL = " UNION ALL ".join(f"""
 SELECT '{c}' AS column_name, CAST({c} AS VARCHAR) AS value, count(*) AS rows FROM order_export GROUP BY {c}"""
                                       for c in LABEL_COLUMNS)

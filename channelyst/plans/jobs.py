@@ -295,6 +295,11 @@ def numeric_summary(spark, folder):
     return q.numeric_summary(Tables(spark, folder).orders)
 
 
+def order_null_counts(spark, folder):
+    t, o = _clean(spark, folder)
+    return q.order_null_counts(t.orders, o)
+
+
 def value_counts(spark, folder):
     return q.value_counts(Tables(spark, folder).orders)
 
