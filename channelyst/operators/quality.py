@@ -220,18 +220,25 @@ def order_revision_log(raw: DataFrame) -> DataFrame:
     """Orders exported more than once with differing content, and the raw columns that changed.
 
     Copies share order id and export time, so distinct versions are distinct export
-    times.  A column changed when its values differ across versions, null against
-    a value included; copies cannot change that, so no dedupe pass is needed.
+    times.  One shuffle on ``order_id`` gives every row its order's first and last
+    export; only rows of orders exported at two or more times go on, and their
+    per-order comparison reuses the same partitioning.  A column changed when its
+    values differ across versions, null against a value included; copies cannot
+    change that, so no dedupe pass is needed.
     """
     cols = sorted(c for c in raw.columns if c not in ("order_id", "exported_at"))
+    per_order = Window.partitionBy("order_id")
+    revised = (raw.withColumn("first_export", F.min("exported_at").over(per_order))
+               .withColumn("last_export", F.max("exported_at").over(per_order))
+               .where(F.col("first_export") < F.col("last_export")))
     # at most a handful of versions per order, so the set stays small
     aggs = [F.size(F.collect_set("exported_at")).alias("versions"),
-            F.min("exported_at").alias("first_export"), F.max("exported_at").alias("last_export")]
+            F.first("first_export").alias("first_export"), F.first("last_export").alias("last_export")]
     for c in cols:
         x = F.col(c)
         mixed_nulls = (F.count_if(x.isNull()) > 0) & (F.count(x) > 0)
         aggs.append(((F.min(x) != F.max(x)) | mixed_nulls).alias(f"_chg_{c}"))
-    g = raw.groupBy("order_id").agg(*aggs).where(F.col("versions") >= 2)
+    g = revised.groupBy("order_id").agg(*aggs)
     changed = F.filter(F.array(*[F.when(F.col(f"_chg_{c}"), F.lit(c)) for c in cols]),
                        lambda v: v.isNotNull())
     return g.select("order_id", F.col("versions").cast("bigint"), "first_export", "last_export",
