@@ -73,7 +73,62 @@ def measures_by_month_channel_category(orders: DataFrame, catalog: DataFrame) ->
     return t.select("order_year", "order_month", "channel", "category", *[m() for m in MEASURES])
 
 
-LEVELS = {0: "color", 1: "style", 3: "total"}
+def _filter_rows(df: DataFrame, filters: dict | None, ignore=()) -> DataFrame:
+    """Keep rows whose columns hold one of the listed values, for every filtered column not ignored."""
+    for col, values in (filters or {}).items():
+        if col not in ignore:
+            df = df.where(F.col(col).isin(list(values)))
+    return df
+
+
+def measures_at(orders: DataFrame, catalog: DataFrame, by=(), filters: dict | None = None) -> DataFrame:
+    """The five measures per ``by`` keys under report filters given as column -> allowed values.
+
+    Filters may name order columns, ``order_year``, ``order_month`` or product
+    attributes.  Totals are taken at the grain of ``by`` plus the filtered
+    columns, filtered there, and summed to ``by``; the measures are additive, so
+    this equals filtering the orders first.
+    """
+    o = orders.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+    attrs = [c for c in ("category", "product_name", "color") if c in by or c in (filters or {})]
+    keys = [c for c in list(by) + list(filters or {}) if c not in attrs]
+    t = star_totals(o, catalog, by=list(dict.fromkeys(keys)), attrs=tuple(attrs))
+    t = _filter_rows(t, filters).groupBy(*by).agg(*resum_totals())
+    return t.select(*by, *[m() for m in MEASURES])
+
+
+def base_channel_price(base: str = "Website") -> Column:
+    """Highest unit price on the base channel, whatever channel filter is in force."""
+    return F.max(F.when(F.col("channel") == base, F.col("unit_price"))).alias("base_price")
+
+
+def target_channel_price(target: str = "Marketplace") -> Column:
+    return F.max(F.when(F.col("channel") == target, F.col("unit_price"))).alias("target_price")
+
+
+def price_measures(orders: DataFrame, catalog: DataFrame, terms: DataFrame, base: str = "Website",
+                   target: str = "Marketplace", filters: dict | None = None) -> DataFrame:
+    """Per SKU: base and target price, parity price and uplift under report filters.
+
+    The channel entry of ``filters`` is ignored, because each price names its own
+    channel; other entries (year, month, product attributes) apply.  Blank where
+    either price is missing or parity cannot be reached.  Valid per SKU only.
+    """
+    from .profitability import _parity_terms, target_fee
+
+    o = orders.withColumns({"order_year": F.year("order_date"), "order_month": F.month("order_date")})
+    product_filters = {k: v for k, v in (filters or {}).items() if k in ("category", "product_name", "color")}
+    o = _filter_rows(o, {k: v for k, v in (filters or {}).items() if k not in product_filters},
+                     ignore=("channel",))
+    per = o.groupBy("sku").agg(base_channel_price(base), target_channel_price(target))
+    products = _filter_rows(catalog.select("sku", "cost_of_goods", "category", "product_name", "color"),
+                            product_filters)
+    p = _parity_terms(per.join(products, "sku"), target_fee(terms, target))
+    ok = F.col("base_price").isNotNull() & F.col("target_price").isNotNull() & (F.col("_den") > 0)
+    required = F.when(ok, fraction(F.col("_num"), F.col("_den"), in_scale=6))
+    uplift = F.when(ok, fraction(F.col("_uplift_num"), F.col("_uplift_den"), in_scale=8))
+    return p.select("sku", "base_price", "target_price", required.alias("required_target_price"),
+                    uplift.alias("target_price_uplift"))
 
 
 def style_color_drilldown(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -104,7 +159,7 @@ star AS (SELECT c.*, p.category, p.product_name, p.color, p.cost_of_goods * c.un
          FROM clean c LEFT JOIN product_catalog p ON p.sku = c.sku)"""
 
 
-def _measures(prefix: str = "") -> str:
+def _measures() -> str:
     return f"""{S.money('sum(rev)')} AS total_revenue, {S.money('sum(cost)')} AS total_cost,
        {S.money('sum(rev) - sum(discount_amount) - sum(platform_fee)')} AS net_revenue,
        {S.frac('sum(rev) - coalesce(sum(cost), 0) - sum(platform_fee)', 'sum(rev)')} AS gross_margin,
@@ -131,5 +186,3 @@ SELECT CAST(grouping(category, channel, year(order_date)) AS INT) AS grouping_id
 FROM sales GROUP BY CUBE (category, channel, year(order_date))""")
 
 
-__all__ = ["measures_by", "kpi_summary", "measures_by_month_channel_category",
-           "style_color_drilldown", "revenue_cube", "star_totals", "category_totals", "MEASURES"]

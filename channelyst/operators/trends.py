@@ -122,20 +122,42 @@ def month_calendar(dates: DataFrame) -> DataFrame:
     return dates.select(month_start(F.col("date")).alias("month_start")).distinct()
 
 
-def calendar_mom_growth(orders: DataFrame, dates: DataFrame) -> DataFrame:
+def calendar_mom_growth(orders: DataFrame, dates: DataFrame, by=(), filters: dict | None = None) -> DataFrame:
     """Growth against the previous calendar month; an empty month is a real gap.
 
-    Months come from the date dimension, so a month without sales after one with
-    sales shows growth -1 and the month after it has no previous revenue.
+    Without ``by``, months come from the date dimension, so every month of the
+    calendar years appears: a month without sales after one with sales shows
+    growth -1 and the month after it has no previous revenue.  With ``by`` keys
+    (a channel, a category column present on ``orders``), each group gets its
+    months with sales and the month after each of them, which are the only
+    months whose growth is defined.  ``filters`` (column -> allowed values) on
+    ``order_year`` or ``order_month`` are applied after the previous month is
+    found, so a filtered month still compares with the month before it; other
+    filters apply to the orders.
     """
-    months = month_calendar(dates)
-    revenue = (_dated(orders).groupBy(month_start(F.col("order_date")).alias("month_start"))
+    filters = dict(filters or {})
+    calendar_filters = {k: filters.pop(k) for k in ("order_year", "order_month") if k in filters}
+    o = _dated(orders)
+    for col, values in filters.items():
+        o = o.where(F.col(col).isin(list(values)))
+    revenue = (o.groupBy(*by, month_start(F.col("order_date")).alias("month_start"))
                .agg(as_sum_money(F.sum(order_revenue())).alias("revenue")))
-    prev = revenue.select(F.add_months("month_start", 1).alias("month_start"),
+    prev = revenue.select(*by, F.add_months("month_start", 1).alias("month_start"),
                           F.col("revenue").alias("prev_revenue"))
-    out = months.join(revenue, "month_start", "left").join(prev, "month_start", "left")
+    if by:
+        last = month_calendar(dates).agg(F.max("month_start")).scalar()
+        months = (revenue.select(*by, "month_start")
+                  .unionByName(prev.select(*by, "month_start").where(F.col("month_start") <= last))
+                  .distinct())
+    else:
+        months = month_calendar(dates)
+    keys = [*by, "month_start"]
+    out = months.join(revenue, keys, "left").join(prev, keys, "left")
+    for col, values in calendar_filters.items():
+        part = F.year("month_start") if col == "order_year" else F.month("month_start")
+        out = out.where(part.isin(list(values)))
     current = F.coalesce(F.col("revenue"), F.lit(0).cast("decimal(38,2)"))
-    return out.select("month_start", "revenue", "prev_revenue",
+    return out.select(*keys, "revenue", "prev_revenue",
                       fraction(current - F.col("prev_revenue"), F.col("prev_revenue")).alias("growth"))
 
 

@@ -79,3 +79,22 @@ def test_top_sku_mean_margin_differs_from_ratio_of_sums(spark):
     o, catalog, _ = _setup(spark)
     gap = {r.sku: r.base_mean_margin_pct for r in profitability.top_sku_margin_gap(o, catalog).collect()}
     assert round(gap["A-01-1"], 2) == 25.49
+
+
+def test_report_filters(spark):
+    o, catalog, terms = _setup(spark)
+    web = reports.measures_at(o, catalog, by=("category",), filters={"channel": ["Website"]})
+    got = {r.category: r.total_revenue for r in web.collect()}
+    assert got == {"Wigs": D("98.97") + D("57.98") + D("24.99"), "Braids": D("44.97"), "Lace Wigs": D("129.99")}
+    # price measures ignore the channel filter (D16)
+    p = {r.sku: r.base_price for r in reports.price_measures(o, catalog, terms,
+                                                             filters={"channel": ["Marketplace"]}).collect()}
+    assert p["A-01-1"] == D("28.99")
+    a = {r.sku: r.required_target_price for r in reports.price_measures(o, catalog, terms).collect()}
+    assert a["A-01-PINK"] is None
+    # a February filter still compares February with January
+    feb = trends.calendar_mom_growth(o, date_dimension(o), filters={"order_month": [2]}).collect()
+    assert len(feb) == 1 and feb[0].prev_revenue == D("88.97")
+    by_channel = {(r.channel, r.month_start.month): r.growth
+                  for r in trends.calendar_mom_growth(o, date_dimension(o), by=["channel"]).collect()}
+    assert by_channel[("Marketplace", 3)] == -1.0 and by_channel[("Website", 3)] == -1.0
