@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 SETTING = "spark.checkpoint.dir"
 
@@ -28,3 +28,11 @@ def shared_folder(spark: SparkSession) -> str:
 def new_run_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used, for one run of ``job``."""
     return f"{shared_folder(spark)}/channelyst/{job}/{uuid.uuid4().hex}"
+
+
+def staged(df: DataFrame, folder: str) -> DataFrame:
+    """``df`` written as Parquet under ``folder`` and read back: a lineage cut that later
+    writes may safely overwrite the inputs of, and that a lost executor cannot undo."""
+    path = f"{folder}/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
