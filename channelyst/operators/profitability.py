@@ -15,7 +15,7 @@ from ..functions.aggregates import resum_totals
 from ..functions.joins import bounded_broadcast
 from ..functions.money import as_sum_money, fraction, percent, round_ratio
 from .channels import category_totals, sku_revenue
-from .enrich import attach_products, sku_totals
+from .enrich import attach_products
 
 BASE = "Website"
 TARGET = "Marketplace"

@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from ..functions import sqltext as S
 from ..functions.aggregates import resum_totals
 from ..functions.money import as_sum_money, fraction
-from .channels import category_totals
 from .enrich import sku_totals
 
 
