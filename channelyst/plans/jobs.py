@@ -19,7 +19,7 @@ from ..operators import reports as rp
 from ..operators import sketches as sk
 from ..operators import trends as tr
 from ..operators.cleaning import clean_orders as clean
-from ..operators.cleaning import clean_rows
+from ..operators.cleaning import clean_rows, latest_per_key
 from ..sources.tables import Tables
 from .star import date_dimension as dates_of
 
@@ -331,12 +331,9 @@ def platform_fee_audit(spark, folder):
 def late_export_audit(spark, folder):
     """Clean orders with each order's first export time, from one shuffle on ``order_id``."""
     t = Tables(spark, folder)
-    raw = t.orders
-    w = Window.partitionBy("order_id")
-    newest = w.orderBy(F.col("exported_at").desc())
-    latest = (raw.withColumn("first_exported_at", F.min("exported_at").over(w))
-              .withColumn("_v", F.row_number().over(newest)).where("_v = 1").drop("_v"))
-    cleaned = clean_rows(latest, t.terms)
+    with_first = t.orders.withColumn("first_exported_at",
+                                     F.min("exported_at").over(Window.partitionBy("order_id")))
+    cleaned = clean_rows(latest_per_key(with_first), t.terms)
     return q.late_export_audit(cleaned)
 
 
