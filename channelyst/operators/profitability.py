@@ -14,8 +14,8 @@ from ..functions import sqltext as S
 from ..functions.aggregates import resum_totals
 from ..functions.joins import bounded_broadcast
 from ..functions.money import as_sum_money, fraction, percent, round_ratio
-from .channels import category_totals, sku_revenue
-from .enrich import attach_products
+from .channels import category_totals
+from .enrich import catalog_side
 
 BASE = "Website"
 TARGET = "Marketplace"
@@ -230,21 +230,34 @@ def top_sku_margin_gap(orders: DataFrame, catalog: DataFrame, k: int = 10, base:
                        target: str = TARGET) -> DataFrame:
     """Plain mean of order margins on base and target for the k best-selling SKUs.
 
-    Unlike the ratio-of-sums margins, every order weighs the same here.
+    Unlike the ratio-of-sums margins, every order weighs the same here.  An order's
+    after-fee margin is ``1 - c/p - fee/(p*u)`` (unit cost c, price p, units u),
+    and c is fixed per SKU, so the mean over a SKU's orders on a channel follows
+    from three sums per SKU and channel: order count, sum of 1/p and sum of
+    fee/(p*u).  Ranking and means therefore come from one aggregation of the
+    orders, with no second pass over them for the chosen SKUs.
     """
-    top = (sku_revenue(orders, catalog).orderBy(F.col("revenue").desc(), F.col("sku")).limit(k)
-           .withColumn("revenue_rank", F.row_number().over(
-               Window.orderBy(F.col("revenue").desc(), F.col("sku")))))
-    picked = F.broadcast(top.select("sku"))
-    lines = attach_products(orders.join(picked, "sku", "left_semi"),
-                            catalog.join(picked, "sku", "left_semi"), columns=("cost_of_goods",))
+    price = F.col("unit_price").cast("double")
     revenue = F.col("unit_price") * F.col("units_sold")
-    margin = percent(revenue - F.col("cost_of_goods") * F.col("units_sold") - F.col("platform_fee"),
-                     revenue)
-    means = lines.where(revenue != 0).groupBy("sku").agg(
-        F.avg(F.when(F.col("channel") == base, margin)).alias("base_mean_margin_pct"),
-        F.avg(F.when(F.col("channel") == target, margin)).alias("target_mean_margin_pct"))
-    return top.join(means, "sku", "left").select(
+    priced = revenue != 0
+    per = orders.groupBy("sku", "channel").agg(
+        F.sum(revenue).alias("revenue"),
+        F.count(F.when(priced, 1)).alias("_n"),
+        F.sum(F.when(priced, 1.0 / price)).alias("_inv_price"),
+        F.sum(F.when(priced, F.col("platform_fee").cast("double") / revenue.cast("double")))
+        .alias("_fee_share"))
+    per = per.join(catalog_side(catalog, ("cost_of_goods",)), "sku")
+    cost = F.col("cost_of_goods").cast("double")
+    mean = 100.0 * (1.0 - cost * F.col("_inv_price") / F.col("_n") - F.col("_fee_share") / F.col("_n"))
+    per = per.withColumn("_mean", F.when(F.col("_n") > 0, mean))
+    by_sku = per.groupBy("sku").agg(
+        F.sum("revenue").alias("revenue"),
+        F.max(F.when(F.col("channel") == base, F.col("_mean"))).alias("base_mean_margin_pct"),
+        F.max(F.when(F.col("channel") == target, F.col("_mean"))).alias("target_mean_margin_pct"))
+    order = [F.col("revenue").desc(), F.col("sku")]
+    top = by_sku.orderBy(*order).limit(k).withColumn(
+        "revenue_rank", F.row_number().over(Window.orderBy(*order)))
+    return top.select(
         "revenue_rank", "sku", as_sum_money(F.col("revenue")).alias("revenue"),
         "base_mean_margin_pct", "target_mean_margin_pct",
         (F.col("base_mean_margin_pct") - F.col("target_mean_margin_pct")).alias("margin_gap"))
