@@ -54,6 +54,18 @@ def category_channel_margin(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         .alias("after_discount_margin_pct"))
 
 
+def style_channel_margin(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Revenue, units and after-fee margin of every style on every channel with sales.
+
+    The drill-through view below the category table: which styles lose the most
+    margin on the fee-charging channel.
+    """
+    t = category_totals(orders, catalog, by=["channel"], attr="product_name")
+    return t.select("product_name", "channel", as_sum_money(F.col("revenue")).alias("revenue"),
+                    F.col("units").cast("bigint").alias("units"),
+                    round_ratio(_after_fee(), F.col("revenue")).alias("after_fee_margin_pct"))
+
+
 def _discount_groups(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     status = F.when(F.col("discount_amount") > 0, "Discounted").otherwise("Not Discounted")
     return category_totals(orders.withColumn("discount_status", status), catalog,
@@ -307,6 +319,11 @@ SELECT category, channel, {S.money('r')} AS revenue, {S.money('c')} AS cost, {S.
        {S.round2('r - c - f - d', 'r')} AS after_discount_margin_pct
 FROM g""")
 
+STYLE_CHANNEL_MARGIN_SQL = S.with_clean(f"""
+SELECT product_name, channel, {S.money('sum(rev)')} AS revenue, CAST(sum(units_sold) AS BIGINT) AS units,
+       {S.round2('sum(rev) - sum(cost) - sum(platform_fee)', 'sum(rev)')} AS after_fee_margin_pct
+FROM sales GROUP BY ALL""")
+
 _DISCOUNT_GROUPS = """
 g AS (SELECT CASE WHEN discount_amount > 0 THEN 'Discounted' ELSE 'Not Discounted' END AS discount_status,
              count(*) AS n, sum(rev) AS r, sum(rev - discount_amount - cost - platform_fee) AS m

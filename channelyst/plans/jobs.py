@@ -166,6 +166,11 @@ def category_channel_margin(spark, folder):
     return pf.category_channel_margin(o, t.catalog)
 
 
+def style_channel_margin(spark, folder):
+    t, o = _clean(spark, folder)
+    return pf.style_channel_margin(o, t.catalog)
+
+
 def discount_margin_impact(spark, folder):
     t, o = _clean(spark, folder)
     return pf.discount_margin_impact(o, t.catalog)
