@@ -20,7 +20,8 @@ DEFAULT_DISCOUNT = "0.00"
 DEFAULT_SHIPPING = "6.50"
 
 
-def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported_at") -> DataFrame:
+def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported_at",
+                   spread_copies: bool = False) -> DataFrame:
     """Keep the row with the greatest ``newest`` per ``key``.
 
     Rows that tie on key and ``newest`` are copies of each other in an export, so
@@ -29,10 +30,21 @@ def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported
     ROWS frame, which equals ``row_number``; a ``row_number`` filter would make
     Spark add a sort-and-limit before the shuffle, which sorts every input row
     for no gain when nearly every key occurs once.
+
+    ``spread_copies=True`` is for inputs where one key may carry a large share of
+    all rows (an export replayed many times): the latest row is first chosen per
+    key within each input partition, so a hot key reaches the final step as at
+    most one row per input partition instead of all its rows in one task.  It
+    costs a second shuffle.
     """
-    w = (Window.partitionBy(key).orderBy(F.col(newest).desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return df.withColumn("_version", F.count(F.lit(1)).over(w)).where("_version = 1").drop("_version")
+    def latest(frame: DataFrame, *by) -> DataFrame:
+        w = (Window.partitionBy(*by).orderBy(F.col(newest).desc())
+             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+        return frame.withColumn("_version", F.count(F.lit(1)).over(w)).where("_version = 1").drop("_version")
+
+    if spread_copies:
+        df = latest(df.withColumn("_part", F.spark_partition_id()), key, "_part").drop("_part")
+    return latest(df, key)
 
 
 def canonical_channels(df: DataFrame, terms: DataFrame, col: str = "channel",
@@ -63,15 +75,17 @@ def clean_rows(df: DataFrame, terms: DataFrame, *, discount_default: str = DEFAU
 
 
 def clean_orders(raw: DataFrame, terms: DataFrame, *, keep_exported_at: bool = False,
-                 **defaults) -> DataFrame:
+                 spread_copies: bool = False, **defaults) -> DataFrame:
     """One clean row per ``order_id`` from raw order exports.
 
     The survivor is the latest export of the order.  Dates are accepted only as
     exact ``yyyy-MM-dd`` or ``MM/dd/yyyy``; channel labels map to the channel
     table's names; null discount and shipping get defaults; the return flag text
     becomes a boolean.  Input row order and partitioning do not matter.
+    ``spread_copies`` guards against one order carrying a large share of the
+    rows (see ``latest_per_key``).
     """
-    latest = latest_per_key(raw)
+    latest = latest_per_key(raw, spread_copies=spread_copies)
     cleaned = clean_rows(latest, terms, **defaults)
     cols = list(CLEAN_COLUMNS) + (["exported_at"] if keep_exported_at else [])
     return cleaned.select(*cols)

@@ -57,3 +57,14 @@ def test_shipping_default_keeps_decimal_type(spark):
     types = dict(clean_orders(raw, terms).dtypes)
     assert types["shipping_cost"] == "decimal(10,2)" and types["discount_amount"] == "decimal(10,2)"
     assert types["order_date"] == "date" and types["return_flag"] == "boolean"
+
+
+def test_spread_copies_gives_the_same_rows(spark):
+    # made-up export: one order replayed many times, spread over several input partitions
+    hot = [order("HOT", "2024-01-01", "A-01-1", "Website", 1, "28.99", "0.00", "6.50", "0.00", "False",
+                 ts("2024-01-02", hour=h % 5)) for h in range(200)]
+    raw, _, terms = tables(spark, orders=hot + ORDER_ROWS)
+    raw = raw.repartition(7)
+    plain = sorted(tuple(r) for r in clean_orders(raw, terms).collect())
+    spread = sorted(tuple(r) for r in clean_orders(raw, terms, spread_copies=True).collect())
+    assert plain == spread and len(plain) == 9
