@@ -122,11 +122,22 @@ def month_calendar(dates: DataFrame) -> DataFrame:
     return dates.select(month_start(F.col("date")).alias("month_start")).distinct()
 
 
-def calendar_mom_growth(orders: DataFrame, dates: DataFrame, by=(), filters: dict | None = None) -> DataFrame:
+def months_of_years(monthly: DataFrame) -> DataFrame:
+    """Every month start from January of the first year to December of the last year of ``monthly``."""
+    years = monthly.agg(F.min(F.year("month_start")).alias("_y0"), F.max(F.year("month_start")).alias("_y1"))
+    return years.where(F.col("_y0").isNotNull()).select(F.explode(F.sequence(
+        F.make_date(F.col("_y0"), F.lit(1), F.lit(1)), F.make_date(F.col("_y1"), F.lit(12), F.lit(1)),
+        F.expr("INTERVAL 1 MONTH"))).alias("month_start"))
+
+
+def calendar_mom_growth(orders: DataFrame, dates: DataFrame | None = None, by=(),
+                        filters: dict | None = None) -> DataFrame:
     """Growth against the previous calendar month; an empty month is a real gap.
 
-    Without ``by``, months come from the date dimension, so every month of the
-    calendar years appears: a month without sales after one with sales shows
+    Without ``by``, months come from the date dimension (or, when ``dates`` is
+    None, from the calendar years of the orders themselves, which is the same
+    set of years and needs no second pass), so every month of the calendar years
+    appears: a month without sales after one with sales shows
     growth -1 and the month after it has no previous revenue.  With ``by`` keys
     (a channel, a category column present on ``orders``), each group gets its
     months with sales and the month after each of them, which are the only
@@ -144,13 +155,14 @@ def calendar_mom_growth(orders: DataFrame, dates: DataFrame, by=(), filters: dic
                .agg(as_sum_money(F.sum(order_revenue())).alias("revenue")))
     prev = revenue.select(*by, F.add_months("month_start", 1).alias("month_start"),
                           F.col("revenue").alias("prev_revenue"))
+    calendar = month_calendar(dates) if dates is not None else months_of_years(revenue)
     if by:
-        last = month_calendar(dates).agg(F.max("month_start")).scalar()
+        last = calendar.agg(F.max("month_start")).scalar()
         months = (revenue.select(*by, "month_start")
                   .unionByName(prev.select(*by, "month_start").where(F.col("month_start") <= last))
                   .distinct())
     else:
-        months = month_calendar(dates)
+        months = calendar
     keys = [*by, "month_start"]
     out = months.join(revenue, keys, "left").join(prev, keys, "left")
     for col, values in calendar_filters.items():

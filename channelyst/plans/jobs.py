@@ -81,8 +81,7 @@ def monthly_margin_trend_by_channel(spark, folder):
 
 
 def calendar_mom_growth(spark, folder):
-    _, o = _clean(spark, folder)
-    return tr.calendar_mom_growth(o, dates_of(o))
+    return tr.calendar_mom_growth(_clean(spark, folder)[1])
 
 
 # channels, categories, styles, SKUs ------------------------------------------------------------
