@@ -1,8 +1,7 @@
 """Profiling and audits of raw and clean orders: defects, constraints, fees, lateness, revisions.
 
-Everything is returned as a table.  Counts that need their own shuffle (distinct
-rows, distinct ids) are attached as scalar subqueries rather than by joining
-one-row tables.
+Everything is returned as a table.  Scalars from other tables are attached as
+scalar subqueries rather than by joining one-row tables.
 """
 
 from __future__ import annotations
@@ -21,44 +20,47 @@ LABEL_COLUMNS = ("channel", "return_flag")
 LATE_AFTER_DAYS = 2
 
 
-def _surplus_counts(raw: DataFrame) -> Column:
-    """(surplus_copies, surplus_ids) as one scalar subquery over a single narrow shuffle.
-
-    A whole row is represented by its key columns plus a 64-bit hash of all its
-    columns, so only three narrow columns move; the data are partitioned by
-    ``order_id`` once and both groupings reuse that partitioning.
-    """
-    keyed = (raw.select("order_id", "exported_at", F.xxhash64(*raw.columns).alias("_row"))
-             .repartition("order_id"))
-    rows = keyed.groupBy("order_id", "exported_at", "_row").agg(F.count(F.lit(1)).alias("_n"))
-    ids = rows.groupBy("order_id").agg(F.sum("_n").alias("_rows"), F.count(F.lit(1)).alias("_distinct"))
-    return ids.select(F.struct(
-        F.coalesce(F.sum(F.col("_rows") - F.col("_distinct")), F.lit(0)).cast("bigint").alias("copies"),
-        F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0)).cast("bigint").alias("ids"))).scalar()
-
-
 def _catalog_match(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     skus = bounded_broadcast(catalog.select(F.col("sku").alias("_catalog_sku")).distinct())
     return raw.join(skus, F.col("sku") == F.col("_catalog_sku"), "left")
 
 
 def order_quality_profile(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    """One row of defect counts over the raw export, before any cleaning."""
+    """One row of defect counts over the raw export, before any cleaning.
+
+    One scan and one narrow shuffle: each row is reduced to its order id, export
+    time, a 64-bit hash of the whole row and its defect flags, partitioned by
+    order id once; counting distinct rows per order and distinct orders then
+    reuses that partitioning, and only one small row per task moves at the end.
+    """
     iso = parse_strict(F.col("order_date"), ISO_DATE)
     parsed = parse_order_date(F.col("order_date"))
-    main = _catalog_match(raw, catalog).agg(
-        F.count(F.lit(1)).alias("raw_rows"),
-        F.count_if(F.col("discount_amount").isNull()).alias("null_discount"),
-        F.count_if(F.col("shipping_cost").isNull()).alias("null_shipping"),
-        F.count_if(iso.isNull()).alias("non_iso_dates"),
-        F.count_if(parsed.isNull()).alias("unparsed_dates"),
-        F.count_if(F.col("_catalog_sku").isNull()).alias("orphan_rows"),
-        F.min(parsed).alias("first_date"), F.max(parsed).alias("last_date"))
-    surplus = _surplus_counts(raw)
-    return main.select(
-        "raw_rows", "null_discount", "null_shipping",
-        surplus["copies"].alias("surplus_copies"), surplus["ids"].alias("surplus_ids"),
-        "non_iso_dates", "unparsed_dates", "orphan_rows", "first_date", "last_date")
+    flags = {"_null_discount": F.col("discount_amount").isNull(),
+             "_null_shipping": F.col("shipping_cost").isNull(),
+             "_non_iso": iso.isNull(), "_unparsed": parsed.isNull(),
+             "_orphan": F.col("_catalog_sku").isNull()}
+    narrow = _catalog_match(raw, catalog).select(
+        "order_id", "exported_at", F.xxhash64(*raw.columns).alias("_row"), parsed.alias("_date"),
+        *[c.cast("int").alias(n) for n, c in flags.items()]).repartition("order_id")
+    sums = [F.sum(n).alias(n) for n in flags]
+    rows = narrow.groupBy("order_id", "exported_at", "_row").agg(
+        F.count(F.lit(1)).alias("_n"), *sums, F.min("_date").alias("_first"), F.max("_date").alias("_last"))
+    ids = rows.groupBy("order_id").agg(
+        F.sum("_n").alias("_n"), F.count(F.lit(1)).alias("_distinct"), *sums,
+        F.min("_first").alias("_first"), F.max("_last").alias("_last"))
+    one = ids.agg(
+        F.sum("_n").alias("raw_rows"), *sums,
+        F.sum(F.col("_n") - F.col("_distinct")).alias("surplus_copies"),
+        F.sum(F.col("_n") - 1).alias("surplus_ids"),
+        F.min("_first").alias("first_date"), F.max("_last").alias("last_date"))
+    count = {n: F.coalesce(F.col(n), F.lit(0)).cast("bigint") for n in
+             ["raw_rows", *flags, "surplus_copies", "surplus_ids"]}
+    return one.select(
+        count["raw_rows"].alias("raw_rows"), count["_null_discount"].alias("null_discount"),
+        count["_null_shipping"].alias("null_shipping"), count["surplus_copies"].alias("surplus_copies"),
+        count["surplus_ids"].alias("surplus_ids"), count["_non_iso"].alias("non_iso_dates"),
+        count["_unparsed"].alias("unparsed_dates"), count["_orphan"].alias("orphan_rows"),
+        "first_date", "last_date")
 
 
 def table_overview(df: DataFrame) -> DataFrame:
