@@ -15,13 +15,10 @@ SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``; also enables ``DataFrame.checkpoint``."""
+    """The shared folder named by ``spark.checkpoint.dir``."""
     folder = spark.conf.get(SETTING, None)
     if not folder:
         raise RuntimeError(f"set {SETTING} to a folder every executor can reach")
-    sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(folder)
     return folder.rstrip("/")
 
 
