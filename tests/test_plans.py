@@ -20,9 +20,11 @@ def test_cleaning_shuffles_once_on_order_id_and_prunes_columns(spark, sf001):
         assert unused not in scan.split("ReadSchema")[1]
 
 
-@pytest.mark.parametrize("name", ["sku_channel_profitability", "margin_parity_price", "return_rate_matrix",
-                                  "channel_price_list", "order_quality_profile", "sku_abc_classification",
-                                  "kpi_summary", "channel_affinity"])
+REPORT_JOBS = sorted(n for n, f in vars(jobs).items()
+                     if callable(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
+
+
+@pytest.mark.parametrize("name", REPORT_JOBS)
 def test_no_cartesian_product_or_python(spark, sf001, name):
     plan = _plan(getattr(jobs, name)(spark, sf001))
     for node in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython"):
