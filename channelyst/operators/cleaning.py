@@ -65,11 +65,22 @@ def canonical_channels(df: DataFrame, terms: DataFrame, col: str = "channel",
 
 
 def clean_rows(df: DataFrame, terms: DataFrame, *, discount_default: str = DEFAULT_DISCOUNT,
-               shipping_default: str = DEFAULT_SHIPPING) -> DataFrame:
-    """Row-level cleaning only, without removing repeated orders."""
-    out = canonical_channels(df, terms)
+               shipping_default: str = DEFAULT_SHIPPING, unknown_channels: str = "keep",
+               strict_dates: bool = False) -> DataFrame:
+    """Row-level cleaning only, without removing repeated orders.
+
+    ``unknown_channels="null"`` blanks labels that match no channel instead of
+    keeping them.  ``strict_dates=True`` fails the job at the first order date
+    that is in neither accepted layout, instead of keeping the row with no date.
+    """
+    out = canonical_channels(df, terms, unknown=unknown_channels)
+    parsed = parse_order_date(F.col("order_date"))
+    if strict_dates:
+        parsed = F.when(parsed.isNotNull(), parsed).otherwise(F.raise_error(
+            F.concat(F.lit("order date in no accepted layout: "), F.coalesce(F.col("order_date"), F.lit("null")))
+        ).cast("date"))
     return out.withColumns({
-        "order_date": parse_order_date(F.col("order_date")),
+        "order_date": parsed,
         "discount_amount": F.coalesce(F.col("discount_amount"), money(discount_default)),
         "shipping_cost": F.coalesce(F.col("shipping_cost"), money(shipping_default)),
         "return_flag": flag_from_text(F.col("return_flag")),

@@ -72,13 +72,21 @@ def table_overview(df: DataFrame) -> DataFrame:
     return cols.withColumn("row_count", df.select(F.count(F.lit(1))).scalar().cast("bigint"))
 
 
-def numeric_summary(raw: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
+def table_preview(df: DataFrame, order_by: str, n: int = 5) -> DataFrame:
+    """The first ``n`` rows in ``order_by`` order; a top-n that never sorts the whole table."""
+    return df.orderBy(order_by).limit(n)
+
+
+def numeric_summary(raw: DataFrame, columns=NUMERIC_COLUMNS, approximate: bool = False,
+                    accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, extremes and exact quartiles per numeric column.
 
     One aggregation computes every statistic of every column; the wide result row
     is then turned into one row per column.  Quartiles interpolate between order
     statistics and are exact: Spark keeps a count per distinct value, which stays
-    small for prices and unit counts.
+    small for prices and unit counts.  For columns with very many distinct values
+    ``approximate=True`` uses a quantile sketch instead (rank error about
+    1 / ``accuracy``, and no interpolation).
     """
     aggs = []
     for c in columns:
@@ -89,7 +97,8 @@ def numeric_summary(raw: DataFrame, columns=NUMERIC_COLUMNS) -> DataFrame:
             F.stddev_samp(x.cast("double")).alias(f"{c}__sd"),
             F.min(x).cast("double").alias(f"{c}__min"),
             F.max(x).cast("double").alias(f"{c}__max"),
-            F.percentile(x, [0.25, 0.5, 0.75]).alias(f"{c}__q"),
+            (F.percentile_approx(x, [0.25, 0.5, 0.75], accuracy) if approximate
+             else F.percentile(x, [0.25, 0.5, 0.75])).alias(f"{c}__q"),
         ]
     wide = raw.agg(*aggs)
     rows = F.array(*[

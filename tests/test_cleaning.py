@@ -68,3 +68,17 @@ def test_spread_copies_gives_the_same_rows(spark):
     plain = sorted(tuple(r) for r in clean_orders(raw, terms).collect())
     spread = sorted(tuple(r) for r in clean_orders(raw, terms, spread_copies=True).collect())
     assert plain == spread and len(plain) == 9
+
+
+def test_unknown_channels_can_be_blanked_and_strict_dates_fail(spark):
+    import pytest
+
+    from channelyst.operators.cleaning import clean_rows
+
+    rows = [order("U1", "2024-01-01", "A-01-1", "Retail", 1, "1.00", "0.00", "6.50", "0.00", "False", ts("2024-01-02")),
+            order("U2", "2024-02-30", "A-01-1", "Website", 1, "1.00", "0.00", "6.50", "0.00", "False", ts("2024-03-02"))]
+    raw, _, terms = tables(spark, orders=rows)
+    got = {r.order_id: r.channel for r in clean_rows(raw, terms, unknown_channels="null").collect()}
+    assert got == {"U1": None, "U2": "Website"}
+    with pytest.raises(Exception, match="no accepted layout"):
+        clean_rows(raw, terms, strict_dates=True).collect()

@@ -98,3 +98,14 @@ def test_report_filters(spark):
     by_channel = {(r.channel, r.month_start.month): r.growth
                   for r in trends.calendar_mom_growth(o, date_dimension(o), by=["channel"]).collect()}
     assert by_channel[("Marketplace", 3)] == -1.0 and by_channel[("Website", 3)] == -1.0
+
+
+def test_quartiles_interpolate_and_preview(spark):
+    from channelyst.operators.quality import numeric_summary, table_preview
+
+    df = spark.createDataFrame([(1,), (2,), (3,)], "units_sold int")
+    r = numeric_summary(df, columns=("units_sold",)).first()
+    assert (r.q25, r.median, r.q75, r.mean, r.stddev) == (1.5, 2.0, 2.5, 2.0, 1.0)
+    approx = numeric_summary(df, columns=("units_sold",), approximate=True).first()
+    assert approx.median == 2.0
+    assert [x.units_sold for x in table_preview(df, "units_sold", 2).collect()] == [1, 2]
