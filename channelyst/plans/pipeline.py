@@ -36,13 +36,15 @@ def read_delivered(spark: SparkSession, folder: str, name: str, fmt: str = "parq
     return spark.read.schema(schema).parquet(f"{folder}/{name}.parquet")
 
 
-def ingest_exports(spark: SparkSession, source: str, target: str, fmt: str = "parquet") -> DataFrame:
+def ingest_exports(spark: SparkSession, source: str, target: str, fmt: str = "parquet",
+                   database: str | None = None) -> DataFrame:
     """Store the order, catalog and channel exports by name, as delivered; rows per stored table.
 
     Nothing is dropped, repaired or deduplicated here.  The clean orders are
     published as the view ``clean_orders`` over the stored raw table.
     """
-    stored = {name: store_table(read_delivered(spark, source, name, fmt), f"{target}/{name}", name)
+    stored = {name: store_table(read_delivered(spark, source, name, fmt), f"{target}/{name}", name,
+                                database=database)
               for name in INGESTED}
     clean_orders(stored["order_export"], stored["channel_terms"]).createOrReplaceTempView("clean_orders")
     return row_counts(stored)

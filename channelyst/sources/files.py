@@ -57,8 +57,9 @@ def export_csv(df: DataFrame, path: str) -> None:
 
 
 def store_table(df: DataFrame, path: str, name: str | None = None,
-                partition_by: list[str] | None = None) -> DataFrame:
-    """Write ``df`` as Parquet at ``path`` and, if ``name`` is given, register it under that name.
+                partition_by: list[str] | None = None, database: str | None = None) -> DataFrame:
+    """Write ``df`` as Parquet at ``path`` and, if ``name`` is given, register it under that name
+    (in ``database`` when given, which is created if missing).
 
     Returns the stored table read back, so later steps start from the files and
     not from the lineage that produced them.
@@ -69,10 +70,14 @@ def store_table(df: DataFrame, path: str, name: str | None = None,
     writer.parquet(path)
     spark = df.sparkSession
     if name:
+        qualified = f"`{name}`"
+        if database:
+            spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+            qualified = f"`{database}`.`{name}`"
         # an external table: dropping the name later leaves the files alone
-        spark.sql(f"DROP TABLE IF EXISTS `{name}`")
-        spark.catalog.createTable(name, path=path, source="parquet")
+        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        spark.catalog.createTable(qualified.replace("`", ""), path=path, source="parquet")
         if partition_by:
-            spark.sql(f"MSCK REPAIR TABLE `{name}`")
-        return spark.table(name)
+            spark.sql(f"MSCK REPAIR TABLE {qualified}")
+        return spark.table(qualified)
     return spark.read.parquet(path)

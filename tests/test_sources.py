@@ -47,3 +47,17 @@ def test_inferred_types(spark):
     df = load_csv_inferred(spark, _write("\n".join([HEADER, *LINES]) + "\n"))
     types = dict(df.dtypes)
     assert types["units_sold"] == "int" and types["order_date"] == "string"
+
+
+def test_ingest_publishes_tables_in_a_database(spark, odd):
+    import uuid
+
+    from channelyst.plans.pipeline import ingest_exports
+    from channelyst.plans.storage import shared_folder
+
+    counts = ingest_exports(spark, odd, f"{shared_folder(spark)}/tests/ingest-{uuid.uuid4().hex}",
+                            database="retail_raw")
+    got = {r.table_name: r.row_count for r in counts.collect()}
+    assert got["order_export"] == spark.table("retail_raw.order_export").count()
+    assert spark.table("retail_raw.channel_terms").schema["avg_fee_pct"].dataType.simpleString() == "decimal(5,4)"
+    assert spark.table("clean_orders").count() <= got["order_export"]
