@@ -157,9 +157,8 @@ def top_skus_by_revenue(orders: DataFrame, catalog: DataFrame, k: int = 10) -> D
     top = sku_revenue(orders, catalog).orderBy(F.col("revenue").desc(), F.col("sku")).limit(k)
     ranked = top.withColumn("revenue_rank", F.row_number().over(
         Window.orderBy(F.col("revenue").desc(), F.col("sku"))))
-    names = catalog.select("sku", "product_name", "category").join(
-        F.broadcast(top.select("sku")), "sku", "left_semi")
-    return ranked.join(names, "sku").select(
+    # k rows after the limit: Spark broadcasts them against the catalog from its own statistics
+    return ranked.join(catalog.select("sku", "product_name", "category"), "sku").select(
         "revenue_rank", "sku", "product_name", "category", as_sum_money(F.col("revenue")).alias("revenue"))
 
 
