@@ -1,0 +1,31 @@
+"""Finding keys that carry a large share of all rows, from a bounded sample."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# A key is hot when it is estimated to hold at least this share of all rows.
+HOT_SHARE = 0.01
+# Rows looked at to estimate shares; a key at HOT_SHARE shows up about 1% of this many times.
+SAMPLE_ROWS = 200_000
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE, sample_rows: int = SAMPLE_ROWS) -> list:
+    """Keys estimated to hold at least ``share`` of the rows of ``df``.
+
+    Only the key column is read; the row count comes first, so the sample has
+    about ``sample_rows`` rows whatever the size of the input.  At most
+    ``1 / share`` keys can qualify, so the list that reaches the driver is
+    small.  Null keys are never reported.
+    """
+    keys = df.select(key)
+    total = keys.count()
+    if total == 0:
+        return []
+    fraction = min(1.0, sample_rows / total)
+    sample = keys.sample(fraction=fraction, seed=17) if fraction < 1.0 else keys
+    counts = sample.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_n"))
+    threshold = max(2.0, share * total * fraction)
+    hot = counts.where(F.col("_n") >= threshold).orderBy(F.col("_n").desc())
+    return [r[key] for r in hot.limit(int(1 / share) + 1).collect()]

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import sqltext as S
 from ..functions.dates import parse_order_date
 from ..functions.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
+from ..functions.skew import hot_keys
 from ..functions.labels import channel_lookup, flag_from_text, label_key
 from ..functions.money import money
 from ..schemas import CLEAN_COLUMNS
@@ -20,8 +21,21 @@ DEFAULT_DISCOUNT = "0.00"
 DEFAULT_SHIPPING = "6.50"
 
 
+def _latest(frame: DataFrame, newest: str, *by) -> DataFrame:
+    # running count over a ROWS frame: equal to row_number, see latest_per_key
+    w = (Window.partitionBy(*by).orderBy(F.col(newest).desc())
+         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return frame.withColumn("_version", F.count(F.lit(1)).over(w)).where("_version = 1").drop("_version")
+
+
+def _spread_latest(frame: DataFrame, key: str, newest: str) -> DataFrame:
+    """Latest row per key in two steps: within each input partition, then across them."""
+    local = _latest(frame.withColumn("_part", F.spark_partition_id()), newest, key, "_part").drop("_part")
+    return _latest(local, newest, key)
+
+
 def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported_at",
-                   spread_copies: bool = False) -> DataFrame:
+                   spread_copies: bool | None = None) -> DataFrame:
     """Keep the row with the greatest ``newest`` per ``key``.
 
     Rows that tie on key and ``newest`` are copies of each other in an export, so
@@ -31,20 +45,23 @@ def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported
     Spark add a sort-and-limit before the shuffle, which sorts every input row
     for no gain when nearly every key occurs once.
 
-    ``spread_copies=True`` is for inputs where one key may carry a large share of
-    all rows (an export replayed many times): the latest row is first chosen per
-    key within each input partition, so a hot key reaches the final step as at
-    most one row per input partition instead of all its rows in one task.  It
-    costs a second shuffle.
+    A key carrying a large share of all rows (an export replayed many times)
+    would put all its rows into one task.  By default (``spread_copies=None``) such
+    hot keys are found from a bounded sample of the key column and only their
+    rows take a two-step path: latest row per key within each input partition
+    first, so a hot key reaches the final step as at most one row per input
+    partition.  ``spread_copies=True`` sends every key that way (a second
+    shuffle); ``False`` skips the sample.
     """
-    def latest(frame: DataFrame, *by) -> DataFrame:
-        w = (Window.partitionBy(*by).orderBy(F.col(newest).desc())
-             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-        return frame.withColumn("_version", F.count(F.lit(1)).over(w)).where("_version = 1").drop("_version")
-
     if spread_copies:
-        df = latest(df.withColumn("_part", F.spark_partition_id()), key, "_part").drop("_part")
-    return latest(df, key)
+        return _spread_latest(df, key, newest)
+    if spread_copies is None:
+        hot = hot_keys(df, key)
+        if hot:
+            is_hot = F.col(key).isin(hot)
+            normal = _latest(df.where(~is_hot | F.col(key).isNull()), newest, key)
+            return normal.unionByName(_spread_latest(df.where(is_hot), key, newest))
+    return _latest(df, newest, key)
 
 
 def canonical_channels(df: DataFrame, terms: DataFrame, col: str = "channel",

@@ -7,7 +7,7 @@ the result goes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
@@ -19,7 +19,6 @@ from ..operators import reports as rp
 from ..operators import sketches as sk
 from ..operators import trends as tr
 from ..operators.cleaning import clean_orders as clean
-from ..operators.cleaning import clean_rows, latest_per_key
 from ..sources.tables import Tables
 from .star import date_dimension as dates_of
 
@@ -333,12 +332,11 @@ def platform_fee_audit(spark, folder):
 
 
 def late_export_audit(spark, folder):
-    """Clean orders with each order's first export time, from one shuffle on ``order_id``."""
+    """Clean orders with each order's first export time."""
     t = Tables(spark, folder)
-    with_first = t.orders.withColumn("first_exported_at",
-                                     F.min("exported_at").over(Window.partitionBy("order_id")))
-    cleaned = clean_rows(latest_per_key(with_first), t.terms)
-    return q.late_export_audit(cleaned)
+    # one row per order on both sides: the first export is a map-side-combined min
+    first = t.orders.groupBy("order_id").agg(F.min("exported_at").alias("first_exported_at"))
+    return q.late_export_audit(clean(t.orders, t.terms).join(first, "order_id"))
 
 
 def order_revision_log(spark, folder):

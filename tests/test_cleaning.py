@@ -82,3 +82,25 @@ def test_unknown_channels_can_be_blanked_and_strict_dates_fail(spark):
     assert got == {"U1": None, "U2": "Website"}
     with pytest.raises(Exception, match="no accepted layout"):
         clean_rows(raw, terms, strict_dates=True).collect()
+
+
+def test_hot_order_is_found_and_spread(spark):
+    from pyspark.sql import functions as F
+
+    from channelyst.functions.skew import hot_keys
+    from channelyst.operators.cleaning import latest_per_key
+
+    # made-up export: one order replayed a thousand times among a hundred ordinary orders
+    hot = [order("HOT", "2024-01-01", "A-01-1", "Website", 1, "28.99", "0.00", "6.50", "0.00", "False",
+                 ts("2024-01-02", hour=h % 7)) for h in range(1000)]
+    plain = [order(f"N{i}", "2024-01-01", "A-01-1", "Website", 1, "1.00", "0.00", "6.50", "0.00", "False",
+                   ts("2024-01-02")) for i in range(100)]
+    raw, _, _ = tables(spark, orders=hot + plain)
+    raw = raw.repartition(5)
+    assert hot_keys(raw, "order_id") == ["HOT"]
+    auto = latest_per_key(raw)
+    plan = auto._jdf.queryExecution().optimizedPlan().toString()
+    assert "Union" in plan
+    rows = {r.order_id: r.exported_at for r in auto.collect()}
+    assert len(rows) == 101 and rows["HOT"].hour == 6
+    assert latest_per_key(raw, spread_copies=False).where(F.col("order_id") == "HOT").count() == 1
