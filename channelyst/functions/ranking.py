@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from .joins import bounded_broadcast
-
 
 def ordered_running_total(df: DataFrame, order: list[Column], value: str,
                           partitions: int | None = None) -> DataFrame:
@@ -36,7 +34,8 @@ def ordered_running_total(df: DataFrame, order: list[Column], value: str,
         "_local_rank": F.row_number().over(inside),
         "_local_sum": F.sum(value).over(running_inside),
     })
-    out = local.join(bounded_broadcast(stats, 1_000_000), "_part")
+    # one row per range partition: at most n rows by construction
+    out = local.join(F.broadcast(stats), "_part")
     return out.withColumns({
         "_rank": F.col("_rows_before") + F.col("_local_rank"),
         "_running": F.col("_sum_before") + F.col("_local_sum"),

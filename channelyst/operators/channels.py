@@ -138,7 +138,7 @@ def channel_affinity(orders: DataFrame, catalog: DataFrame) -> DataFrame:
                                          F.sum("_channel_revenue").over(Window.partitionBy()))
     style_total = F.sum("revenue").over(Window.partitionBy("product_name"))
     out = (pairs.withColumn("_style_revenue", style_total)
-           .join(bounded_broadcast(per_channel, MAX_CHANNELS), "channel"))
+           .join(per_channel, "channel"))
     style_share = fraction(F.col("revenue"), F.col("_style_revenue"))
     channel_share = fraction(F.col("_channel_revenue"), F.col("_total_revenue"))
     return out.select("product_name", "channel", as_sum_money(F.col("revenue")).alias("revenue"),

@@ -231,17 +231,19 @@ def order_revision_log(raw: DataFrame) -> DataFrame:
     """Orders exported more than once with differing content, and the raw columns that changed.
 
     Copies share order id and export time, so distinct versions are distinct export
-    times.  One shuffle on ``order_id`` gives every row its order's first and last
-    export; only rows of orders exported at two or more times go on, and their
-    per-order comparison reuses the same partitioning.  A column changed when its
-    values differ across versions, null against a value included; copies cannot
-    change that, so no dedupe pass is needed.
+    times.  First and last export per order come from a map-side-combined
+    aggregation of two fixed-width columns, which a replayed order cannot skew;
+    only rows of orders exported at two or more times go on to the column-by-
+    column comparison.  A column changed when its values differ across versions,
+    null against a value included; copies cannot change that, so no dedupe pass
+    is needed.
     """
     cols = sorted(c for c in raw.columns if c not in ("order_id", "exported_at"))
-    per_order = Window.partitionBy("order_id")
-    revised = (raw.withColumn("first_export", F.min("exported_at").over(per_order))
-               .withColumn("last_export", F.max("exported_at").over(per_order))
-               .where(F.col("first_export") < F.col("last_export")))
+    spans = (raw.groupBy("order_id").agg(F.min("exported_at").alias("first_export"),
+                                         F.max("exported_at").alias("last_export"))
+             .where(F.col("first_export") < F.col("last_export")))
+    # no size check here: it would recompute the spans; Spark and AQE pick the join
+    revised = raw.join(spans, "order_id")
     # at most a handful of versions per order, so the set stays small
     aggs = [F.size(F.collect_set("exported_at")).alias("versions"),
             F.first("first_export").alias("first_export"), F.first("last_export").alias("last_export")]
@@ -259,23 +261,22 @@ def order_revision_log(raw: DataFrame) -> DataFrame:
 def export_batch_summary(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS) -> DataFrame:
     """Per export day: rows, new orders, revisions of earlier orders, exact copies and late rows.
 
-    One shuffle on ``order_id`` finds each order's first export; the per-version
-    and per-(order, day) steps reuse that partitioning, and only small per-day
-    partial counts move again.
+    Copies share order id and export time, so rows are first counted per version
+    (order id, export time) with map-side combining, which also shrinks a replayed
+    order to one row per version.  Each version then meets its order's first
+    export, and per-day counts are summed from there.
     """
-    x = raw.select("order_id", "exported_at", "order_date").withColumn(
-        "_first", F.min("exported_at").over(Window.partitionBy("order_id")))
-    versions = x.groupBy("order_id", "exported_at").agg(
-        F.count(F.lit(1)).alias("_rows"), F.first("_first").alias("_first"),
-        F.first("order_date").alias("order_date"))
-    versions = versions.withColumn("batch_day", utc_day(F.col("exported_at")))
-    parsed = parse_order_date(F.col("order_date"))
-    late = F.coalesce(F.datediff(F.col("batch_day"), parsed) > late_after_days, F.lit(False))
-    per_order_day = versions.groupBy("order_id", "batch_day").agg(
+    day = utc_day(F.col("exported_at"))
+    late = F.coalesce(F.datediff(day, parse_order_date(F.col("order_date"))) > late_after_days, F.lit(False))
+    versions = raw.groupBy("order_id", "exported_at").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum(late.cast("int")).alias("_late"))
+    first = versions.groupBy("order_id").agg(F.min("exported_at").alias("_first"))
+    v = versions.join(first, "order_id").withColumn("batch_day", day)
+    per_order_day = v.groupBy("order_id", "batch_day").agg(
         F.sum("_rows").alias("_rows"), F.count(F.lit(1)).alias("_versions"),
         F.max(utc_day(F.col("_first")) == F.col("batch_day")).alias("_new"),
         F.max(F.col("exported_at") > F.col("_first")).alias("_revision"),
-        F.sum(F.when(late, F.col("_rows")).otherwise(0)).alias("_late"))
+        F.sum("_late").alias("_late"))
     return per_order_day.groupBy("batch_day").agg(
         F.sum("_rows").cast("bigint").alias("rows"),
         F.count_if("_new").alias("new_orders"),

@@ -36,14 +36,15 @@ def date_dimension(orders: DataFrame) -> DataFrame:
 def star_join(fact: DataFrame, products: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
     """Every order with its product, channel and date attributes, orders kept when a key has no match.
 
-    The channel and date dimensions are small by construction (a few channels, one
-    row per calendar day) and are broadcast after a bounded count; the product
-    dimension is broadcast only when its count proves it small, otherwise Spark
-    plans a shuffle join and adaptive execution splits the hot SKUs.
+    The product and channel dimensions are broadcast only when a bounded count
+    proves them small, otherwise Spark plans a shuffle join and adaptive execution
+    splits the hot SKUs; the date dimension (one row per calendar day) is left to
+    Spark's planner, since checking a derived table would compute it twice.
     """
     out = fact.join(bounded_broadcast(products), "sku", "left")
     out = out.join(bounded_broadcast(channels), "channel", "left")
-    return out.join(bounded_broadcast(dates.withColumnRenamed("date", "order_date")), "order_date", "left")
+    # the date dimension is derived from the orders; a size check would recompute it
+    return out.join(dates.withColumnRenamed("date", "order_date"), "order_date", "left")
 
 
 STAR_TABLES = ("fact_orders", "dim_product", "dim_channel", "dim_date")
