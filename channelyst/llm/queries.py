@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelyst.llm import bpe, exact, licenses, lines
+from channelyst.llm import bpe, exact, licenses, lines, near
 from channelyst.sources.tables import read_table
 
 
@@ -33,3 +33,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
     """How many lines every document loses to earlier ones, and a digest of what stays."""
     kept = lines.drop_repeated_lines(documents(spark, folder))
     return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near copies that every document belongs to."""
+    return near.near_duplicates(documents(spark, folder))
