@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelyst.llm import bpe, exact, licenses, lines, near
+from channelyst.llm import bpe, embeddings, exact, language, licenses, lines, near, packing, quality
 from channelyst.sources.tables import read_table
 
 
@@ -38,3 +38,34 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near copies that every document belongs to."""
     return near.near_duplicates(documents(spark, folder))
+
+
+def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """How many near copies every embedding has, and its group."""
+    return embeddings.near_duplicate_vectors(read_table(spark, folder, "embeddings"))
+
+
+def _fold(folds: int):
+    """The part of the documents that a row belongs to when they are split by a checksum of doc_id."""
+    return F.pmod(F.crc32(F.col("doc_id").cast("string").cast("binary")), F.lit(folds))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, learned from three quarters of them."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    held_out = F.coalesce(_fold(4) == 2, F.lit(False))
+    model = language.learn(docs.where(~held_out))
+    return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def document_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score for every document, learned from the labels of four fifths of them."""
+    docs, labels = documents(spark, folder), read_table(spark, folder, "labels")
+    held_out = F.coalesce(_fold(5) == 0, F.lit(False))
+    forest = quality.learn(docs, labels.where(~held_out))
+    return quality.score(docs, forest).select("doc_id", held_out.alias("held_out"), "score", "predicted")
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every piece of every document lies in sequences of 2048 tokens."""
+    return packing.pack(documents(spark, folder), bpe.read_definition(), keep_ids=False).drop("ids")
