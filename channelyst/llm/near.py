@@ -54,15 +54,16 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     return mixed(out)
 
 
-def _profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        for_batch = []
-        for part in slices(texts):
-            sets = shingle_sets(*part)
-            signatures = _signatures(sets)
-            for_batch += [{"n": len(s), "same": xxhash.xxh3_128_digest(s.tobytes()), "signature": row.tobytes()}
-                          for s, row in zip(sets, signatures)]
-        yield pa.array(for_batch, pa.struct([("n", pa.int64()), ("same", pa.binary()), ("signature", pa.binary())]))
+def _profile(words: int):
+    def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            rows = []
+            for part in slices(texts):
+                sets = shingle_sets(*part, words)
+                rows += [{"n": len(s), "same": xxhash.xxh3_128_digest(s.tobytes()), "signature": row.tobytes()}
+                         for s, row in zip(sets, _signatures(sets))]
+            yield pa.array(rows, pa.struct([("n", pa.int64()), ("same", pa.binary()), ("signature", pa.binary())]))
+    return profile
 
 
 def _sketches(signatures: pa.Array) -> pa.Array:
@@ -151,9 +152,11 @@ def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     return pa.array([len(np.intersect1d(as_set(x), as_set(y), assume_unique=True)) for x, y in zip(a, b)], pa.int64())
 
 
-def _sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-    for texts in batches:
-        yield pa.array([s.tobytes() for part in slices(texts) for s in shingle_sets(*part)], pa.binary())
+def _sets(words: int):
+    def sets(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            yield pa.array([s.tobytes() for part in slices(texts) for s in shingle_sets(*part, words)], pa.binary())
+    return sets
 
 
 def trees_for(similarity: float, recall: float, depth: int = 3) -> int:
@@ -199,10 +202,10 @@ def _agreement(a: str, b: str):
     return F.arrow_udf(agree, "bigint")(a, b)
 
 
-def near_duplicates(docs: DataFrame, percent: int = 80, recall: float = 0.999) -> DataFrame:
+def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall: float = 0.999) -> DataFrame:
     """For every row of ``docs`` (doc_id, text, ...), its group of near copies.
 
-    Two documents are linked when the 2-word shingles they share are at least ``percent`` per cent of all that
+    Two documents are linked when the shingles of ``words`` words they share are at least ``percent`` per cent of all that
     either has.  Columns: doc_id, n_shingles (distinct), component_id (the smallest doc_id that links reach
     from here, itself included), kept (doc_id = component_id).
 
@@ -211,7 +214,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, recall: float = 0.999) -
     shingles and link with nothing.  Equal rows give equal results.  Rows without a doc_id take no part: their
     component is null and they are kept.  Other columns of ``docs`` are ignored.
     """
-    profile = F.arrow_udf(_profile, "struct<n: bigint, same: binary, signature: binary>")
+    profile = F.arrow_udf(_profile(words), "struct<n: bigint, same: binary, signature: binary>")
     profiles = docs.select("doc_id", profile(as_bytes()).alias("p")).select("doc_id", "p.*").checkpoint()
     classes = (profiles.where("n > 0 and doc_id is not null").groupBy("same", "n")
                .agg(F.min("doc_id").alias("first"), F.min_by("signature", "doc_id").alias("signature")))
@@ -222,7 +225,7 @@ def near_duplicates(docs: DataFrame, percent: int = 80, recall: float = 0.999) -
 
     wanted = proposed.select(F.col("a").alias("doc_id")).union(proposed.select("b")).distinct()
     sets = (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-            .select("doc_id", F.arrow_udf(_sets, "binary")(as_bytes()).alias("tokens"))
+            .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens"))
             .groupBy("doc_id").agg(F.first("tokens").alias("tokens")).checkpoint())
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     shared = F.arrow_udf(_shared, "bigint")("a_tokens", "b_tokens")

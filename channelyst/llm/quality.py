@@ -41,7 +41,7 @@ def _word_statistics(text: bytes) -> tuple[float, ...]:
     repeats = sum(map(bytes.__eq__, words[1:], words)) / n
     # Only a repetitive text needs its commonest word counted.
     commonest = 0.0
-    if 2 * len(distinct) < n:
+    if words and 2 * len(distinct) < n:
         counts = dict.fromkeys(distinct, 0)
         for word in words:
             counts[word] += 1

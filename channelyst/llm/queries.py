@@ -36,8 +36,8 @@ def repeated_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicate_texts(spark: SparkSession, folder: str) -> DataFrame:
-    """The group of near copies that every document belongs to."""
-    return near.near_duplicates(documents(spark, folder))
+    """The group of near copies that every document belongs to, by its pairs of neighbouring words."""
+    return near.near_duplicates(documents(spark, folder), words=2)
 
 
 def near_duplicate_embeddings(spark: SparkSession, folder: str) -> DataFrame:

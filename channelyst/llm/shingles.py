@@ -1,4 +1,4 @@
-"""Two-word shingles of texts as 64-bit hashes, computed for many documents at once."""
+"""Word shingles of texts as 64-bit hashes, computed for many documents at once."""
 
 from __future__ import annotations
 
@@ -37,11 +37,11 @@ def mixed(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-    """For each document in ``raw``, the sorted distinct hashes of its 2-word shingles.
+def shingle_sets(raw: np.ndarray, offsets: np.ndarray, size: int) -> list[np.ndarray]:
+    """For each document in ``raw``, the sorted distinct hashes of its shingles of ``size`` words.
 
-    Words are runs of anything but ASCII white space, with A-Z lower-cased.  A document of one word has that
-    word as its only shingle; one without words has none.
+    Words are runs of anything but ASCII white space, with A-Z lower-cased.  A document with fewer
+    words has all of them as its only shingle; one without words has none.
     """
     if not len(raw):
         return [np.zeros(0, np.uint64)] * (len(offsets) - 1)
@@ -57,6 +57,15 @@ def shingle_sets(raw: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     # White space adds 0, so a word's sum may run up to the start of the next word.
     stops = np.append(starts[1:], len(raw))
     words = mixed((sums[stops] - sums[starts]) * down[starts]) if len(starts) else np.zeros(0, np.uint64)
-    pairs = mixed(words[:-1] * np.uint64(3) + words[1:]) if len(words) > 1 else np.zeros(0, np.uint64)
+    runs = _joined([words[k:len(words) - size + 1 + k] for k in range(size)]) if len(words) >= size else words[:0]
     first = np.searchsorted(starts, offsets)
-    return [np.unique(pairs[a:b - 1]) if b - a > 1 else words[a:b] for a, b in zip(first, first[1:])]
+    return [np.unique(runs[a:b - size + 1]) if b - a >= size else _joined([words[k:k + 1] for k in range(a, b)])
+            for a, b in zip(first, first[1:])]
+
+
+def _joined(words: list[np.ndarray]) -> np.ndarray:
+    """One hash for words that follow one another."""
+    total = np.zeros(len(words[0]) if words else 0, np.uint64)
+    for word in words:
+        total = mixed(total * np.uint64(3) + word)
+    return total
