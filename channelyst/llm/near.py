@@ -10,15 +10,16 @@ one branches again.  Trees are independent, and enough of them grow for a pair a
 threshold to meet in a small node with the wanted probability.
 
 A node that stays large holds many near copies of one text.  On every level its members
-are also held against its smallest document, so such a group is tied together by one link
-for each member and never by all its pairs.  What the nodes propose is confirmed on the
-full sets.
+are held against its smallest document, and those not surely like it against a few others
+drawn anew in every node.  Such a group is tied together by a few links for each member and
+never by all its pairs.  What the nodes propose is confirmed on the full sets.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -39,6 +40,10 @@ DEPTH = 8
 # Share of functions that must agree for two documents to be held against each other on their full sets:
 # four standard deviations below the threshold.
 SLACK = 4
+# Functions that agree for two documents surely above the threshold.
+SURE = 60
+# Members of a large node that are drawn to be held against those not surely like its smallest one.
+DRAWN = 3
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -55,22 +60,20 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
 
 
 def _profile(words: int):
+    """Set size, digest and signature of each text, with the last byte of every number in the signature: enough
+    to estimate how similar two sets are."""
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             rows = []
             for part in slices(texts):
                 sets = shingle_sets(*part, words)
-                rows += [{"n": len(s), "same": xxhash.xxh3_128_digest(s.tobytes()), "signature": row.tobytes()}
-                         for s, row in zip(sets, _signatures(sets))]
-            yield pa.array(rows, pa.struct([("n", pa.int64()), ("same", pa.binary()), ("signature", pa.binary())]))
+                rows += [{"n": len(s), "same": xxhash.xxh3_128_digest(s.tobytes()), "signature": row.tobytes(),
+                          "sketch": row.tobytes()[::8]} for s, row in zip(sets, _signatures(sets))]
+            yield pa.array(rows, pa.struct([("n", pa.int64()), ("same", pa.binary()), ("signature", pa.binary()),
+                                            ("sketch", pa.binary())]))
     return profile
 
 
-def _sketches(signatures: pa.Array) -> pa.Array:
-    """The last byte of every number in a signature: enough to estimate how similar two sets are."""
-    return pa.array([s.as_py()[::8] for s in signatures], pa.binary())
-
-
 def _branches(level: int, trees: int):
     """A function from (signature, node) to the nodes one level down; at level 0, to one node per tree."""
     def grow(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
@@ -87,10 +90,12 @@ def _branches(level: int, trees: int):
     return grow
 
 
-def _forest(pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Of similar pairs (agreement, a, b), the two best spanning forests: enough to tie together what belongs
-    together, even if one link should not be confirmed."""
-    left = sorted(pairs, reverse=True)
+def _forest(node: int, pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Of similar pairs (agreement, a, b), two spanning forests: enough to tie together what belongs together.
+
+    Nearly equal documents are tied first, to the same partners in every tree.  Pairs that may turn out to lie
+    below the threshold come in an order that differs from node to node, so that other trees try other partners."""
+    left = sorted(pairs, key=lambda p: (-p[0], 0, p[1], p[2]) if p[0] >= SURE else (0, hash((node, p[1], p[2])), p[1], p[2]))
     for _ in range(2):
         root: dict[int, int] = {}
 
@@ -122,7 +127,7 @@ def _compare(agreeing: int):
             for k in np.flatnonzero(same >= agreeing):
                 a = near[k]
                 found.setdefault(int(nodes[a]), []).append((int(same[k]), int(docs[a]), int(docs[a + lag])))
-        return [link for similar in found.values() for link in _forest(similar)]
+        return [link for node, similar in found.items() for link in _forest(node, similar)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: pa.Table | None = None
@@ -159,47 +164,51 @@ def _sets(words: int):
     return sets
 
 
-def trees_for(similarity: float, recall: float, depth: int = 3) -> int:
+def trees_for(similarity: float, recall: float, depth: int = 4) -> int:
     """Trees after which a pair of the given similarity has met, with probability ``recall``, on a path of
     ``depth`` nodes in one of them."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** depth))
 
 
 def proposed_links(profiles: DataFrame, similarity: float, trees: int) -> DataFrame:
-    """Pairs (a, b) of documents that the trees bring together and whose signatures agree well enough.
-    ``profiles`` has doc_id and signature, one row per document."""
+    """Pairs (a, b) of documents that the trees bring together and whose sketches agree well enough.
+    ``profiles`` has doc_id, signature and sketch."""
     agreeing = int(FUNCTIONS * (similarity - SLACK * math.sqrt(similarity * (1 - similarity) / FUNCTIONS)))
-    sketch = F.arrow_udf(_sketches, "binary")("signature")
     grow = lambda level: F.arrow_udf(_branches(level, trees), "array<bigint>")
-    profiles = profiles.withColumn("sketch", sketch).checkpoint()
-    live = profiles.select("doc_id", "sketch", F.explode(grow(0)("signature", F.lit(0).cast("long"))).alias("node"))
+    sketches, signatures = profiles.select("doc_id", "sketch"), profiles.select("doc_id", "signature")
+    live = signatures.select("doc_id", F.explode(grow(0)("signature", F.lit(0).cast("long"))).alias("node"))
     links = []
     for level in range(1, DEPTH + 1):
+        drawn = [F.min_by("doc_id", F.xxhash64("node", "doc_id", F.lit(k))) for k in range(DRAWN)]
         nodes = (live.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot"),
-                                          F.min_by("sketch", "doc_id").alias("pivot_sketch")).where("size > 1"))
+                                          F.array(*drawn).alias("drawn")).where("size > 1"))
         members = live.join(nodes, "node").checkpoint()
-        small = members.where(F.col("size") <= LEAF).select("node", "doc_id", "sketch")
+        small = members.where(F.col("size") <= LEAF).select("node", "doc_id").join(sketches, "doc_id")
         links.append(small.repartition("node").sortWithinPartitions("node", "doc_id")
                      .mapInArrow(_compare(agreeing), "a bigint, b bigint"))
         large = members.where(F.col("size") > LEAF)
         if large.isEmpty():
             break
-        links.append(large.where("doc_id <> pivot").where(_agreement("sketch", "pivot_sketch") >= agreeing)
-                     .select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")))
+        held = _compared(large.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sketches).checkpoint()
+        unsure = held.where(F.col("agreement") < SURE).select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"))
+        others = large.join(unsure, ["pivot", "doc_id"], "left_semi").select(F.explode("drawn").alias("a"), F.col("doc_id").alias("b"))
+        links += [pairs.where(F.col("agreement") >= agreeing).select("a", "b") for pairs in (held, _compared(others, sketches))]
         if level < DEPTH:
-            live = (large.select("doc_id", "node", "sketch").join(profiles.select("doc_id", "signature"), "doc_id")
-                    .select("doc_id", "sketch", F.explode(grow(level)("signature", "node")).alias("node")))
-    out = links[0]
-    for more in links[1:]:
-        out = out.union(more)
-    return out.distinct()
+            live = (large.select("doc_id", "node").join(signatures, "doc_id")
+                    .select("doc_id", F.explode(grow(level)("signature", "node")).alias("node")))
+    return reduce(DataFrame.union, links).distinct()
 
 
-def _agreement(a: str, b: str):
+def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
+    """Distinct pairs (a, b) of different documents with the number of functions that agree on them."""
     def agree(x: pa.Array, y: pa.Array) -> pa.Array:
         rows = lambda z: np.frombuffer(b"".join(v.as_py() for v in z), np.uint8).reshape(-1, FUNCTIONS)
         return pa.array((rows(x) == rows(y)).sum(1), pa.int64())
-    return F.arrow_udf(agree, "bigint")(a, b)
+
+    side = lambda name: sketches.select(F.col("doc_id").alias(name), F.col("sketch").alias(f"{name}_sketch"))
+    pairs = pairs.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    return pairs.join(side("a"), "a").join(side("b"), "b").select(
+        "a", "b", F.arrow_udf(agree, "bigint")("a_sketch", "b_sketch").alias("agreement"))
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall: float = 0.999) -> DataFrame:
@@ -214,26 +223,25 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
     shingles and link with nothing.  Equal rows give equal results.  Rows without a doc_id take no part: their
     component is null and they are kept.  Other columns of ``docs`` are ignored.
     """
-    profile = F.arrow_udf(_profile(words), "struct<n: bigint, same: binary, signature: binary>")
+    profile = F.arrow_udf(_profile(words), "struct<n: bigint, same: binary, signature: binary, sketch: binary>")
     profiles = docs.select("doc_id", profile(as_bytes()).alias("p")).select("doc_id", "p.*").checkpoint()
     classes = (profiles.where("n > 0 and doc_id is not null").groupBy("same", "n")
-               .agg(F.min("doc_id").alias("first"), F.min_by("signature", "doc_id").alias("signature")))
-    classes = classes.checkpoint()
-    # A repeated doc_id with several texts stands for each of its classes.
-    leaders = classes.groupBy(F.col("first").alias("doc_id")).agg(F.first("signature").alias("signature"))
+               .agg(F.min("doc_id").alias("first"), F.first("signature").alias("signature"), F.first("sketch").alias("sketch"))
+               .checkpoint())
+    # A doc_id that is repeated with other texts stands for each of its classes.
+    leaders = classes.select(F.col("first").alias("doc_id"), "signature", "sketch")
     proposed = proposed_links(leaders, percent / 100, trees_for(percent / 100, recall)).checkpoint()
 
     wanted = proposed.select(F.col("a").alias("doc_id")).union(proposed.select("b")).distinct()
     sets = (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-            .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens"))
-            .groupBy("doc_id").agg(F.first("tokens").alias("tokens")).checkpoint())
+            .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens")).checkpoint())
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     shared = F.arrow_udf(_shared, "bigint")("a_tokens", "b_tokens")
     total = F.expr("(length(a_tokens) + length(b_tokens)) div 8") - F.col("shared")
     links = (proposed.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens", shared.alias("shared"))
              .where(100 * F.col("shared") >= percent * total).select("a", "b"))
     found = classes.select("same", "n", "first").join(components(links).withColumnRenamed("id", "first"), "first", "left")
-    return (profiles.drop("signature").join(found, ["same", "n"], "left")
+    return (profiles.drop("signature", "sketch").join(found, ["same", "n"], "left")
             .withColumn("component_id", F.coalesce("component_id", "first", "doc_id"))
             .select("doc_id", F.col("n").alias("n_shingles"), "component_id",
                     F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)).alias("kept")))
