@@ -37,7 +37,7 @@ SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 # A byte that UTF-8 never uses.
 SEPARATOR = 0xFF
 # Bytes of distinct fragments that one Python worker remembers before it starts afresh.
-REMEMBERED_BYTES = 12_000_000
+REMEMBERED_BYTES = 5_000_000
 
 
 def byte_symbols() -> dict[str, int]:
@@ -70,7 +70,7 @@ class ForcedBoundaryEncoder:
         self.cuts = self._forced_cuts(vocabulary.values())
         self._encode = self._fragment_encoder(definition, spec, vocabulary)
         self.marks = re.compile(b"|".join(map(re.escape, self.added))) if self.added else None
-        self._forget()
+        self.forget()
 
     @staticmethod
     def _forced_cuts(tokens) -> np.ndarray:
@@ -101,7 +101,8 @@ class ForcedBoundaryEncoder:
         library.no_padding()
         return lambda text: library.encode(text, add_special_tokens=False).ids
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Drop the remembered fragments.  Python workers outlive their tasks, so each task ends with this."""
         self.known = _Numbered((token, n) for n, token in enumerate(self.added))
         self.ids = np.fromiter(self.added.values(), np.uint32, len(self.added))
         self.starts = np.arange(len(self.added) + 1, dtype=np.int64)
@@ -138,7 +139,7 @@ class ForcedBoundaryEncoder:
     def encode_slice(self, raw: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """(ids, offsets) of the documents that lie in ``raw`` at ``offsets``."""
         if self.remembered > REMEMBERED_BYTES:
-            self._forget()
+            self.forget()
         at = self.boundaries(raw, offsets)
         before, fragments = len(self.known), max(0, len(at) - 1)
         apart = np.insert(raw, at[1:-1], SEPARATOR).tobytes().split(bytes([SEPARATOR])) if fragments else []
@@ -183,6 +184,7 @@ def encode(docs: DataFrame, definition: str, text: str = "text") -> DataFrame:
             done = [pa.ListArray.from_arrays(ends.astype(np.int32), ids.astype(np.int32))
                     for ids, ends in (bpe.encode_slice(*part) for part in slices(texts))]
             yield pa.concat_arrays(done) if done else pa.array([], pa.list_(pa.int32()))
+        bpe.forget()
 
     return docs.withColumn("ids", token_ids(as_bytes(text)))
 
@@ -228,5 +230,6 @@ def round_trip_digests(docs: DataFrame, definition: str) -> DataFrame:
                                  "decoded_sha256": hashlib.sha256(bpe.decode(own)).hexdigest()})
             yield pa.array(rows, pa.struct([("n_tokens", pa.int64()), ("ids_sha256", pa.string()),
                                             ("decoded_sha256", pa.string())]))
+        bpe.forget()
 
     return docs.select("doc_id", digests(as_bytes()).alias("d")).select("doc_id", "d.*")

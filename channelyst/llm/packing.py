@@ -113,6 +113,7 @@ def _pack(definition, length: int, windows: int, keep_ids: bool):
                     own = np.append(ids[a:b], np.uint32(END_OF_DOCUMENT))
                     packer.add((next(docs), 0, own, len(own)))
                 yield out.take()
+        bpe.forget()
         for pieces in packer.open if packer else ():
             out.add(pieces, closed=False)
         if out:
