@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelyst.llm import bpe, embeddings, exact, language, licenses, lines, near, packing, quality
+from channelyst.llm.texts import small_batches
 from channelyst.sources.tables import read_table
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "documents").select("doc_id", "text")
+    small_batches(spark)
+    return read_table(spark, folder, "documents")
 
 
 def license_notices(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,7 +54,7 @@ def _fold(folds: int):
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, learned from three quarters of them."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "text", "lang")
+    docs = documents(spark, folder)
     held_out = F.coalesce(_fold(4) == 2, F.lit(False))
     model = language.learn(docs.where(~held_out))
     return language.identify(docs, model).select("doc_id", held_out.alias("held_out"), "lang_pred", "score")

@@ -11,11 +11,21 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # Bytes of text that numpy works on at once; a longer document makes a longer slice.
 SLICE_BYTES = 1 << 20
+# Rows of text that a Python worker gets at a time.
+BATCH_ROWS = 500
+
+
+def small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python workers in small batches for the rest of the session.
+
+    Spark's default of 10,000 rows suits numbers; that many documents fill tens of megabytes several times over,
+    in every worker of an executor."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(BATCH_ROWS))
 
 
 def as_bytes(column: str = "text") -> Column:

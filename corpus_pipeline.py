@@ -11,36 +11,42 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from channelyst.llm import bpe, language, lines, near, packing, quality
+from channelyst.llm.texts import small_batches
 from channelyst.plans.storage import new_run_folder
 from channelyst.sources.tables import read_table
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents written in one of the corpus's languages; texts without letters go."""
+    small_batches(spark)
     found = language.identify(docs, language.learn(docs))
     return found.where(F.col("lang_pred") != language.UNKNOWN).select(*docs.columns)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents that the quality classifier, learned from the labelled ones, doesn't reject."""
+    small_batches(spark)
     forest = quality.learn(docs, read_table(spark, folder, "labels"))
     return quality.score(docs, forest).where("predicted = 1").select(*docs.columns)
 
 
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Documents without the lines that an earlier one holds; n_chars follows the text."""
+    small_batches(spark)
     kept = lines.drop_repeated_lines(docs)
     return kept.withColumn("n_chars", F.char_length("text").cast("long")).select(*docs.columns)
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The document with the smallest id of every group of near copies, and all others."""
+    small_batches(spark)
     copies = near.near_duplicates(docs).where("not kept").select("doc_id").distinct()
     return docs.join(copies.hint("shuffle_hash"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Training sequences of 2048 token ids, one row per piece of a document."""
+    small_batches(spark)
     return packing.pack(docs, bpe.read_definition())
 
 
