@@ -121,7 +121,7 @@ def learn(docs: DataFrame, per_language: int = LEARN_FROM, alphabet: int = ALPHA
     for k, lang in enumerate(languages):
         own = grams[grams["lang"] == lang]
         gram = own["gram"].to_numpy()
-        after = np.zeros((size, size, size))
+        after = np.zeros((size, size, size), np.float32)
         np.add.at(after, (symbols[gram >> 16], symbols[gram >> 8 & 255], symbols[gram & 255]), own["n"].to_numpy())
         none = _follow(after.sum((0, 1)), np.full(size, 1 / size))
         bits[:, k] = -np.log2(_follow(after, _follow(after.sum(0), none))).reshape(-1)

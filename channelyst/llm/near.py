@@ -10,7 +10,7 @@ one branches again.  Trees are independent, and enough of them grow for a pair a
 threshold to meet in a small node with the wanted probability.
 
 A node that stays large holds many near copies of one text.  On every level its members
-are held against its smallest document, and those not surely like it against a few others
+are held against its smallest document, and those not surely like it against one
 drawn anew in every node.  Such a group is tied together by a few links for each member and
 never by all its pairs.  What the nodes propose is confirmed on the full sets.
 """
@@ -36,14 +36,13 @@ LEAF = 48
 # Hash functions of a signature.
 FUNCTIONS = 64
 # Levels after which a node branches no more.
-DEPTH = 8
+DEPTH = 5
 # Share of functions that must agree for two documents to be held against each other on their full sets:
 # four standard deviations below the threshold.
 SLACK = 4
 # Functions that agree for two documents surely above the threshold.
 SURE = 60
-# Members of a large node that are drawn to be held against those not surely like its smallest one.
-DRAWN = 3
+
 
 
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
@@ -179,9 +178,8 @@ def proposed_links(profiles: DataFrame, similarity: float, trees: int) -> DataFr
     live = signatures.select("doc_id", F.explode(grow(0)("signature", F.lit(0).cast("long"))).alias("node"))
     links = []
     for level in range(1, DEPTH + 1):
-        drawn = [F.min_by("doc_id", F.xxhash64("node", "doc_id", F.lit(k))) for k in range(DRAWN)]
         nodes = (live.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot"),
-                                          F.array(*drawn).alias("drawn")).where("size > 1"))
+                                          F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("drawn")).where("size > 1"))
         members = live.join(nodes, "node").checkpoint()
         small = members.where(F.col("size") <= LEAF).select("node", "doc_id").join(sketches, "doc_id")
         links.append(small.repartition("node").sortWithinPartitions("node", "doc_id")
@@ -191,7 +189,7 @@ def proposed_links(profiles: DataFrame, similarity: float, trees: int) -> DataFr
             break
         held = _compared(large.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sketches).checkpoint()
         unsure = held.where(F.col("agreement") < SURE).select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"))
-        others = large.join(unsure, ["pivot", "doc_id"], "left_semi").select(F.explode("drawn").alias("a"), F.col("doc_id").alias("b"))
+        others = large.join(unsure, ["pivot", "doc_id"], "left_semi").select(F.col("drawn").alias("a"), F.col("doc_id").alias("b"))
         links += [pairs.where(F.col("agreement") >= agreeing).select("a", "b") for pairs in (held, _compared(others, sketches))]
         if level < DEPTH:
             live = (large.select("doc_id", "node").join(signatures, "doc_id")
