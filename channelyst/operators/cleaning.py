@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from ..functions import sqltext as S
 from ..functions.dates import parse_order_date
 from ..functions.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
-from ..functions.skew import hot_keys
 from ..functions.labels import channel_lookup, flag_from_text, label_key
 from ..functions.money import money
 from ..schemas import CLEAN_COLUMNS
@@ -21,47 +20,16 @@ DEFAULT_DISCOUNT = "0.00"
 DEFAULT_SHIPPING = "6.50"
 
 
-def _latest(frame: DataFrame, newest: str, *by) -> DataFrame:
-    # running count over a ROWS frame: equal to row_number, see latest_per_key
-    w = (Window.partitionBy(*by).orderBy(F.col(newest).desc())
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    return frame.withColumn("_version", F.count(F.lit(1)).over(w)).where("_version = 1").drop("_version")
-
-
-def _spread_latest(frame: DataFrame, key: str, newest: str) -> DataFrame:
-    """Latest row per key in two steps: within each input partition, then across them."""
-    local = _latest(frame.withColumn("_part", F.spark_partition_id()), newest, key, "_part").drop("_part")
-    return _latest(local, newest, key)
-
-
-def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported_at",
-                   spread_copies: bool | None = None) -> DataFrame:
+def latest_per_key(df: DataFrame, key: str = "order_id", newest: str = "exported_at") -> DataFrame:
     """Keep the row with the greatest ``newest`` per ``key``.
 
     Rows that tie on key and ``newest`` are copies of each other in an export, so
-    any of them may survive.  The plan is one hash shuffle on ``key`` and one sort
-    inside each partition.  The position within the key is a running count over a
-    ROWS frame, which equals ``row_number``; a ``row_number`` filter would make
-    Spark add a sort-and-limit before the shuffle, which sorts every input row
-    for no gain when nearly every key occurs once.
-
-    A key carrying a large share of all rows (an export replayed many times)
-    would put all its rows into one task.  By default (``spread_copies=None``) such
-    hot keys are found from a bounded sample of the key column and only their
-    rows take a two-step path: latest row per key within each input partition
-    first, so a hot key reaches the final step as at most one row per input
-    partition.  ``spread_copies=True`` sends every key that way (a second
-    shuffle); ``False`` skips the sample.
+    any of them may survive.  Spark keeps one row per key in each task before the
+    shuffle on ``key``, so an order that is exported very often reaches the last
+    step as one row per task.
     """
-    if spread_copies:
-        return _spread_latest(df, key, newest)
-    if spread_copies is None:
-        hot = hot_keys(df, key)
-        if hot:
-            is_hot = F.col(key).isin(hot)
-            normal = _latest(df.where(~is_hot | F.col(key).isNull()), newest, key)
-            return normal.unionByName(_spread_latest(df.where(is_hot), key, newest))
-    return _latest(df, newest, key)
+    newest_first = Window.partitionBy(key).orderBy(F.col(newest).desc())
+    return df.withColumn("_version", F.row_number().over(newest_first)).where("_version = 1").drop("_version")
 
 
 def canonical_channels(df: DataFrame, terms: DataFrame, col: str = "channel",
@@ -104,18 +72,15 @@ def clean_rows(df: DataFrame, terms: DataFrame, *, discount_default: str = DEFAU
     })
 
 
-def clean_orders(raw: DataFrame, terms: DataFrame, *, keep_exported_at: bool = False,
-                 spread_copies: bool = False, **defaults) -> DataFrame:
+def clean_orders(raw: DataFrame, terms: DataFrame, *, keep_exported_at: bool = False, **defaults) -> DataFrame:
     """One clean row per ``order_id`` from raw order exports.
 
     The survivor is the latest export of the order.  Dates are accepted only as
     exact ``yyyy-MM-dd`` or ``MM/dd/yyyy``; channel labels map to the channel
     table's names; null discount and shipping get defaults; the return flag text
     becomes a boolean.  Input row order and partitioning do not matter.
-    ``spread_copies`` guards against one order carrying a large share of the
-    rows (see ``latest_per_key``).
     """
-    latest = latest_per_key(raw, spread_copies=spread_copies)
+    latest = latest_per_key(raw)
     cleaned = clean_rows(latest, terms, **defaults)
     cols = list(CLEAN_COLUMNS) + (["exported_at"] if keep_exported_at else [])
     return cleaned.select(*cols)

@@ -15,8 +15,8 @@ SETTING = "spark.checkpoint.dir"
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``."""
-    folder = spark.conf.get(SETTING, None)
+    """The shared folder named by ``spark.checkpoint.dir``, or else the one set on the Spark context."""
+    folder = spark.conf.get(SETTING, None) or spark.sparkContext.getCheckpointDir()
     if not folder:
         raise RuntimeError(f"set {SETTING} to a folder every executor can reach")
     return folder.rstrip("/")

@@ -59,15 +59,14 @@ def test_shipping_default_keeps_decimal_type(spark):
     assert types["order_date"] == "date" and types["return_flag"] == "boolean"
 
 
-def test_spread_copies_gives_the_same_rows(spark):
+def test_replayed_order_changes_nothing_else(spark):
     # made-up export: one order replayed many times, spread over several input partitions
     hot = [order("HOT", "2024-01-01", "A-01-1", "Website", 1, "28.99", "0.00", "6.50", "0.00", "False",
                  ts("2024-01-02", hour=h % 5)) for h in range(200)]
     raw, _, terms = tables(spark, orders=hot + ORDER_ROWS)
-    raw = raw.repartition(7)
-    plain = sorted(tuple(r) for r in clean_orders(raw, terms).collect())
-    spread = sorted(tuple(r) for r in clean_orders(raw, terms, spread_copies=True).collect())
-    assert plain == spread and len(plain) == 9
+    once, _, _ = tables(spark, orders=hot[-1:] + ORDER_ROWS)
+    replayed = sorted(tuple(r) for r in clean_orders(raw.repartition(7), terms).collect())
+    assert replayed == sorted(tuple(r) for r in clean_orders(once, terms).collect()) and len(replayed) == 9
 
 
 def test_unknown_channels_can_be_blanked_and_strict_dates_fail(spark):
@@ -84,10 +83,7 @@ def test_unknown_channels_can_be_blanked_and_strict_dates_fail(spark):
         clean_rows(raw, terms, strict_dates=True).collect()
 
 
-def test_hot_order_is_found_and_spread(spark):
-    from pyspark.sql import functions as F
-
-    from channelyst.functions.skew import hot_keys
+def test_replayed_order_is_cut_down_before_the_shuffle(spark):
     from channelyst.operators.cleaning import latest_per_key
 
     # made-up export: one order replayed a thousand times among a hundred ordinary orders
@@ -96,11 +92,8 @@ def test_hot_order_is_found_and_spread(spark):
     plain = [order(f"N{i}", "2024-01-01", "A-01-1", "Website", 1, "1.00", "0.00", "6.50", "0.00", "False",
                    ts("2024-01-02")) for i in range(100)]
     raw, _, _ = tables(spark, orders=hot + plain)
-    raw = raw.repartition(5)
-    assert hot_keys(raw, "order_id") == ["HOT"]
-    auto = latest_per_key(raw)
-    plan = auto._jdf.queryExecution().optimizedPlan().toString()
-    assert "Union" in plan
-    rows = {r.order_id: r.exported_at for r in auto.collect()}
-    assert len(rows) == 101 and rows["HOT"].hour == 6
-    assert latest_per_key(raw, spread_copies=False).where(F.col("order_id") == "HOT").count() == 1
+    latest = latest_per_key(raw.repartition(5))
+    plan = latest._jdf.queryExecution().sparkPlan().toString()
+    assert "WindowGroupLimit" in plan and "Partial" in plan
+    rows = latest.collect()
+    assert len(rows) == 101 and {r.order_id: r.exported_at for r in rows}["HOT"].hour == 6
