@@ -44,7 +44,6 @@ SLACK = 4
 SURE = 60
 
 
-
 def _signatures(sets: list[np.ndarray]) -> np.ndarray:
     """(documents, FUNCTIONS) smallest hashes; documents without shingles get zeros."""
     full = [k for k, s in enumerate(sets) if len(s)]
@@ -176,25 +175,26 @@ def proposed_links(profiles: DataFrame, similarity: float, trees: int) -> DataFr
     grow = lambda level: F.arrow_udf(_branches(level, trees), "array<bigint>")
     sketches, signatures = profiles.select("doc_id", "sketch"), profiles.select("doc_id", "signature")
     live = signatures.select("doc_id", F.explode(grow(0)("signature", F.lit(0).cast("long"))).alias("node"))
-    links = []
+    levels = []
     for level in range(1, DEPTH + 1):
         nodes = (live.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot"),
                                           F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("drawn")).where("size > 1"))
-        members = live.join(nodes, "node").checkpoint()
-        small = members.where(F.col("size") <= LEAF).select("node", "doc_id").join(sketches, "doc_id")
-        links.append(small.repartition("node").sortWithinPartitions("node", "doc_id")
-                     .mapInArrow(_compare(agreeing), "a bigint, b bigint"))
-        large = members.where(F.col("size") > LEAF)
-        if large.isEmpty():
+        levels.append(live.join(nodes, "node").checkpoint())
+        large = levels[-1].where(F.col("size") > LEAF)
+        if level == DEPTH or large.isEmpty():
             break
-        held = _compared(large.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sketches).checkpoint()
-        unsure = held.where(F.col("agreement") < SURE).select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"))
-        others = large.join(unsure, ["pivot", "doc_id"], "left_semi").select(F.col("drawn").alias("a"), F.col("doc_id").alias("b"))
-        links += [pairs.where(F.col("agreement") >= agreeing).select("a", "b") for pairs in (held, _compared(others, sketches))]
-        if level < DEPTH:
-            live = (large.select("doc_id", "node").join(signatures, "doc_id")
-                    .select("doc_id", F.explode(grow(level)("signature", "node")).alias("node")))
-    return reduce(DataFrame.union, links).distinct()
+        live = (large.select("doc_id", "node").join(signatures, "doc_id")
+                .select("doc_id", F.explode(grow(level)("signature", "node")).alias("node")))
+    # Nodes of all trees and levels have ids of their own, so all are compared in one go.
+    members = reduce(DataFrame.union, levels)
+    small = members.where(F.col("size") <= LEAF).select("node", "doc_id").join(sketches, "doc_id")
+    within = small.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(agreeing), "a bigint, b bigint")
+    large = members.where(F.col("size") > LEAF)
+    held = _compared(large.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sketches).checkpoint()
+    unsure = held.where(F.col("agreement") < SURE).select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"))
+    others = large.join(unsure, ["pivot", "doc_id"], "left_semi").select(F.col("drawn").alias("a"), F.col("doc_id").alias("b"))
+    alike = held.union(_compared(others, sketches)).where(F.col("agreement") >= agreeing).select("a", "b")
+    return within.union(alike).distinct()
 
 
 def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
