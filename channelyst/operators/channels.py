@@ -7,14 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
 from ..functions.aggregates import order_net_revenue, order_totals, resum_totals
-from ..functions.joins import bounded_broadcast
 from ..functions.money import as_sum_money, fraction, round_ratio
 from ..functions.ranking import ordered_running_total
 from .enrich import catalog_side, sku_totals
 
-# Largest channel table whose names are turned into fixed output columns.
-MAX_CHANNELS = 10_000
-
 
 def channel_totals(orders: DataFrame) -> DataFrame:
     return orders.groupBy("channel").agg(*order_totals())
@@ -59,28 +55,16 @@ def channel_revenue_share(orders: DataFrame) -> DataFrame:
                     fraction(F.col("orders"), F.sum("orders").over(everything)).alias("order_share"))
 
 
-def _channel_names(terms: DataFrame) -> list[str]:
-    """Canonical channel names, read once after checking the table is small."""
-    small = terms.select("channel").distinct()
-    if small.limit(MAX_CHANNELS + 1).count() > MAX_CHANNELS:
-        raise ValueError(f"more than {MAX_CHANNELS} channels cannot become matrix columns")
-    return sorted(r.channel for r in small.collect())
-
-
 def return_rate_matrix(orders: DataFrame, catalog: DataFrame, terms: DataFrame) -> DataFrame:
     """Return rate for every (category with sales) x (known channel) cell, empty cells included."""
-    names = _channel_names(terms)
-    t = category_totals(orders, catalog, by=["channel"])
-    wide = (t.groupBy("category").pivot("channel", names)
-            .agg(F.sum("orders").alias("orders"), F.sum("returned_orders").alias("returned"),
-                 F.sum("flagged_orders").alias("flagged")))
-    cells = F.array(*[
-        F.struct(F.lit(n).alias("channel"),
-                 F.coalesce(F.col(f"`{n}_orders`"), F.lit(0)).cast("bigint").alias("orders"),
-                 fraction(F.col(f"`{n}_returned`"), F.col(f"`{n}_flagged`")).alias("return_rate"))
-        for n in names])
-    return (wide.select("category", F.inline(cells))
-            .select("category", "channel", "orders", "return_rate"))
+    names = terms.agg(F.collect_set("channel")).scalar()
+    entry = F.struct("channel", F.struct("orders", "returned_orders", "flagged_orders"))
+    sold = F.map_from_entries(F.collect_list(F.when(F.col("channel").isNotNull(), entry)))
+    cells = (category_totals(orders, catalog, by=["channel"]).groupBy("category").agg(sold.alias("_sold"))
+             .select("category", "_sold", F.explode(names).alias("channel"))
+             .withColumn("_cell", F.try_element_at("_sold", F.col("channel"))))
+    return cells.select("category", "channel", F.coalesce("_cell.orders", F.lit(0)).cast("bigint").alias("orders"),
+                        fraction(F.col("_cell.returned_orders"), F.col("_cell.flagged_orders")).alias("return_rate"))
 
 
 def return_rate_by_style(orders: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -113,7 +97,7 @@ def units_per_order_by_category(orders: DataFrame, catalog: DataFrame) -> DataFr
 def sku_channel_coverage(orders: DataFrame, catalog: DataFrame, terms: DataFrame,
                          base: str = "Website", target: str = "Marketplace") -> DataFrame:
     """Label every catalog SKU: sold on both base and target, on one of them, or neither."""
-    known = bounded_broadcast(terms.select("channel").distinct())
+    known = terms.select("channel").distinct()
     sold = orders.select("sku", "channel").join(known, "channel", "left_semi")
     # one row per (sku, channel) first, so counting channels needs no distinct aggregate
     per_sku = sold.distinct().groupBy("sku").agg(
@@ -166,11 +150,11 @@ def sku_abc_classification(orders: DataFrame, catalog: DataFrame,
                            a_share: str = "0.80", b_share: str = "0.95") -> DataFrame:
     """Rank SKUs by revenue and class them A/B/C by cumulative share of all revenue.
 
-    The ranking and running total are computed over range-partitioned data with
-    per-partition offsets, so no single task holds every SKU.
+    The ranking and running total are computed within ranges of revenue with
+    an offset for each, so no single task holds every SKU.
     """
     rev = sku_revenue(orders, catalog).withColumn("revenue", as_sum_money(F.col("revenue")))
-    ranked = ordered_running_total(rev, [F.col("revenue").desc(), F.col("sku").asc()], "revenue")
+    ranked = ordered_running_total(rev, "revenue", "sku")
     running, total = F.col("_running"), F.col("_total")
     cls = (F.when(running <= total * F.lit(a_share).cast("decimal(5,2)"), "A")
            .when(running <= total * F.lit(b_share).cast("decimal(5,2)"), "B")

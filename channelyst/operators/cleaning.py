@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
 from ..functions.dates import parse_order_date
-from ..functions.joins import DEFAULT_BROADCAST_ROWS, row_count_at_most
 from ..functions.labels import channel_lookup, flag_from_text, label_key
 from ..functions.money import money
 from ..schemas import CLEAN_COLUMNS
@@ -41,8 +40,6 @@ def canonical_channels(df: DataFrame, terms: DataFrame, col: str = "channel",
     (``unknown="null"``).
     """
     lookup = channel_lookup(terms)
-    if row_count_at_most(terms, DEFAULT_BROADCAST_ROWS):  # the lookup has at most as many rows
-        lookup = F.broadcast(lookup)
     joined = df.join(lookup, label_key(F.col(col)) == F.col("_channel_key"), "left")
     fallback = F.col(col) if unknown == "keep" else F.lit(None).cast("string")
     return (joined.withColumn(col, F.coalesce(F.col("_canonical"), fallback))

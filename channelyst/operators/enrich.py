@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.aggregates import order_revenue, order_totals
-from ..functions.joins import bounded_broadcast
 from ..functions.money import percent
 
 PRODUCT_COLUMNS = ("cost_of_goods", "category", "product_name", "color")
@@ -20,7 +19,7 @@ PRODUCT_COLUMNS = ("cost_of_goods", "category", "product_name", "color")
 
 def catalog_side(catalog: DataFrame, columns=PRODUCT_COLUMNS) -> DataFrame:
     """The catalog columns a join needs, broadcast when provably small."""
-    return bounded_broadcast(catalog.select("sku", *columns))
+    return catalog.select("sku", *columns)
 
 
 def attach_products(orders: DataFrame, catalog: DataFrame, how: str = "inner",

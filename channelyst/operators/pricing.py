@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
-from ..functions.joins import bounded_broadcast
 from ..functions.money import money
 
 MARKUP = "1.43"
@@ -78,7 +77,7 @@ def build_variant_catalog(styles: DataFrame, colors: DataFrame) -> DataFrame:
     """
     planned = styles.select("style_code", "style_name", "category", "basic_cost", "fashion_cost",
                             F.explode(F.array_distinct("colors")).alias("color"))
-    coded = planned.join(bounded_broadcast(colors), "color")
+    coded = planned.join(colors, "color")
     cost = (F.when(F.col("tier") == "basic", F.col("basic_cost"))
             .when(F.col("tier") == "fashion", F.col("fashion_cost")))
     return coded.select(F.concat_ws("-", "style_code", "color_code").alias("sku"),
@@ -105,8 +104,8 @@ def price_orders(orders: DataFrame, catalog: DataFrame, terms: DataFrame, base:
     """
     prices = channel_price_list(catalog).select("sku", "base_price", "target_price")
     lines = (orders.where(F.col("channel").isin(base, target))
-             .join(bounded_broadcast(prices), "sku")
-             .join(bounded_broadcast(terms.select("channel", "avg_fee_pct", "avg_shipping_cost")),
+             .join(prices, "sku")
+             .join(terms.select("channel", "avg_fee_pct", "avg_shipping_cost"),
                    "channel"))
     unit = F.when(F.col("channel") == base, F.col("base_price")).otherwise(F.col("target_price"))
     lines = lines.withColumn("unit_price", unit.cast("decimal(10,2)"))

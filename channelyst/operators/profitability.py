@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
 from ..functions.aggregates import resum_totals
-from ..functions.joins import bounded_broadcast
 from ..functions.money import as_sum_money, fraction, percent, round_ratio
 from .channels import category_totals
 from .enrich import catalog_side
@@ -118,7 +117,7 @@ def sku_channel_pairs(orders: DataFrame, catalog: DataFrame, base: str = BASE,
     wide = per.groupBy("sku").agg(*aggs)
     side = catalog.select("sku", "category", "cost_of_goods")
     if how == "inner":
-        out = wide.join(bounded_broadcast(side), "sku")
+        out = wide.join(side, "sku")
     else:
         out = side.join(wide, "sku", "left")
     for s in ("base", "target"):
@@ -181,7 +180,7 @@ def margin_parity_price(orders: DataFrame, catalog: DataFrame, terms: DataFrame,
 def parity_price_all_skus(orders: DataFrame, catalog: DataFrame, terms: DataFrame,
                           base: str = BASE, target: str = TARGET) -> DataFrame:
     """Highest base and target prices and the unrounded parity price for every sold catalog SKU."""
-    sold = orders.join(bounded_broadcast(catalog.select("sku")), "sku", "left_semi")
+    sold = orders.join(catalog.select("sku"), "sku", "left_semi")
     per = sold.groupBy("sku").agg(
         F.max(F.when(F.col("channel") == base, F.col("unit_price"))).alias("base_price"),
         F.max(F.when(F.col("channel") == target, F.col("unit_price"))).alias("target_price"))

@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
 from ..functions.dates import ISO_DATE, US_DATE, parse_order_date, parse_strict, utc_day
-from ..functions.joins import bounded_broadcast
 from ..functions.labels import channel_lookup, label_key
 from ..functions.money import fraction
 
@@ -21,17 +20,16 @@ LATE_AFTER_DAYS = 2
 
 
 def _catalog_match(raw: DataFrame, catalog: DataFrame) -> DataFrame:
-    skus = bounded_broadcast(catalog.select(F.col("sku").alias("_catalog_sku")).distinct())
+    skus = catalog.select(F.col("sku").alias("_catalog_sku")).distinct()
     return raw.join(skus, F.col("sku") == F.col("_catalog_sku"), "left")
 
 
 def order_quality_profile(raw: DataFrame, catalog: DataFrame) -> DataFrame:
     """One row of defect counts over the raw export, before any cleaning.
 
-    One scan and one narrow shuffle: each row is reduced to its order id, export
-    time, a 64-bit hash of the whole row and its defect flags, partitioned by
-    order id once; counting distinct rows per order and distinct orders then
-    reuses that partitioning, and only one small row per task moves at the end.
+    Each row is reduced to its order id, export time, a 64-bit hash of the whole
+    row and its defect flags.  Copies are combined before they move, so an order
+    that is exported very often costs no task more than the others.
     """
     iso = parse_strict(F.col("order_date"), ISO_DATE)
     parsed = parse_order_date(F.col("order_date"))
@@ -41,7 +39,7 @@ def order_quality_profile(raw: DataFrame, catalog: DataFrame) -> DataFrame:
              "_orphan": F.col("_catalog_sku").isNull()}
     narrow = _catalog_match(raw, catalog).select(
         "order_id", "exported_at", F.xxhash64(*raw.columns).alias("_row"), parsed.alias("_date"),
-        *[c.cast("int").alias(n) for n, c in flags.items()]).repartition("order_id")
+        *[c.cast("int").alias(n) for n, c in flags.items()])
     sums = [F.sum(n).alias(n) for n in flags]
     rows = narrow.groupBy("order_id", "exported_at", "_row").agg(
         F.count(F.lit(1)).alias("_n"), *sums, F.min("_date").alias("_first"), F.max("_date").alias("_last"))
@@ -186,7 +184,7 @@ def date_format_violations(raw: DataFrame) -> DataFrame:
 
 def orphan_sku_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
     """Clean orders whose SKU matches no catalog SKU exactly."""
-    skus = bounded_broadcast(catalog.select("sku").distinct())
+    skus = catalog.select("sku").distinct()
     return orders.join(skus, "sku", "left_anti").select(
         "order_id", "sku", "channel", "order_date", "units_sold", "unit_price")
 
@@ -194,14 +192,14 @@ def orphan_sku_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
 def channel_label_mapping(raw: DataFrame, terms: DataFrame) -> DataFrame:
     """Every distinct raw channel label, its row count and the canonical channel it maps to."""
     labels = raw.groupBy(F.col("channel").alias("raw_label")).agg(F.count(F.lit(1)).alias("rows"))
-    lookup = bounded_broadcast(channel_lookup(terms))
+    lookup = channel_lookup(terms)
     out = labels.join(lookup, label_key(F.col("raw_label")) == F.col("_channel_key"), "left")
     return out.select("raw_label", F.col("_canonical").alias("canonical"), "rows")
 
 
 def platform_fee_audit(orders: DataFrame, terms: DataFrame) -> DataFrame:
     """Recorded against expected platform fees per known channel (fee on the gross, before discount)."""
-    rates = bounded_broadcast(terms.select("channel", "avg_fee_pct"))
+    rates = terms.select("channel", "avg_fee_pct")
     lines = orders.join(rates, "channel")
     expected = F.round(F.col("unit_price") * F.col("units_sold") * F.col("avg_fee_pct"), 2)
     lines = lines.withColumn("_expected", expected)

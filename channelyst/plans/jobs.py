@@ -31,7 +31,10 @@ def _clean(spark: SparkSession, folder: str, **kw) -> tuple[Tables, DataFrame]:
 # cleaning and model ----------------------------------------------------------------------------
 
 def clean_orders(spark: SparkSession, folder: str) -> DataFrame:
-    return _clean(spark, folder)[1]
+    """The clean orders, also published as the view ``clean_orders``."""
+    orders = _clean(spark, folder)[1]
+    orders.createOrReplaceTempView("clean_orders")
+    return orders
 
 
 def date_dimension(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,6 +6,8 @@ shared checkpoint folder) and returns a small table describing what it stored.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
@@ -113,33 +115,38 @@ def nightly_refresh(spark: SparkSession, exports: str, run_date: str | None, loc
     """Ingest and merge the exports delivered up to ``run_date``, then rebuild the report tables.
 
     ``exports`` holds ``order_export``, ``product_catalog`` and ``channel_terms``
-    (CSV files or Parquet, see ``fmt``).  Every stage leaves a marker under
-    ``location/runs/<run_date>``; a rerun skips finished stages, so a run that
-    failed part way resumes where it stopped.  Each report is written to a new
-    folder and only then recorded in ``location/manifest``, so readers never see
-    a half-written report.  Returns rows per stored output.
+    (CSV files or Parquet, see ``fmt``).  Only export days that the batch log lacks, or
+    holds with another number of rows, are merged.  Every stage leaves a marker under
+    ``location/runs/<run>``, named after ``run_date`` or else the latest export time; a
+    rerun skips finished stages, so a run that failed part way resumes where it stopped.
+    Each report is written to a new folder, then recorded in ``location/manifest``, and
+    only then marked as finished, so readers never see a half-written report and a
+    finished report is never missing.  Returns rows per stored output.
     """
-    run = run_date or "all"
-    stage = f"{location}/runs/{run}"
     orders = read_delivered(spark, exports, "order_export", fmt)
     if run_date:
         orders = orders.where(utc_day(F.col("exported_at")) <= F.to_date(F.lit(run_date)))
+    latest = F.date_format(F.max("exported_at"), "yyyyMMdd-HHmmss-SSSSSS")
+    run = run_date or orders.agg(latest).first()[0] or "empty"
+    stage = f"{location}/runs/{run}"
     catalog = read_delivered(spark, exports, "product_catalog", fmt)
     terms = read_delivered(spark, exports, "channel_terms", fmt)
     fact_path = f"{location}/fact_orders"
     if _done(spark, f"{stage}/merge") is None:
-        upsert.merge_exports(orders, terms, fact_path)
+        batches = upsert.new_batches(orders, fact_path)
+        if batches is not None:
+            upsert.merge_exports(batches, terms, fact_path)
         _mark(spark, f"{stage}/merge", stage="merge")
-    fact = upsert.target_rows(upsert.read_target(spark, fact_path))
+    fact = upsert.stored_orders(spark, fact_path)
     outputs = {"fact_orders": fact}
     for name in REPORTS:
         marker = _done(spark, f"{stage}/{name}")
         if marker is None:
-            path = f"{location}/reports/{name}/{run}"
-            _report(name, fact.select(*CLEAN_COLUMNS), catalog, terms).write.mode("overwrite").parquet(path)
+            path = f"{location}/reports/{name}/{run}-{uuid.uuid4().hex}"
+            _report(name, fact.select(*CLEAN_COLUMNS), catalog, terms).write.parquet(path)
+            (spark.createDataFrame([(name, path, run)], "table_name string, path string, run string")
+             .withColumn("published_at", F.current_timestamp()).write.mode("append").parquet(f"{location}/manifest"))
             _mark(spark, f"{stage}/{name}", stage=name, path=path)
-            spark.createDataFrame([(name, path, run)], "table_name string, path string, run string") \
-                .write.mode("append").parquet(f"{location}/manifest")
         else:
             path = marker.first()["path"]
         outputs[name] = spark.read.parquet(path)
@@ -147,8 +154,10 @@ def nightly_refresh(spark: SparkSession, exports: str, run_date: str | None, loc
 
 
 def current_reports(spark: SparkSession, location: str) -> DataFrame:
-    """The manifest: which folder holds the current version of each report."""
-    return spark.read.parquet(f"{location}/manifest")
+    """Which folder holds the current version of each report: one row per report."""
+    version = F.max_by(F.struct("path", "run", "published_at"), "published_at")
+    return (spark.read.parquet(f"{location}/manifest").groupBy("table_name").agg(version.alias("v"))
+            .select("table_name", "v.*"))
 
 
 # Reference SQL (DuckDB) stating what each job returns -------------------------------------------

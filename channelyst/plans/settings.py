@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 # Target bytes of shuffle data per task after adaptive coalescing.
 TARGET_PARTITION_BYTES = 128 * 1024 * 1024
+# A joined table of at most this many bytes is sent whole to every executor; Spark measures it.
+BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def cluster_settings(input_bytes: int, cores: int) -> dict[str, str]:
@@ -27,6 +29,7 @@ def cluster_settings(input_bytes: int, cores: int) -> dict[str, str]:
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.adaptive.skewJoin.enabled": "true",
+        "spark.sql.autoBroadcastJoinThreshold": str(BROADCAST_BYTES),
         "spark.sql.files.maxPartitionBytes": str(TARGET_PARTITION_BYTES),
         "spark.sql.session.timeZone": "UTC",
     }

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
-from ..functions.joins import bounded_broadcast
 from ..operators.cleaning import clean_orders
 from ..sources.files import store_table
 
@@ -41,8 +40,8 @@ def star_join(fact: DataFrame, products: DataFrame, channels: DataFrame, dates:
     splits the hot SKUs; the date dimension (one row per calendar day) is left to
     Spark's planner, since checking a derived table would compute it twice.
     """
-    out = fact.join(bounded_broadcast(products), "sku", "left")
-    out = out.join(bounded_broadcast(channels), "channel", "left")
+    out = fact.join(products, "sku", "left")
+    out = out.join(channels, "channel", "left")
     # the date dimension is derived from the orders; a size check would recompute it
     return out.join(dates.withColumnRenamed("date", "order_date"), "order_date", "left")
 
