@@ -146,6 +146,29 @@ def target_fee(terms: DataFrame, target: str = TARGET) -> Column:
     return terms.where(F.col("channel") == target).select(F.max("avg_fee_pct")).scalar()
 
 
+def margin_floor_audit(orders: DataFrame, catalog: DataFrame, terms: DataFrame, channel: str = TARGET,
+                       floor: str = "0.10") -> DataFrame:
+    """Per SKU, the lowest price on ``channel`` that leaves the margin ``floor`` after its fee, and the orders
+    below it.  No rows when fee and floor take the whole price.
+
+    Orders are first counted by SKU and price, so a best-selling SKU moves few rows.
+    """
+    prices = orders.where(F.col("channel") == channel).groupBy("sku", "unit_price").agg(
+        F.count(F.lit(1)).alias("_orders"), F.sum("units_sold").alias("_units"))
+    # whole ten-thousandths of the price, and whole cents, so that rounding up is exact
+    left = ((1 - target_fee(terms, channel) - F.lit(floor).cast("decimal(5,4)")) * 10000).cast("bigint")
+    priced = (prices.join(catalog.select("sku", "cost_of_goods"), "sku").withColumn("_left", left).where("_left > 0")
+              .withColumn("_cost", (F.col("cost_of_goods") * 1000000).cast("bigint"))
+              .withColumn("floor_price", F.expr("cast(((_cost + _left - 1) div _left) as decimal(20,0)) / 100")
+                          .cast("decimal(12,2)")))
+    below = F.col("unit_price") < F.col("floor_price")
+    gap = F.when(below, (F.col("floor_price") - F.col("unit_price")) * F.col("_units")).otherwise(0)
+    return priced.groupBy("sku", "cost_of_goods", "floor_price").agg(
+        F.min("unit_price").alias("lowest_price"), F.sum("_orders").alias("orders"),
+        F.sum(F.when(below, F.col("_orders")).otherwise(0)).alias("orders_below_floor"),
+        as_sum_money(F.sum(gap)).alias("shortfall"))
+
+
 def _parity_terms(df: DataFrame, fee: Column) -> DataFrame:
     """Exact pieces of the parity price p = c*b / (c - f*b) and of p / t - 1."""
     c, b, t = F.col("cost_of_goods"), F.col("base_price"), F.col("target_price")
@@ -431,3 +454,16 @@ SELECT category, {S.money('r')} AS total_revenue, {S.frac('r - c - f', 'r')} AS
        CASE WHEN r <> 0 THEN CAST(rank() OVER (ORDER BY {S.frac('r - c - f', 'r')} DESC NULLS LAST) AS INT) END
          AS margin_rank
 FROM g""")
+
+MARGIN_FLOOR_AUDIT_SQL = S.with_clean_and("""
+f AS (SELECT CAST((1 - max(avg_fee_pct) - 0.10) * 10000 AS BIGINT) AS l FROM channel_terms
+      WHERE channel = 'Marketplace'),
+p AS (SELECT c.*, k.cost_of_goods AS cost,
+             CAST((CAST(k.cost_of_goods * 1000000 AS BIGINT) + l - 1) // l AS DECIMAL(14,2)) * 0.01 AS floor_price
+      FROM clean c JOIN product_catalog k ON k.sku = c.sku, f WHERE c.channel = 'Marketplace' AND l > 0)""", f"""
+SELECT sku, cost AS cost_of_goods, CAST(floor_price AS DECIMAL(12,2)) AS floor_price,
+       min(unit_price) AS lowest_price, count(*) AS orders,
+       count(*) FILTER (WHERE unit_price < floor_price) AS orders_below_floor,
+       {S.money('sum(CASE WHEN unit_price < floor_price THEN (floor_price - unit_price) * units_sold ELSE 0 END)')}
+           AS shortfall
+FROM p GROUP BY ALL""")

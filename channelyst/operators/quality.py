@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions import sqltext as S
 from ..functions.dates import ISO_DATE, US_DATE, parse_order_date, parse_strict, utc_day
 from ..functions.labels import channel_lookup, label_key
-from ..functions.money import fraction
+from ..functions.money import as_sum_money, fraction
 
 NUMERIC_COLUMNS = ("units_sold", "unit_price", "discount_amount", "shipping_cost", "platform_fee")
 LABEL_COLUMNS = ("channel", "return_flag")
@@ -189,6 +189,25 @@ def orphan_sku_orders(orders: DataFrame, catalog: DataFrame) -> DataFrame:
         "order_id", "sku", "channel", "order_date", "units_sold", "unit_price")
 
 
+def orphan_sku_repair(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Each unknown SKU text with the one product it names once case and outer white space are ignored.
+
+    A text that could mean several products is left without one.
+    """
+    key = F.upper(F.btrim(F.col("sku"), F.lit(" \t\r\n")))
+    products = catalog.groupBy(key.alias("_key")).agg(
+        F.count(F.lit(1)).alias("candidates"), F.max("sku").alias("_sku"), F.max("cost_of_goods").alias("_cost"))
+    texts = orphan_sku_orders(orders, catalog).groupBy("sku").agg(
+        F.count(F.lit(1)).alias("orders"), F.sum(F.col("unit_price") * F.col("units_sold")).alias("revenue"),
+        F.sum("units_sold").alias("_units"))
+    only = F.col("candidates") == 1
+    return texts.withColumn("_key", key).join(products, "_key", "left").select(
+        "sku", F.when(only, F.col("_sku")).alias("catalog_sku"),
+        F.coalesce("candidates", F.lit(0)).cast("bigint").alias("candidates"), "orders",
+        as_sum_money(F.col("revenue")).alias("revenue"),
+        as_sum_money(F.when(only, F.col("_cost") * F.col("_units"))).alias("regained_cost"))
+
+
 def channel_label_mapping(raw: DataFrame, terms: DataFrame) -> DataFrame:
     """Every distinct raw channel label, its row count and the canonical channel it maps to."""
     labels = raw.groupBy(F.col("channel").alias("raw_label")).agg(F.count(F.lit(1)).alias("rows"))
@@ -346,6 +365,15 @@ ORPHAN_SKU_ORDERS_SQL = S.with_clean("""
 SELECT order_id, sku, channel, order_date, units_sold, unit_price FROM clean
 WHERE sku NOT IN (SELECT sku FROM product_catalog)""")
 
+ORPHAN_SKU_REPAIR_SQL = S.with_clean_and("""
+o AS (SELECT sku, count(*) AS orders, sum(rev) AS r, sum(units_sold) AS u FROM clean
+      WHERE sku NOT IN (SELECT sku FROM product_catalog) GROUP BY sku),
+k AS (SELECT upper(trim(sku, chr(32) || chr(9) || chr(13) || chr(10))) AS ck, count(*) AS n, max(sku) AS s,
+             max(cost_of_goods) AS c FROM product_catalog GROUP BY ck)""", f"""
+SELECT o.sku, CASE WHEN n = 1 THEN s END AS catalog_sku, coalesce(n, 0) AS candidates, orders,
+       {S.money('r')} AS revenue, {S.money('CASE WHEN n = 1 THEN c * u END')} AS regained_cost
+FROM o LEFT JOIN k ON k.ck = upper(trim(o.sku, chr(32) || chr(9) || chr(13) || chr(10)))""")
+
 CHANNEL_LABEL_MAPPING_SQL = f"""
 SELECT e.channel AS raw_label, k.canonical, count(*) AS rows
 FROM order_export e LEFT JOIN {S.CHANNEL_KEYS} k ON upper(trim(e.channel, {S.PAD})) = k.ck

@@ -21,6 +21,7 @@ from ..operators import trends as tr
 from ..operators.cleaning import clean_orders as clean
 from ..sources.tables import Tables
 from .star import date_dimension as dates_of
+from .star import star_join as join_star
 
 
 def _clean(spark: SparkSession, folder: str, **kw) -> tuple[Tables, DataFrame]:
@@ -41,6 +42,15 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
     return dates_of(_clean(spark, folder)[1])
 
 
+def star_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every clean order with its product, channel and calendar attributes."""
+    t, o = _clean(spark, folder)
+    joined = join_star(o, t.catalog.select("sku", "product_name", "category", "color", "cost_of_goods"),
+                       t.terms.select("channel", "avg_fee_pct", "avg_shipping_cost"), dates_of(o))
+    added = [c for c in joined.columns if c not in o.columns]
+    return joined.select(*o.columns, *added)
+
+
 # trends ----------------------------------------------------------------------------------------
 
 def monthly_revenue_by_channel(spark, folder):
@@ -324,6 +334,16 @@ def orphan_sku_orders(spark, folder):
     return q.orphan_sku_orders(o, t.catalog)
 
 
+def orphan_sku_repair(spark, folder):
+    t, o = _clean(spark, folder)
+    return q.orphan_sku_repair(o, t.catalog)
+
+
+def margin_floor_audit(spark, folder):
+    t, o = _clean(spark, folder)
+    return pf.margin_floor_audit(o, t.catalog, t.terms)
+
+
 def channel_label_mapping(spark, folder):
     t = Tables(spark, folder)
     return q.channel_label_mapping(t.orders, t.terms)

@@ -35,14 +35,10 @@ def date_dimension(orders: DataFrame) -> DataFrame:
 def star_join(fact: DataFrame, products: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
     """Every order with its product, channel and date attributes, orders kept when a key has no match.
 
-    The product and channel dimensions are broadcast only when a bounded count
-    proves them small, otherwise Spark plans a shuffle join and adaptive execution
-    splits the hot SKUs; the date dimension (one row per calendar day) is left to
-    Spark's planner, since checking a derived table would compute it twice.
+    Dimensions have one row per key.  Spark sends small ones to every task and splits hot SKUs otherwise.
     """
     out = fact.join(products, "sku", "left")
     out = out.join(channels, "channel", "left")
-    # the date dimension is derived from the orders; a size check would recompute it
     return out.join(dates.withColumnRenamed("date", "order_date"), "order_date", "left")
 
 
@@ -86,3 +82,12 @@ SELECT date, CAST(year(date) AS INT) AS year, CAST(month(date) AS INT) AS month_
        strftime(date, '%B') AS month_name, 'Q' || quarter(date) AS quarter,
        strftime(date, '%b %Y') AS year_month, CAST(year(date) * 100 + month(date) AS INT) AS year_month_number
 FROM d""")
+
+STAR_JOIN_SQL = S.with_clean("""
+SELECT c.order_id, c.order_date, c.sku, c.channel, c.units_sold, c.unit_price, c.discount_amount, c.shipping_cost,
+       c.platform_fee, c.return_flag, p.product_name, p.category, p.color, p.cost_of_goods, t.avg_fee_pct,
+       t.avg_shipping_cost, CAST(year(order_date) AS INT) AS year, CAST(month(order_date) AS INT) AS month_number,
+       strftime(order_date, '%B') AS month_name, 'Q' || quarter(order_date) AS quarter,
+       strftime(order_date, '%b %Y') AS year_month,
+       CAST(year(order_date) * 100 + month(order_date) AS INT) AS year_month_number
+FROM clean c LEFT JOIN product_catalog p ON p.sku = c.sku LEFT JOIN channel_terms t ON t.channel = c.channel""")
