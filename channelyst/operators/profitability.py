@@ -203,17 +203,49 @@ def margin_parity_price(orders: DataFrame, catalog: DataFrame, terms: DataFrame,
 def parity_price_all_skus(orders: DataFrame, catalog: DataFrame, terms: DataFrame,
                           base: str = BASE, target: str = TARGET) -> DataFrame:
     """Highest base and target prices and the unrounded parity price for every sold catalog SKU."""
-    sold = orders.join(catalog.select("sku"), "sku", "left_semi")
-    per = sold.groupBy("sku").agg(
+    per = orders.groupBy("sku").agg(
         F.max(F.when(F.col("channel") == base, F.col("unit_price"))).alias("base_price"),
         F.max(F.when(F.col("channel") == target, F.col("unit_price"))).alias("target_price"))
     p = per.join(catalog.select("sku", "cost_of_goods"), "sku")
-    p = _parity_terms(p, target_fee(terms, target))
+    return (_unrounded_parity(p, target_fee(terms, target))
+            .select("sku", "cost_of_goods", "base_price", "target_price", "required_target_price", "target_price_uplift"))
+
+
+def _unrounded_parity(priced: DataFrame, fee: Column) -> DataFrame:
+    """``priced`` with the parity price and uplift, null where a price is missing or none can reach parity."""
+    p = _parity_terms(priced, fee)
     ok = F.col("base_price").isNotNull() & F.col("target_price").isNotNull() & (F.col("_den") > 0)
-    required = F.when(ok, fraction(F.col("_num"), F.col("_den"), in_scale=6))
-    uplift = F.when(ok, fraction(F.col("_uplift_num"), F.col("_uplift_den"), in_scale=8))
-    return p.select("sku", "cost_of_goods", "base_price", "target_price",
-                    required.alias("required_target_price"), uplift.alias("target_price_uplift"))
+    return p.withColumns({
+        "required_target_price": F.when(ok, fraction(F.col("_num"), F.col("_den"), in_scale=6)),
+        "target_price_uplift": F.when(ok, fraction(F.col("_uplift_num"), F.col("_uplift_den"), in_scale=8))})
+
+
+def channel_comparison_page(orders: DataFrame, catalog: DataFrame, terms: DataFrame,
+                            base: str = BASE, target: str = TARGET) -> DataFrame:
+    """Every SKU's margin and highest price on base and target and its parity price, for each order year and,
+    under a null year, for all sales.
+
+    Orders are summed per SKU and year first; the choice of all years adds those sums up again.
+    """
+    totals, sums = [], []
+    for side, name in (("base", base), ("target", target)):
+        on = F.col("channel") == name
+        for total, value in (("revenue", F.col("unit_price") * F.col("units_sold")), ("units", F.col("units_sold")),
+                             ("fees", F.col("platform_fee"))):
+            totals.append(F.sum(F.when(on, value)).alias(f"{side}_{total}"))
+            sums.append(F.sum(f"{side}_{total}").alias(f"{side}_{total}"))
+        totals.append(F.max(F.when(on, F.col("unit_price"))).alias(f"{side}_price"))
+        sums.append(F.max(f"{side}_price").alias(f"{side}_price"))
+    yearly = orders.groupBy("sku", F.year("order_date").alias("year")).agg(*totals)
+    chosen = F.explode(F.array_distinct(F.array("year", F.lit(None).cast("int")))).alias("order_year")
+    per = (yearly.select("*", chosen).groupBy("order_year", "sku").agg(*sums)
+           .join(catalog.select("sku", "category", "cost_of_goods"), "sku"))
+    for side in ("base", "target"):
+        per = per.withColumn(f"{side}_cost", F.col("cost_of_goods") * F.col(f"{side}_units"))
+    margin = lambda side: fraction(_after_fee(f"{side}_"), F.col(f"{side}_revenue")).alias(f"{side}_margin")
+    return (_unrounded_parity(per, target_fee(terms, target))
+            .select("order_year", "sku", "category", margin("base"), margin("target"), "base_price", "target_price",
+                    "required_target_price", "target_price_uplift"))
 
 
 def channel_margin_summary(orders: DataFrame, catalog: DataFrame, terms: DataFrame,
@@ -467,3 +499,23 @@ SELECT sku, cost AS cost_of_goods, CAST(floor_price AS DECIMAL(12,2)) AS floor_p
        {S.money('sum(CASE WHEN unit_price < floor_price THEN (floor_price - unit_price) * units_sold ELSE 0 END)')}
            AS shortfall
 FROM p GROUP BY ALL""")
+
+CHANNEL_COMPARISON_PAGE_SQL = S.with_clean_and("""
+chosen AS (SELECT *, CAST(year(order_date) AS INT) AS order_year FROM sales WHERE order_date IS NOT NULL
+           UNION ALL SELECT *, NULL FROM sales),
+fee AS (SELECT max(avg_fee_pct) AS f FROM channel_terms WHERE channel = 'Marketplace'),
+sides AS (
+  SELECT order_year, sku, category, cost_of_goods AS c,
+         sum(rev) FILTER (WHERE channel = 'Website') AS b_r, sum(rev) FILTER (WHERE channel = 'Marketplace') AS t_r,
+         sum(rev - cost - platform_fee) FILTER (WHERE channel = 'Website') AS b_m,
+         sum(rev - cost - platform_fee) FILTER (WHERE channel = 'Marketplace') AS t_m,
+         max(unit_price) FILTER (WHERE channel = 'Website') AS b_p,
+         max(unit_price) FILTER (WHERE channel = 'Marketplace') AS t_p
+  FROM chosen GROUP BY ALL),
+priced AS (SELECT *, c * b_p AS num, c - f * b_p AS den FROM sides, fee)""", f"""
+SELECT order_year, sku, category, {S.frac('b_m', 'b_r')} AS base_margin, {S.frac('t_m', 't_r')} AS target_margin,
+       b_p AS base_price, t_p AS target_price,
+       CASE WHEN t_p IS NOT NULL AND den > 0 THEN {S.frac('num', 'den', in_scale=6)} END AS required_target_price,
+       CASE WHEN t_p IS NOT NULL AND den > 0
+            THEN {S.frac('num - t_p * den', 't_p * den', in_scale=8)} END AS target_price_uplift
+FROM priced""")

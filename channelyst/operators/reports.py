@@ -72,6 +72,19 @@ def measures_by_month_channel_category(orders: DataFrame, catalog: DataFrame) ->
     return t.select("order_year", "order_month", "channel", "category", *[m() for m in MEASURES])
 
 
+def report_measures_by_selection(orders: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The five measures under every choice of category and order year; null stands for all of them.
+
+    Orders without a category or a date count where all are chosen and have no choice of their own.
+    """
+    o = orders.withColumn("order_year", F.year("order_date"))
+    chosen = star_totals(o, catalog, by=["order_year"]).cube("category", "order_year").agg(
+        *resum_totals(), F.grouping("category").alias("_any_category"), F.grouping("order_year").alias("_any_year"))
+    return (chosen.where((F.col("category").isNotNull() | (F.col("_any_category") == 1))
+                         & (F.col("order_year").isNotNull() | (F.col("_any_year") == 1)))
+            .select("category", "order_year", *[m() for m in MEASURES]))
+
+
 def _filter_rows(df: DataFrame, filters: dict | None, ignore=()) -> DataFrame:
     """Keep rows whose columns hold one of the listed values, for every filtered column not ignored."""
     for col, values in (filters or {}).items():
@@ -173,6 +186,13 @@ SELECT CAST(year(order_date) AS INT) AS order_year, CAST(month(order_date) AS IN
        channel, category, {_measures()}
 FROM star GROUP BY ALL""")
 
+REPORT_MEASURES_BY_SELECTION_SQL = S.with_clean_and(_STAR + """,
+by_year AS (SELECT *, CAST(year(order_date) AS INT) AS order_year FROM star WHERE order_date IS NOT NULL
+            UNION ALL SELECT *, NULL FROM star),
+chosen AS (SELECT * FROM by_year WHERE category IS NOT NULL
+           UNION ALL SELECT * REPLACE (NULL AS category) FROM by_year)""", f"""
+SELECT category, order_year, {_measures()} FROM chosen GROUP BY category, order_year""")
+
 STYLE_COLOR_DRILLDOWN_SQL = S.with_clean(f"""
 SELECT CASE grouping(product_name, color) WHEN 0 THEN 'color' WHEN 1 THEN 'style' ELSE 'total' END AS level,
        product_name, color, {S.money('sum(rev)')} AS revenue, CAST(sum(units_sold) AS BIGINT) AS units

@@ -12,17 +12,24 @@ from pyspark.sql import functions as F
 
 from ..operators import catalog as cat
 from ..operators import channels as ch
+from ..operators import customers as cu
+from ..operators import forecast as fc
 from ..operators import pricing as pr
 from ..operators import profitability as pf
 from ..operators import quality as q
 from ..operators import reports as rp
+from ..operators import restatement as rs
 from ..operators import sketches as sk
 from ..operators import trends as tr
 from ..operators.cleaning import clean_orders as clean
 from ..sources.tables import Tables
 from .star import date_dimension as dates_of
+from .star import row_counts_against_expected as compare_counts
 from .star import star_join as join_star
 
+# Rows of a complete delivery of the retailer's first exports.
+EXPECTED_ROWS = {"product_catalog": 170, "channel_terms": 2, "order_export": 10015}
+
 
 def _clean(spark: SparkSession, folder: str, **kw) -> tuple[Tables, DataFrame]:
     t = Tables(spark, folder)
@@ -269,6 +276,16 @@ def kpi_summary(spark, folder):
     return rp.kpi_summary(o, t.catalog)
 
 
+def report_measures_by_selection(spark, folder):
+    t, o = _clean(spark, folder)
+    return rp.report_measures_by_selection(o, t.catalog)
+
+
+def channel_comparison_page(spark, folder):
+    t, o = _clean(spark, folder)
+    return pf.channel_comparison_page(o, t.catalog, t.terms)
+
+
 def measures_by_month_channel_category(spark, folder):
     t, o = _clean(spark, folder)
     return rp.measures_by_month_channel_category(o, t.catalog)
@@ -370,6 +387,38 @@ def export_batch_summary(spark, folder):
     return q.export_batch_summary(Tables(spark, folder).orders)
 
 
+def month_close_restatement(spark, folder):
+    t = Tables(spark, folder)
+    return rs.month_close_restatement(t.orders, t.terms)
+
+
+def row_counts_against_expected(spark, folder, expected=EXPECTED_ROWS):
+    t = Tables(spark, folder)
+    return compare_counts({"product_catalog": t.catalog, "channel_terms": t.terms, "order_export": t.orders}, expected)
+
+
+# customers and demand ----------------------------------------------------------------------------
+
+def customer_acquisition_by_channel(spark, folder):
+    t, o = _clean(spark, folder)
+    return cu.customer_acquisition_by_channel(o, t.customers)
+
+
+def customer_cohort_retention(spark, folder):
+    t, o = _clean(spark, folder)
+    return cu.customer_cohort_retention(o, t.customers)
+
+
+def customer_return_profile(spark, folder):
+    t, o = _clean(spark, folder)
+    return cu.customer_return_profile(o, t.customers)
+
+
+def sku_demand_forecast(spark, folder):
+    t, o = _clean(spark, folder)
+    return fc.sku_demand_forecast(o, t.catalog)
+
+
 # sketches --------------------------------------------------------------------------------------
 
 def approx_distinct_skus_by_month(spark, folder):

@@ -72,6 +72,14 @@ def row_counts(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def row_counts_against_expected(tables: dict[str, DataFrame], expected: dict[str, int]) -> DataFrame:
+    """Row count of every table in ``expected`` beside the count given there; a difference is only reported."""
+    wanted = F.create_map(*[F.lit(x) for pair in expected.items() for x in pair])[F.col("table_name")]
+    return (row_counts({name: tables[name] for name in expected})
+            .withColumn("expected_count", wanted.cast("bigint"))
+            .withColumn("difference", F.col("row_count") - F.col("expected_count")))
+
+
 # Reference SQL (DuckDB) stating what the date dimension holds -------------------------------------
 
 DATE_DIMENSION_SQL = S.with_clean_and("""
@@ -91,3 +99,9 @@ SELECT c.order_id, c.order_date, c.sku, c.channel, c.units_sold, c.unit_price, c
        strftime(order_date, '%b %Y') AS year_month,
        CAST(year(order_date) * 100 + month(order_date) AS INT) AS year_month_number
 FROM clean c LEFT JOIN product_catalog p ON p.sku = c.sku LEFT JOIN channel_terms t ON t.channel = c.channel""")
+
+ROW_COUNTS_AGAINST_EXPECTED_SQL = """
+SELECT *, row_count - expected_count AS difference FROM (
+  SELECT 'product_catalog' AS table_name, count(*) AS row_count, CAST(170 AS BIGINT) AS expected_count FROM product_catalog
+  UNION ALL SELECT 'channel_terms', count(*), 2 FROM channel_terms
+  UNION ALL SELECT 'order_export', count(*), 10015 FROM order_export)"""

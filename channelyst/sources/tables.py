@@ -41,3 +41,7 @@ class Tables:
     @property
     def styles(self) -> DataFrame:
         return self._get("style_plan")
+
+    @property
+    def customers(self) -> DataFrame:
+        return self._get("order_customers")

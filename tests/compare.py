@@ -9,7 +9,7 @@ from decimal import Decimal
 
 import duckdb
 
-TABLES = ("order_export", "product_catalog", "channel_terms", "color_codes", "style_plan")
+TABLES = ("order_export", "product_catalog", "channel_terms", "color_codes", "style_plan", "order_customers")
 
 
 def duck(folder: str) -> duckdb.DuckDBPyConnection:
