@@ -77,9 +77,15 @@ def enrich_and_export(raw: DataFrame, terms: DataFrame, catalog: DataFrame, path
 
 
 def merge_deliveries(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Merge every export in ``folder`` into the clean order table at ``target``."""
+    """Merge every export in ``folder`` into the clean order table at ``target``: the history first, then the
+    latest export day as a night's batch."""
     t = Tables(spark, folder)
-    return upsert.target_rows(upsert.merge_exports(t.orders, t.terms, target))
+    day = utc_day(F.col("exported_at"))
+    latest = t.orders.agg(F.max(day)).first()[0]
+    tonight = F.coalesce(day == F.lit(latest), F.lit(False))
+    upsert.merge_exports(t.orders.where(~tonight), t.terms, target)
+    upsert.merge_exports(t.orders.where(tonight), t.terms, target)
+    return upsert.stored_orders(spark, target)
 
 
 # nightly refresh --------------------------------------------------------------------------------
@@ -205,7 +211,7 @@ def build_star_model(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def upsert_order_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """Merge the whole export history into a new clean order table (every export day is a batch)."""
+    """Merge the export history and then the latest export day into a new clean order table."""
     return merge_deliveries(spark, folder, new_run_folder(spark, "upsert"))
 
 
