@@ -74,8 +74,11 @@ def store_table(df: DataFrame, path: str, name: str | None = None,
         if database:
             spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
             qualified = f"`{database}`.`{name}`"
-        # an external table: dropping the name later leaves the files alone
-        spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        # an external table: dropping its name leaves the files alone; a managed one would lose its rows
+        if spark.catalog.tableExists(qualified):
+            if spark.catalog.getTable(qualified).tableType == "MANAGED":
+                raise ValueError(f"{qualified} is a managed table; store under another name or database")
+            spark.sql(f"DROP TABLE {qualified}")
         spark.catalog.createTable(qualified.replace("`", ""), path=path, source="parquet")
         if partition_by:
             spark.sql(f"MSCK REPAIR TABLE {qualified}")

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pytest
 
+from channelyst.plans.storage import shared_folder
 from channelyst.schemas import CHANNEL_TERMS, ORDER_EXPORT
-from channelyst.sources.files import load_csv, load_csv_inferred
+from channelyst.sources.files import load_csv, load_csv_inferred, store_table
 
 HEADER = ("order_id,order_date,sku,channel,units_sold,unit_price,discount_amount,shipping_cost,"
           "platform_fee,return_flag,exported_at")
@@ -61,3 +63,13 @@ def test_ingest_publishes_tables_in_a_database(spark, odd):
     assert got["order_export"] == spark.table("retail_raw.order_export").count()
     assert spark.table("retail_raw.channel_terms").schema["avg_fee_pct"].dataType.simpleString() == "decimal(5,4)"
     assert spark.table("clean_orders").count() <= got["order_export"]
+
+
+def test_storing_never_replaces_a_managed_table(spark):
+    name, folder = f"managed_{uuid.uuid4().hex}", f"{shared_folder(spark)}/tests/store-{uuid.uuid4().hex}"
+    spark.range(3).write.saveAsTable(name)
+    with pytest.raises(ValueError, match="managed"):
+        store_table(spark.range(1), folder, name)
+    assert spark.table(name).count() == 3
+    for rows in (1, 2):
+        assert store_table(spark.range(rows), f"{folder}-{rows}", f"{name}_stored").count() == rows
