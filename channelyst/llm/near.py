@@ -5,14 +5,19 @@ compared.  Each representative has a signature: the smallest hash of its set und
 hash functions.  A tree starts with all of them; every node picks one of the functions,
 and its documents branch by the token that is smallest under it.  Two documents take the
 same branch with a probability equal to their similarity, so a node soon holds similar
-documents only.  A node of at most ``LEAF`` documents is compared exhaustively; a larger
-one branches again.  Trees are independent, and enough of them grow for a pair at the
-threshold to meet in a small node with the wanted probability.
-
-A node that stays large holds many near copies of one text.  On every level its members
-are held against its smallest document, and those not surely like it against one
-drawn anew in every node.  Such a group is tied together by a few links for each member and
-never by all its pairs.  What the nodes propose is confirmed on the full sets.
+documents only.  A node of more than ``LEAF`` documents branches again, up to ``DEPTH``
+times.  Trees are independent, and enough of them grow for a pair at the threshold to meet
+in a last node with the wanted probability.
+
+Most groups are tied together by a few links.  Small nodes propose spanning forests of what
+looks similar, and members of large ones are held against the node's smallest document and,
+if not surely like it, against one drawn anew in every node.  These links are confirmed on
+the full sets.
+
+Then nodes that are still large are compared exhaustively, but for pairs that the
+confirmed links have already brought into one group.  A large node is cut into blocks that
+meet in rooms of their own.  Documents that look like one of another group there are
+compared on their full sets, and each room returns only the links that join groups.
 """
 
 from __future__ import annotations
@@ -31,12 +36,14 @@ from channelyst.llm.links import components
 from channelyst.llm.shingles import mixed, shingle_sets
 from channelyst.llm.texts import as_bytes, slices
 
-# Documents in a node that are all compared with one another.
+# Documents in a node that branches no more.
 LEAF = 48
+# Documents of a large node that enter a room together; every room holds two such blocks.
+BLOCK = 250
 # Hash functions of a signature.
 FUNCTIONS = 64
-# Levels after which a node branches no more.
-DEPTH = 5
+# Levels after which a node branches no more.  The number of trees follows from it.
+DEPTH = 4
 # Share of functions that must agree for two documents to be held against each other on their full sets:
 # four standard deviations below the threshold.
 SLACK = 4
@@ -128,27 +135,87 @@ def _compare(agreeing: int):
         return [link for node, similar in found.items() for link in _forest(node, similar)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held: pa.Table | None = None
-
-        def links(table: pa.Table) -> pa.RecordBatch:
-            sketches = np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, FUNCTIONS)
-            found = pairs(table["node"].to_numpy(), table["doc_id"].to_numpy(), sketches)
-            return pa.RecordBatch.from_arrays([pa.array([min(x) for x in found], pa.int64()),
-                                               pa.array([max(x) for x in found], pa.int64())], ["a", "b"])
-
-        for batch in batches:
-            table = pa.Table.from_batches([batch])
-            table = table if held is None else pa.concat_tables([held, table])
-            nodes = table["node"].to_numpy()
-            whole = int(np.searchsorted(nodes, nodes[-1])) if len(nodes) else 0
-            if whole:
-                yield links(table.slice(0, whole))
-            held = table.slice(whole)
-        if held is not None and held.num_rows:
-            yield links(held)
+        for table in _whole(batches, "node"):
+            found = pairs(table["node"].to_numpy(), table["doc_id"].to_numpy(), _sketches(table))
+            yield pa.RecordBatch.from_arrays([pa.array([min(x) for x in found], pa.int64()),
+                                              pa.array([max(x) for x in found], pa.int64())], ["a", "b"])
     return compare
 
 
+def _whole(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of a stream sorted by ``key`` in tables that never divide the rows of one key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or held[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _sketches(table: pa.Table) -> np.ndarray:
+    return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, FUNCTIONS)
+
+
+def _waiting(agreeing: int):
+    """Of a stream sorted by room, the rows that look like one of another group in their room.  Rooms are named
+    anew after the documents that wait there, so the same ones in several trees can be told."""
+    def waiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole(batches, "room"):
+            rooms, docs, groups = (table[name].to_numpy() for name in ("room", "doc_id", "component_id"))
+            sketches, waits = _sketches(table), np.zeros(len(rooms), bool)
+            for lag in range(1, len(rooms)):
+                near = np.flatnonzero(rooms[lag:] == rooms[:-lag])
+                if not len(near):
+                    break
+                near = near[groups[near] != groups[near + lag]]
+                near = near[(sketches[near] == sketches[near + lag]).sum(1) >= agreeing]
+                waits[near] = waits[near + lag] = True
+            rooms, docs, groups = rooms[waits], docs[waits], groups[waits]
+            starts = np.flatnonzero(np.diff(rooms, prepend=rooms[:1] - 1))
+            names = np.add.reduceat(mixed(docs.astype(np.int64).view(np.uint64)), starts) if len(starts) else np.zeros(0, np.uint64)
+            names = np.repeat(names, np.diff(np.append(starts, len(rooms)))).view(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(docs, pa.int64()), pa.array(groups, pa.int64())],
+                                             ["room", "doc_id", "component_id"])
+    return waiting
+
+
+def _joining(docs: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], percent: int) -> Iterator[tuple[int, int]]:
+    """Links between documents of different groups, as many as it takes to join all groups that any link joins."""
+    sizes = np.array([len(s) for s in sets])
+    starts = np.cumsum(sizes) - sizes
+    kinds, tokens = np.unique(np.concatenate(sets), return_inverse=True)
+    names, groups, times = np.unique(groups, return_inverse=True, return_counts=True)
+    # Of two documents in different groups, one at least is outside the largest group.
+    for a in np.flatnonzero(groups != times.argmax()):
+        held = np.zeros(len(kinds), np.uint8)
+        held[tokens[starts[a]:starts[a] + sizes[a]]] = 1
+        shared = np.add.reduceat(held[tokens], starts, dtype=np.int64)
+        for b in np.flatnonzero((groups != groups[a]) & (100 * shared >= percent * (sizes[a] + sizes - shared))):
+            if groups[a] != groups[b]:
+                groups[groups == groups[b]] = groups[a]
+                yield int(docs[a]), int(docs[b])
+
+
+def _join_groups(percent: int):
+    """Links that join groups, from a stream of full sets sorted by room."""
+    def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole(batches, "room"):
+            rooms, docs, groups = (table[name].to_numpy() for name in ("room", "doc_id", "component_id"))
+            sets = [np.frombuffer(t.as_buffer(), np.uint64) for t in table["tokens"]]
+            ends = [*np.flatnonzero(np.diff(rooms)) + 1, len(rooms)]
+            found = [link for a, b in zip([0, *ends], ends) for link in _joining(docs[a:b], groups[a:b], sets[a:b], percent)]
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (0, 1)], ["a", "b"])
+    return join
+
+
 def _shared(a: pa.Array, b: pa.Array) -> pa.Array:
     """Shingles that two sets have in common."""
     as_set = lambda x: np.frombuffer(x.as_buffer(), np.uint64)
@@ -162,29 +229,37 @@ def _sets(words: int):
     return sets
 
 
-def trees_for(similarity: float, recall: float, depth: int = 4) -> int:
+def trees_for(similarity: float, recall: float, depth: int = DEPTH) -> int:
     """Trees after which a pair of the given similarity has met, with probability ``recall``, on a path of
     ``depth`` nodes in one of them."""
     return math.ceil(math.log(1 - recall) / math.log(1 - similarity ** depth))
 
 
-def proposed_links(profiles: DataFrame, similarity: float, trees: int) -> DataFrame:
-    """Pairs (a, b) of documents that the trees bring together and whose sketches agree well enough.
-    ``profiles`` has doc_id, signature and sketch."""
-    agreeing = int(FUNCTIONS * (similarity - SLACK * math.sqrt(similarity * (1 - similarity) / FUNCTIONS)))
+def agreeing_at(similarity: float) -> int:
+    """How many functions agree, at least, on two documents that may be as similar."""
+    return int(FUNCTIONS * (similarity - SLACK * math.sqrt(similarity * (1 - similarity) / FUNCTIONS)))
+
+
+def grown(profiles: DataFrame, trees: int) -> list[DataFrame]:
+    """The nodes of each level (doc_id, node, size, pivot, drawn) with two documents or more.  ``profiles`` has doc_id
+    and signature."""
     grow = lambda level: F.arrow_udf(_branches(level, trees), "array<bigint>")
-    sketches, signatures = profiles.select("doc_id", "sketch"), profiles.select("doc_id", "signature")
+    signatures = profiles.select("doc_id", "signature")
     live = signatures.select("doc_id", F.explode(grow(0)("signature", F.lit(0).cast("long"))).alias("node"))
-    levels = []
-    for level in range(1, DEPTH + 1):
+    levels: list[DataFrame] = []
+    while True:
         nodes = (live.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot"),
                                           F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("drawn")).where("size > 1"))
         levels.append(live.join(nodes, "node").checkpoint())
         large = levels[-1].where(F.col("size") > LEAF)
-        if level == DEPTH or large.isEmpty():
-            break
+        if len(levels) == DEPTH or large.isEmpty():
+            return levels
         live = (large.select("doc_id", "node").join(signatures, "doc_id")
-                .select("doc_id", F.explode(grow(level)("signature", "node")).alias("node")))
+                .select("doc_id", F.explode(grow(len(levels))("signature", "node")).alias("node")))
+
+
+def proposed_links(levels: list[DataFrame], sketches: DataFrame, agreeing: int) -> DataFrame:
+    """A few pairs (a, b) for each document, of those that the nodes bring together and whose sketches agree."""
     # Nodes of all trees and levels have ids of their own, so all are compared in one go.
     members = reduce(DataFrame.union, levels)
     small = members.where(F.col("size") <= LEAF).select("node", "doc_id").join(sketches, "doc_id")
@@ -197,6 +272,30 @@ def proposed_links(profiles: DataFrame, similarity: float, trees: int) -> DataFr
     return within.union(alike).distinct()
 
 
+def rooms(members: DataFrame) -> DataFrame:
+    """(room, doc_id, component_id) such that any two ``members`` (node, doc_id, component_id) of one node and different
+    components meet in a room.
+
+    Nodes of one component only need none.  Members of a large node's largest component meet the others, not each
+    other, so many near copies of one text cost no more than their number."""
+    parts = members.groupBy("node", "component_id").agg(F.count(F.lit(1)).alias("n"))
+    nodes = (parts.groupBy("node").agg(F.count(F.lit(1)).alias("parts"), F.sum("n").alias("all"), F.max("n").alias("most"),
+                                       F.max_by("component_id", F.struct("n", "component_id")).alias("main"))
+             .where("parts > 1")
+             .select("node", "main", (F.col("all") <= 2 * BLOCK).alias("whole"),
+                     F.ceil((F.col("all") - F.col("most")) / BLOCK).alias("others"), F.ceil(F.col("most") / BLOCK).alias("same")))
+    placed = members.join(nodes, "node")
+    draw, main = F.xxhash64("doc_id"), F.col("component_id") == F.col("main")
+    placed = placed.withColumn("block", F.when(main, F.col("others") + F.pmod(draw, "same")).otherwise(F.pmod(draw, "others")))
+    # Blocks of others come first, and each of them meets every block.
+    met = F.when(F.col("whole"), F.array(F.lit(-1).cast("long"))).otherwise(F.filter(
+        F.sequence(F.lit(0).cast("long"), F.when(main, F.col("others")).otherwise(F.col("others") + F.col("same")) - 1),
+        lambda k: k != F.col("block")))
+    placed = placed.select("*", F.explode(met).alias("with"))
+    room = F.when(F.col("whole"), F.col("node")).otherwise(F.xxhash64("node", F.least("block", "with"), F.greatest("block", "with")))
+    return placed.select(room.alias("room"), "doc_id", "component_id")
+
+
 def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
     """Distinct pairs (a, b) of different documents with the number of functions that agree on them."""
     def agree(x: pa.Array, y: pa.Array) -> pa.Array:
@@ -216,7 +315,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
     either has.  Columns: doc_id, n_shingles (distinct), component_id (the smallest doc_id that links reach
     from here, itself included), kept (doc_id = component_id).
 
-    Every link is confirmed on the full sets.  A pair exactly at the threshold is found with probability
+    Every link is confirmed on the full sets, and groups of any size are compared in full.  A pair exactly at the threshold is found with probability
     ``recall`` or more, a closer pair more surely.  Null and empty texts, and white space alone, have no
     shingles and link with nothing.  Equal rows give equal results.  Rows without a doc_id take no part: their
     component is null and they are kept.  Other columns of ``docs`` are ignored.
@@ -228,16 +327,33 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
                .checkpoint())
     # A doc_id that is repeated with other texts stands for each of its classes.
     leaders = classes.select(F.col("first").alias("doc_id"), "signature", "sketch")
-    proposed = proposed_links(leaders, percent / 100, trees_for(percent / 100, recall)).checkpoint()
+    sketches, agreeing = leaders.select("doc_id", "sketch"), agreeing_at(percent / 100)
+    levels = grown(leaders, trees_for(percent / 100, recall))
+    proposed = proposed_links(levels, sketches, agreeing).checkpoint()
+
+    def sets_of(wanted: DataFrame) -> DataFrame:
+        return (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+                .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens")).checkpoint())
 
     wanted = proposed.select(F.col("a").alias("doc_id")).union(proposed.select("b")).distinct()
-    sets = (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-            .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens")).checkpoint())
+    sets = sets_of(wanted)
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     shared = F.arrow_udf(_shared, "bigint")("a_tokens", "b_tokens")
     total = F.expr("(length(a_tokens) + length(b_tokens)) div 8") - F.col("shared")
     links = (proposed.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens", shared.alias("shared"))
-             .where(100 * F.col("shared") >= percent * total).select("a", "b"))
+             .where(100 * F.col("shared") >= percent * total).select("a", "b").checkpoint())
+
+    tied = wanted.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
+    members = (levels[-1].where(F.col("size") > LEAF).select("node", "doc_id").distinct().join(tied, "doc_id", "left")
+               .select("node", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")).checkpoint())
+    waiting = (rooms(members).join(sketches, "doc_id").repartition("room").sortWithinPartitions("room", "doc_id")
+               .mapInArrow(_waiting(agreeing), "room bigint, doc_id bigint, component_id bigint").distinct().checkpoint())
+    unread = waiting.select("doc_id").distinct().join(wanted, "doc_id", "left_anti").checkpoint()
+    if not unread.isEmpty():
+        sets = sets.union(sets_of(unread))
+    joining = (waiting.join(sets, "doc_id").repartition("room").sortWithinPartitions("room", "doc_id")
+               .mapInArrow(_join_groups(percent), "a bigint, b bigint"))
+    links = links.union(joining)
     found = classes.select("same", "n", "first").join(components(links).withColumnRenamed("id", "first"), "first", "left")
     return (profiles.drop("signature", "sketch").join(found, ["same", "n"], "left")
             .withColumn("component_id", F.coalesce("component_id", "first", "doc_id"))

@@ -50,6 +50,31 @@ def test_near_copies_of_texts(spark, words):
     assert got == {i: (len(s), least[i], least[i] == i) for i, s in sets.items()}
 
 
+def pages_on_a_template(n, shared, own):
+    """Sets of words: ``n`` pages with ``shared`` words in common and ``own`` of their own, and a copy of every fifth
+    with a tenth of its words changed."""
+    pages = [{f"t{k}" for k in range(shared)} | {f"p{page}x{k}" for k in range(own)} for page in range(n)]
+    rng = np.random.default_rng(n)
+    for page in range(0, n, 5):
+        said = sorted(pages[page])
+        gone = set(rng.choice(said, len(said) // 10, replace=False).tolist())
+        pages.append(pages[page] - gone | {f"c{page}x{k}" for k in range(len(gone))})
+    return pages
+
+
+def wrong_groups(spark, sets):
+    pairs = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert pairs
+    least = smallest_reachable(range(len(sets)), pairs)
+    docs = spark.createDataFrame([(i, " ".join(sorted(s))) for i, s in enumerate(sets)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near.near_duplicates(docs, words=1).collect()}
+    return [i for i in least if got[i] != least[i]]
+
+
+def test_near_copies_among_many_pages_on_one_template(spark):
+    assert wrong_groups(spark, pages_on_a_template(1000, 172, 28)) == []
+
+
 def test_no_texts(no_docs):
     assert near.near_duplicates(no_docs).count() == 0
 
