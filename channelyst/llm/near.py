@@ -9,12 +9,12 @@ documents only.  A node of more than ``LEAF`` documents branches again, up to ``
 times.  Trees are independent, and enough of them grow for a pair at the threshold to meet
 in a last node with the wanted probability.
 
-Most groups are tied together by a few links.  Small nodes propose spanning forests of what
+Most groups are tied together by a few links.  Small nodes propose a spanning forest of what
 looks similar, and members of large ones are held against the node's smallest document and,
 if not surely like it, against one drawn anew in every node.  These links are confirmed on
 the full sets.
 
-Then nodes that are still large are compared exhaustively, but for pairs that the
+Then every last node is compared exhaustively, whatever its size, but for pairs that the
 confirmed links have already brought into one group.  A large node is cut into blocks that
 meet in rooms of their own.  Documents that look like one of another group there are
 compared on their full sets, and each room returns only the links that join groups.
@@ -61,11 +61,11 @@ def _signatures(sets: list[np.ndarray]) -> np.ndarray:
         odd = np.random.default_rng(64).integers(0, 2 ** 63, (2, FUNCTIONS), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
         for f in range(FUNCTIONS):
             out[full, f] = np.minimum.reduceat((tokens ^ odd[0, f]) * odd[1, f], starts)
-    return mixed(out)
+    return mixed(out).astype(np.uint32)
 
 
 def _profile(words: int):
-    """Set size, digest and signature of each text, with the last byte of every number in the signature: enough
+    """Set size, digest and signature of each text, with one byte of every number in the signature: enough
     to estimate how similar two sets are."""
     def profile(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
@@ -73,7 +73,7 @@ def _profile(words: int):
             for part in slices(texts):
                 sets = shingle_sets(*part, words)
                 rows += [{"n": len(s), "same": xxhash.xxh3_128_digest(s.tobytes()), "signature": row.tobytes(),
-                          "sketch": row.tobytes()[::8]} for s, row in zip(sets, _signatures(sets))]
+                          "sketch": row.tobytes()[::4]} for s, row in zip(sets, _signatures(sets))]
             yield pa.array(rows, pa.struct([("n", pa.int64()), ("same", pa.binary()), ("signature", pa.binary()),
                                             ("sketch", pa.binary())]))
     return profile
@@ -83,7 +83,7 @@ def _branches(level: int, trees: int):
     """A function from (signature, node) to the nodes one level down; at level 0, to one node per tree."""
     def grow(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for signatures, nodes in batches:
-            table = np.frombuffer(b"".join(s.as_py() for s in signatures), np.uint64).reshape(-1, FUNCTIONS)
+            table = np.frombuffer(b"".join(s.as_py() for s in signatures), np.uint32).reshape(-1, FUNCTIONS)
             if level == 0:
                 at = np.tile(mixed(np.arange(1, trees + 1, dtype=np.uint64)), (len(table), 1))
             else:
@@ -95,29 +95,21 @@ def _branches(level: int, trees: int):
     return grow
 
 
-def _forest(node: int, pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
-    """Of similar pairs (agreement, a, b), two spanning forests: enough to tie together what belongs together.
+def _forest(pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+    """Of similar pairs (agreement, a, b), a spanning forest of the most similar: the likeliest to tie together what
+    belongs together, and much the same in every tree."""
+    root: dict[int, int] = {}
 
-    Nearly equal documents are tied first, to the same partners in every tree.  Pairs that may turn out to lie
-    below the threshold come in an order that differs from node to node, so that other trees try other partners."""
-    left = sorted(pairs, key=lambda p: (-p[0], 0, p[1], p[2]) if p[0] >= SURE else (0, hash((node, p[1], p[2])), p[1], p[2]))
-    for _ in range(2):
-        root: dict[int, int] = {}
+    def find(x: int) -> int:
+        while root.setdefault(x, x) != x:
+            root[x] = x = root[root[x]]
+        return x
 
-        def find(x: int) -> int:
-            while root.setdefault(x, x) != x:
-                root[x] = x = root[root[x]]
-            return x
-
-        rest = []
-        for pair in left:
-            a, b = find(pair[1]), find(pair[2])
-            if a == b:
-                rest.append(pair)
-            else:
-                root[a] = b
-                yield pair[1], pair[2]
-        left = rest
+    for _, x, y in sorted(pairs, key=lambda p: (-p[0], min(p[1:]), max(p[1:]))):
+        a, b = find(x), find(y)
+        if a != b:
+            root[a] = b
+            yield x, y
 
 
 def _compare(agreeing: int):
@@ -132,7 +124,7 @@ def _compare(agreeing: int):
             for k in np.flatnonzero(same >= agreeing):
                 a = near[k]
                 found.setdefault(int(nodes[a]), []).append((int(same[k]), int(docs[a]), int(docs[a + lag])))
-        return [link for node, similar in found.items() for link in _forest(node, similar)]
+        return [link for similar in found.values() for link in _forest(similar)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole(batches, "node"):
@@ -315,9 +307,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
     either has.  Columns: doc_id, n_shingles (distinct), component_id (the smallest doc_id that links reach
     from here, itself included), kept (doc_id = component_id).
 
-    Every link is confirmed on the full sets, and groups of any size are compared in full.  A pair exactly at the threshold is found with probability
-    ``recall`` or more, a closer pair more surely.  Null and empty texts, and white space alone, have no
-    shingles and link with nothing.  Equal rows give equal results.  Rows without a doc_id take no part: their
+    Every link is confirmed on the full sets, and groups of any size are compared in full.  A pair exactly at the
+    threshold is found with probability ``recall`` or more, a closer pair more surely.  Null and empty texts, and
+    white space alone, have no shingles and link with nothing.  Equal rows give equal results.  Rows without a doc_id take no part: their
     component is null and they are kept.  Other columns of ``docs`` are ignored.
     """
     profile = F.arrow_udf(_profile(words), "struct<n: bigint, same: binary, signature: binary, sketch: binary>")
@@ -331,12 +323,11 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
     levels = grown(leaders, trees_for(percent / 100, recall))
     proposed = proposed_links(levels, sketches, agreeing).checkpoint()
 
-    def sets_of(wanted: DataFrame) -> DataFrame:
-        return (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
-                .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens")).checkpoint())
-
-    wanted = proposed.select(F.col("a").alias("doc_id")).union(proposed.select("b")).distinct()
-    sets = sets_of(wanted)
+    # Members of nodes that stay large may be held against each other later; their texts are read now, with the others.
+    large = levels[-1].where(F.col("size") > LEAF).select("doc_id")
+    wanted = proposed.select(F.col("a").alias("doc_id")).union(proposed.select("b")).union(large).distinct()
+    sets = (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+            .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens")).checkpoint())
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     shared = F.arrow_udf(_shared, "bigint")("a_tokens", "b_tokens")
     total = F.expr("(length(a_tokens) + length(b_tokens)) div 8") - F.col("shared")
@@ -344,13 +335,16 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
              .where(100 * F.col("shared") >= percent * total).select("a", "b").checkpoint())
 
     tied = wanted.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    members = (levels[-1].where(F.col("size") > LEAF).select("node", "doc_id").distinct().join(tied, "doc_id", "left")
+    last = reduce(DataFrame.union, [*[level.where(F.col("size") <= LEAF) for level in levels[:-1]], levels[-1]])
+    # Whoever looks like another in a small node has been proposed with someone.
+    members = (last.select("node", "doc_id").distinct().join(tied, "doc_id")
                .select("node", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")).checkpoint())
     waiting = (rooms(members).join(sketches, "doc_id").repartition("room").sortWithinPartitions("room", "doc_id")
                .mapInArrow(_waiting(agreeing), "room bigint, doc_id bigint, component_id bigint").distinct().checkpoint())
-    unread = waiting.select("doc_id").distinct().join(wanted, "doc_id", "left_anti").checkpoint()
-    if not unread.isEmpty():
-        sets = sets.union(sets_of(unread))
+    # Two that wait alone and were held against each other before are known not to be linked.
+    alone = (waiting.groupBy("room").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
+             .where("n = 2").join(proposed, ["a", "b"], "left_semi").select("room"))
+    waiting = waiting.join(alone, "room", "left_anti").checkpoint()
     joining = (waiting.join(sets, "doc_id").repartition("room").sortWithinPartitions("room", "doc_id")
                .mapInArrow(_join_groups(percent), "a bigint, b bigint"))
     links = links.union(joining)

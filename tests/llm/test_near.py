@@ -75,6 +75,11 @@ def test_near_copies_among_many_pages_on_one_template(spark):
     assert wrong_groups(spark, pages_on_a_template(1000, 172, 28)) == []
 
 
+def test_near_copies_among_a_few_similar_pages(spark):
+    families = [{f"{family}{word}" for word in page} for family in range(10) for page in pages_on_a_template(38, 164, 36)]
+    assert wrong_groups(spark, families) == []
+
+
 def test_no_texts(no_docs):
     assert near.near_duplicates(no_docs).count() == 0
 
