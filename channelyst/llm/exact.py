@@ -22,9 +22,10 @@ from pyspark.sql import functions as F
 
 from channelyst.llm.texts import as_bytes
 
-# Runs merged at once, and rounds; together they make FAN_IN ** ROUNDS runs.
+# Runs merged at once.
 FAN_IN = 16
-ROUNDS = 2
+_RUN = pa.schema([("run", pa.int32()), ("digest", pa.binary()), ("bytes", pa.int64()), ("keep_id", pa.int64()),
+                  ("group_size", pa.int64())])
 
 
 def _digests(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -39,17 +40,16 @@ def _merged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sorted rows (run, digest, bytes, keep_id, group_size) with neighbours of one digest made one.
     Only the last row waits for the next batch, so memory doesn't grow with the run."""
     keys = ["run", "digest", "bytes"]
-    held = None
+    held = _RUN.empty_table()
     for batch in batches:
-        table = pa.Table.from_batches([batch])
-        if held is not None:
-            table = pa.concat_tables([held, table])
+        # Batches say which columns have no nulls, aggregates don't; one schema fits both.
+        table = pa.concat_tables([held, pa.Table.from_batches([batch]).cast(_RUN)])
         table = (table.group_by(keys, use_threads=False).aggregate([("keep_id", "max"), ("group_size", "sum")])
-                 .rename_columns([*keys, "keep_id", "group_size"]).combine_chunks())
+                 .rename_columns([*keys, "keep_id", "group_size"]).cast(_RUN)
+                 .sort_by([(key, "ascending") for key in keys]).combine_chunks())
         held = table.slice(max(0, table.num_rows - 1))
         yield from table.slice(0, max(0, table.num_rows - 1)).to_batches()
-    if held is not None:
-        yield from held.to_batches()
+    yield from held.to_batches()
 
 
 def _digit(number: Column, base: int, digit: int) -> Column:
@@ -57,10 +57,18 @@ def _digit(number: Column, base: int, digit: int) -> Column:
     return F.pmod(F.floor(number / base ** digit), F.lit(base)) * base ** digit
 
 
-def merge_runs(runs: DataFrame, fan_in: int = FAN_IN, rounds: int = ROUNDS) -> DataFrame:
+def rounds_for(partitions: int, fan_in: int = FAN_IN) -> int:
+    """Rounds after which runs from so many partitions are merged: digits of their numbers to base ``fan_in``."""
+    rounds = 1
+    while fan_in ** rounds < partitions:
+        rounds += 1
+    return rounds
+
+
+def merge_runs(runs: DataFrame, rounds: int, fan_in: int = FAN_IN) -> DataFrame:
     """One row per digest from rows (digest, bytes, keep_id, group_size), merged in ``rounds`` rounds.
 
-    The largest identifier stays.  A digest only counts as equal together with the text's length.
+    There are ``fan_in ** rounds`` runs, so tasks grow in number with the partitions.  The largest identifier stays.  A digest only counts as equal together with the text's length.
     """
     schema = "run int, digest binary, bytes bigint, keep_id bigint, group_size bigint"
     columns = ["run", "digest", "bytes", "keep_id", "group_size"]
@@ -87,7 +95,7 @@ def duplicate_texts(docs: DataFrame) -> DataFrame:
     digests = F.arrow_udf(_digests, "struct<digest: binary, bytes: bigint>")
     hashed = docs.select("doc_id", digests(as_bytes()).alias("d")).select("doc_id", "d.*").checkpoint()
     groups = merge_runs(hashed.select("digest", "bytes", F.col("doc_id").cast("long").alias("keep_id"),
-                                      F.lit(1).cast("long").alias("group_size")))
+                                      F.lit(1).cast("long").alias("group_size")), rounds_for(hashed.rdd.getNumPartitions()))
     return hashed.join(groups, ["digest", "bytes"]).select(
         "doc_id", "keep_id", "group_size",
         F.coalesce(F.col("doc_id") == F.col("keep_id"), F.col("keep_id").isNull()).alias("kept"),

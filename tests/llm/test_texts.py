@@ -9,6 +9,7 @@ import numpy as np
 import pytest
 
 from channelyst.llm import bpe, exact, licenses, lines, packing
+from channelyst.llm.texts import small_batches
 from tests.llm.conftest import TEXTS
 
 FOLD = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
@@ -57,16 +58,24 @@ def test_licence_notices(spark):
     assert got[6].labels == "mit" and 0.8 <= got[6].score < 1
 
 
-def test_exact_duplicates_keep_the_largest_id(docs, no_docs):
+@pytest.fixture(params=["few texts", "several batches in a partition"])
+def copied(request, docs, spark):
+    if request.param == "few texts":
+        return docs
+    small_batches(spark)
+    return spark.range(4000).selectExpr("id as doc_id", "concat('Text ', id % 1700) as text").repartition(2)
+
+
+def test_exact_duplicates_keep_the_largest_id(copied, no_docs):
     groups = defaultdict(list)
-    rows = docs.select("doc_id", "text").collect()
+    rows = copied.select("doc_id", "text").collect()
     for row in rows:
         groups[(row.text or "").translate(FOLD)].append(row.doc_id)
     expected = Counter()
     for text, ids in groups.items():
         keep = max((i for i in ids if i is not None), default=None)
         expected.update((i, keep, len(ids), i == keep, hashlib.sha256(text.encode()).hexdigest()) for i in ids)
-    assert Counter(map(tuple, exact.duplicate_texts(docs).collect())) == expected
+    assert Counter(map(tuple, exact.duplicate_texts(copied).collect())) == expected
     assert exact.duplicate_texts(no_docs).count() == 0
 
 
@@ -108,5 +117,9 @@ def test_every_token_is_packed_once(docs, no_docs, definition):
     assert packing.pack(no_docs, definition).count() == 0
 
 
+def test_rounds_grow_with_the_partitions():
+    assert [exact.rounds_for(n) for n in (1, 16, 17, 256, 257, 100_000)] == [1, 1, 2, 2, 3, 5]
+
+
 def test_texts_of_the_fixture_are_all_used(docs):
     assert docs.count() == len(TEXTS) + 2
