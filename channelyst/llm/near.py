@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from channelyst.llm.links import components
 from channelyst.llm.shingles import mixed, shingle_sets
-from channelyst.llm.texts import as_bytes, slices
+from channelyst.llm.texts import as_bytes, slices, whole_keys
 
 # Documents in a node that branches no more.
 LEAF = 48
@@ -127,31 +127,13 @@ def _compare(agreeing: int):
         return [link for similar in found.values() for link in _forest(similar)]
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole(batches, "node"):
+        for table in whole_keys(batches, "node"):
             found = pairs(table["node"].to_numpy(), table["doc_id"].to_numpy(), _sketches(table))
             yield pa.RecordBatch.from_arrays([pa.array([min(x) for x in found], pa.int64()),
                                               pa.array([max(x) for x in found], pa.int64())], ["a", "b"])
     return compare
 
 
-def _whole(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
-    """The rows of a stream sorted by ``key`` in tables that never divide the rows of one key."""
-    held: list[pa.RecordBatch] = []
-    for batch in batches:
-        if not batch.num_rows:
-            continue
-        keys = batch[key].to_numpy()
-        last = int(np.searchsorted(keys, keys[-1]))
-        if held and (last or held[-1][key][-1].as_py() != keys[0]):
-            yield pa.Table.from_batches([*held, batch.slice(0, last)])
-            held = []
-        elif last:
-            yield pa.Table.from_batches([batch.slice(0, last)])
-        held.append(batch.slice(last))
-    if held:
-        yield pa.Table.from_batches(held)
-
-
 def _sketches(table: pa.Table) -> np.ndarray:
     return np.frombuffer(b"".join(table["sketch"].to_pylist()), np.uint8).reshape(-1, FUNCTIONS)
 
@@ -160,7 +142,7 @@ def _waiting(agreeing: int):
     """Of a stream sorted by room, the rows that look like one of another group in their room.  Rooms are named
     anew after the documents that wait there, so the same ones in several trees can be told."""
     def waiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole(batches, "room"):
+        for table in whole_keys(batches, "room"):
             rooms, docs, groups = (table[name].to_numpy() for name in ("room", "doc_id", "component_id"))
             sketches, waits = _sketches(table), np.zeros(len(rooms), bool)
             for lag in range(1, len(rooms)):
@@ -199,7 +181,7 @@ def _joining(docs: np.ndarray, groups: np.ndarray, sets: list[np.ndarray], perce
 def _join_groups(percent: int):
     """Links that join groups, from a stream of full sets sorted by room."""
     def join(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole(batches, "room"):
+        for table in whole_keys(batches, "room"):
             rooms, docs, groups = (table[name].to_numpy() for name in ("room", "doc_id", "component_id"))
             sets = [np.frombuffer(t.as_buffer(), np.uint64) for t in table["tokens"]]
             ends = [*np.flatnonzero(np.diff(rooms)) + 1, len(rooms)]

@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from channelyst.llm import bpe, embeddings, exact, language, licenses, lines, near, packing, quality
+from channelyst.llm import bpe, embeddings, exact, language, licenses, lines, near, packing, quality, token_files
 from channelyst.llm.texts import small_batches
+from channelyst.plans.storage import new_run_folder
 from channelyst.sources.tables import read_table
 
 
@@ -71,3 +72,10 @@ def document_quality(spark: SparkSession, folder: str) -> DataFrame:
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where every piece of every document lies in sequences of 2048 tokens."""
     return packing.pack(documents(spark, folder), bpe.read_definition(), keep_ids=False).drop("ids")
+
+
+def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document lies in the token files of the corpus, read back from them."""
+    store = new_run_folder(spark, "tokens")
+    token_files.write_tokens(documents(spark, folder), store, bpe.read_definition())
+    return token_files.read_tokens(spark, store).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -51,3 +51,21 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[np.ndarra
         last = max(first + 1, int(np.searchsorted(ends, ends[first] + size, "right")) - 1)
         yield raw[ends[first]:ends[last]], ends[first:last + 1] - ends[first]
         first = last
+
+
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """The rows of a stream sorted by ``key`` in tables that never divide the rows of one key."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch[key].to_numpy()
+        last = int(np.searchsorted(keys, keys[-1]))
+        if held and (last or held[-1][key][-1].as_py() != keys[0]):
+            yield pa.Table.from_batches([*held, batch.slice(0, last)])
+            held = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        held.append(batch.slice(last))
+    if held:
+        yield pa.Table.from_batches(held)
