@@ -29,7 +29,7 @@ from functools import reduce
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from channelyst.llm.links import components
@@ -95,7 +95,7 @@ def _branches(level: int, trees: int):
     return grow
 
 
-def _forest(pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
+def _forest(pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int, int]]:
     """Of similar pairs (agreement, a, b), a spanning forest of the most similar: the likeliest to tie together what
     belongs together, and much the same in every tree."""
     root: dict[int, int] = {}
@@ -105,16 +105,16 @@ def _forest(pairs: list[tuple[int, int, int]]) -> Iterator[tuple[int, int]]:
             root[x] = x = root[root[x]]
         return x
 
-    for _, x, y in sorted(pairs, key=lambda p: (-p[0], min(p[1:]), max(p[1:]))):
+    for agreement, x, y in sorted(pairs, key=lambda p: (-p[0], min(p[1:]), max(p[1:]))):
         a, b = find(x), find(y)
         if a != b:
             root[a] = b
-            yield x, y
+            yield agreement, min(x, y), max(x, y)
 
 
 def _compare(agreeing: int):
     """Proposes links within the nodes of a stream sorted by node, a node's rows being at most LEAF."""
-    def pairs(nodes: np.ndarray, docs: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int]]:
+    def pairs(nodes: np.ndarray, docs: np.ndarray, sketches: np.ndarray) -> list[tuple[int, int, int]]:
         found: dict[int, list[tuple[int, int, int]]] = {}
         for lag in range(1, LEAF):
             near = np.flatnonzero(nodes[lag:] == nodes[:-lag])
@@ -129,8 +129,7 @@ def _compare(agreeing: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "node"):
             found = pairs(table["node"].to_numpy(), table["doc_id"].to_numpy(), _sketches(table))
-            yield pa.RecordBatch.from_arrays([pa.array([min(x) for x in found], pa.int64()),
-                                              pa.array([max(x) for x in found], pa.int64())], ["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array([x[k] for x in found], pa.int64()) for k in (1, 2, 0)], ["a", "b", "agreement"])
     return compare
 
 
@@ -139,25 +138,23 @@ def _sketches(table: pa.Table) -> np.ndarray:
 
 
 def _waiting(agreeing: int):
-    """Of a stream sorted by room, the rows that look like one of another group in their room.  Rooms are named
-    anew after the documents that wait there, so the same ones in several trees can be told."""
+    """Of a stream sorted by room, the rows that look like one of another group in their room.  Two documents that share
+    the last node of an earlier tree are compared there, not here."""
     def waiting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_keys(batches, "room"):
-            rooms, docs, groups = (table[name].to_numpy() for name in ("room", "doc_id", "component_id"))
+            rooms, docs, groups, trees = (table[name].to_numpy() for name in ("room", "doc_id", "component_id", "tree"))
             sketches, waits = _sketches(table), np.zeros(len(rooms), bool)
+            last = table["last"].combine_chunks().flatten().to_numpy().reshape(len(rooms), -1)
             for lag in range(1, len(rooms)):
                 near = np.flatnonzero(rooms[lag:] == rooms[:-lag])
                 if not len(near):
                     break
                 near = near[groups[near] != groups[near + lag]]
                 near = near[(sketches[near] == sketches[near + lag]).sum(1) >= agreeing]
+                met = (last[near] == last[near + lag]) & (np.arange(last.shape[1]) < trees[near][:, None])
+                near = near[~met.any(1)]
                 waits[near] = waits[near + lag] = True
-            rooms, docs, groups = rooms[waits], docs[waits], groups[waits]
-            starts = np.flatnonzero(np.diff(rooms, prepend=rooms[:1] - 1))
-            names = np.add.reduceat(mixed(docs.astype(np.int64).view(np.uint64)), starts) if len(starts) else np.zeros(0, np.uint64)
-            names = np.repeat(names, np.diff(np.append(starts, len(rooms)))).view(np.int64)
-            yield pa.RecordBatch.from_arrays([pa.array(names, pa.int64()), pa.array(docs, pa.int64()), pa.array(groups, pa.int64())],
-                                             ["room", "doc_id", "component_id"])
+            yield pa.RecordBatch.from_arrays([pa.array(x[waits], pa.int64()) for x in (rooms, docs, groups)], ["room", "doc_id", "component_id"])
     return waiting
 
 
@@ -215,11 +212,11 @@ def agreeing_at(similarity: float) -> int:
 
 
 def grown(profiles: DataFrame, trees: int) -> list[DataFrame]:
-    """The nodes of each level (doc_id, node, size, pivot, drawn) with two documents or more.  ``profiles`` has doc_id
+    """The nodes of each level (doc_id, tree, node, size, pivot, drawn) with two documents or more.  ``profiles`` has doc_id
     and signature."""
     grow = lambda level: F.arrow_udf(_branches(level, trees), "array<bigint>")
     signatures = profiles.select("doc_id", "signature")
-    live = signatures.select("doc_id", F.explode(grow(0)("signature", F.lit(0).cast("long"))).alias("node"))
+    live = signatures.select("doc_id", F.posexplode(grow(0)("signature", F.lit(0).cast("long"))).alias("tree", "node"))
     levels: list[DataFrame] = []
     while True:
         nodes = (live.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot"),
@@ -228,26 +225,26 @@ def grown(profiles: DataFrame, trees: int) -> list[DataFrame]:
         large = levels[-1].where(F.col("size") > LEAF)
         if len(levels) == DEPTH or large.isEmpty():
             return levels
-        live = (large.select("doc_id", "node").join(signatures, "doc_id")
-                .select("doc_id", F.explode(grow(len(levels))("signature", "node")).alias("node")))
+        live = (large.select("doc_id", "tree", "node").join(signatures, "doc_id")
+                .select("doc_id", "tree", F.explode(grow(len(levels))("signature", "node")).alias("node")))
 
 
 def proposed_links(levels: list[DataFrame], sketches: DataFrame, agreeing: int) -> DataFrame:
-    """A few pairs (a, b) for each document, of those that the nodes bring together and whose sketches agree."""
+    """A few pairs (a, b, agreement) for each document, of those that the nodes bring together and whose sketches agree."""
     # Nodes of all trees and levels have ids of their own, so all are compared in one go.
     members = reduce(DataFrame.union, levels)
     small = members.where(F.col("size") <= LEAF).select("node", "doc_id").join(sketches, "doc_id")
-    within = small.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(agreeing), "a bigint, b bigint")
+    within = small.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(agreeing), "a bigint, b bigint, agreement bigint")
     large = members.where(F.col("size") > LEAF)
     held = _compared(large.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sketches).checkpoint()
     unsure = held.where(F.col("agreement") < SURE).select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"))
     others = large.join(unsure, ["pivot", "doc_id"], "left_semi").select(F.col("drawn").alias("a"), F.col("doc_id").alias("b"))
-    alike = held.union(_compared(others, sketches)).where(F.col("agreement") >= agreeing).select("a", "b")
-    return within.union(alike).distinct()
+    alike = held.union(_compared(others, sketches)).where(F.col("agreement") >= agreeing)
+    return within.union(alike)
 
 
 def rooms(members: DataFrame) -> DataFrame:
-    """(room, doc_id, component_id) such that any two ``members`` (node, doc_id, component_id) of one node and different
+    """``members`` (node, doc_id, component_id, ...) with a column ``room``, such that any two of one node and different
     components meet in a room.
 
     Nodes of one component only need none.  Members of a large node's largest component meet the others, not each
@@ -267,7 +264,23 @@ def rooms(members: DataFrame) -> DataFrame:
         lambda k: k != F.col("block")))
     placed = placed.select("*", F.explode(met).alias("with"))
     room = F.when(F.col("whole"), F.col("node")).otherwise(F.xxhash64("node", F.least("block", "with"), F.greatest("block", "with")))
-    return placed.select(room.alias("room"), "doc_id", "component_id")
+    return placed.select(room.alias("room"), *members.columns)
+
+
+def last_nodes(nodes: DataFrame, trees: int) -> DataFrame:
+    """The rows (doc_id, tree, node) of ``nodes`` with a column ``last``: where the document ends in each tree."""
+    own = Window.partitionBy("doc_id")  # at most one row for each tree
+    # A document that ends alone in a tree shares that node with none.
+    last = [F.coalesce(F.max(F.when(F.col("tree") == t, F.hash("node"))).over(own), F.hash("doc_id", F.lit(t))) for t in range(trees)]
+    return nodes.select("doc_id", "tree", "node", F.array(*last).alias("last"))
+
+
+def tied(links: DataFrame) -> DataFrame:
+    """(doc_id, component_id) from ``links`` (a, b): the smallest linked document's smallest linked document.  Most of a group
+    share it, which saves comparing them; the whole groups follow from all links."""
+    up = links.groupBy(F.col("b").alias("doc_id")).agg(F.min("a").alias("up"))
+    further = up.select(F.col("doc_id").alias("up"), F.col("up").alias("top"))
+    return up.join(further, "up", "left").select("doc_id", F.coalesce("top", "up").alias("component_id"))
 
 
 def _compared(pairs: DataFrame, sketches: DataFrame) -> DataFrame:
@@ -302,31 +315,31 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
     # A doc_id that is repeated with other texts stands for each of its classes.
     leaders = classes.select(F.col("first").alias("doc_id"), "signature", "sketch")
     sketches, agreeing = leaders.select("doc_id", "sketch"), agreeing_at(percent / 100)
-    levels = grown(leaders, trees_for(percent / 100, recall))
+    trees = trees_for(percent / 100, recall)
+    levels = grown(leaders, trees)
     proposed = proposed_links(levels, sketches, agreeing).checkpoint()
 
     # Members of nodes that stay large may be held against each other later; their texts are read now, with the others.
     large = levels[-1].where(F.col("size") > LEAF).select("doc_id")
     wanted = proposed.select(F.col("a").alias("doc_id")).union(proposed.select("b")).union(large).distinct()
-    sets = (docs.select("doc_id", "text").join(wanted.hint("shuffle_hash"), "doc_id", "left_semi")
+    sets = (docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi")
             .select("doc_id", F.arrow_udf(_sets(words), "binary")(as_bytes()).alias("tokens")).checkpoint())
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("tokens").alias(f"{name}_tokens"))
     shared = F.arrow_udf(_shared, "bigint")("a_tokens", "b_tokens")
     total = F.expr("(length(a_tokens) + length(b_tokens)) div 8") - F.col("shared")
-    links = (proposed.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens", shared.alias("shared"))
+    # One or two links for each document tie most groups together: to the smallest of those surely like it, and to the likeliest.
+    first = F.max_by("a", F.struct(F.least("agreement", F.lit(SURE)), -F.col("a")))
+    likeliest = F.max_by("a", F.struct("agreement", -F.col("a")))
+    tried = proposed.groupBy("b").agg(F.array_distinct(F.array(first, likeliest)).alias("a")).withColumn("a", F.explode("a"))
+    links = (tried.join(side("a"), "a").join(side("b"), "b").select("a", "b", "a_tokens", "b_tokens", shared.alias("shared"))
              .where(100 * F.col("shared") >= percent * total).select("a", "b").checkpoint())
 
-    tied = wanted.join(components(links).withColumnRenamed("id", "doc_id"), "doc_id", "left")
-    last = reduce(DataFrame.union, [*[level.where(F.col("size") <= LEAF) for level in levels[:-1]], levels[-1]])
     # Whoever looks like another in a small node has been proposed with someone.
-    members = (last.select("node", "doc_id").distinct().join(tied, "doc_id")
-               .select("node", "doc_id", F.coalesce("component_id", "doc_id").alias("component_id")).checkpoint())
+    last = reduce(DataFrame.union, [*[level.where(F.col("size") <= LEAF) for level in levels[:-1]], levels[-1]])
+    members = last_nodes(last.join(wanted, "doc_id", "left_semi"), trees).join(tied(links), "doc_id", "left")
+    members = members.withColumn("component_id", F.coalesce("component_id", "doc_id")).checkpoint()
     waiting = (rooms(members).join(sketches, "doc_id").repartition("room").sortWithinPartitions("room", "doc_id")
-               .mapInArrow(_waiting(agreeing), "room bigint, doc_id bigint, component_id bigint").distinct().checkpoint())
-    # Two that wait alone and were held against each other before are known not to be linked.
-    alone = (waiting.groupBy("room").agg(F.count(F.lit(1)).alias("n"), F.min("doc_id").alias("a"), F.max("doc_id").alias("b"))
-             .where("n = 2").join(proposed, ["a", "b"], "left_semi").select("room"))
-    waiting = waiting.join(alone, "room", "left_anti").checkpoint()
+               .mapInArrow(_waiting(agreeing), "room bigint, doc_id bigint, component_id bigint"))
     joining = (waiting.join(sets, "doc_id").repartition("room").sortWithinPartitions("room", "doc_id")
                .mapInArrow(_join_groups(percent), "a bigint, b bigint"))
     links = links.union(joining)
