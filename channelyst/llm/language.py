@@ -2,9 +2,13 @@
 
 Each language has a tree of byte contexts with the counts of what follows them.  A byte
 seen after the longest context is coded by its share there; an unseen one costs an escape
-and is coded after the shorter context, among the bytes not yet ruled out.  Once learned,
-the statistics stay frozen, so the code length of a byte depends on the bytes before it
-alone and the trees flatten into one table.  The language that codes a text shortest wins.
+and is coded after the shorter context, among the bytes not yet ruled out.  The language
+that codes a text shortest wins.
+
+Contexts are up to ``LONGEST`` bytes long.  A longer one is kept only where the texts learned
+from hold it often enough, and the most frequent ones come first until the model is full.  Once
+learned, the statistics stay frozen, so the code length of a byte depends on its longest
+kept context alone and the trees flatten into tables.
 """
 
 from __future__ import annotations
@@ -22,8 +26,12 @@ from channelyst.llm.texts import as_bytes, slices
 
 # Documents of each language to learn from, about.
 LEARN_FROM = 1500
-# Most frequent bytes that are told apart; the others share one symbol.
-ALPHABET = 100
+# Bytes of the longest context.
+LONGEST = 3
+# How often a context must occur in the texts learned from.
+OFTEN = 50
+# Size of the table of code lengths.
+MODEL_BYTES = 16_000_000
 UNKNOWN = "und"
 _ASCII_LETTER = re.compile(rb"[A-Za-z]")
 
@@ -33,10 +41,9 @@ def _has_letter(text: bytes) -> bool:
 
 
 def _follow(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
-    """Probability of each symbol (last axis) after a context, given the shorter context's probabilities."""
-    total, kinds = counts.sum(-1, keepdims=True), (counts > 0).sum(-1, keepdims=True)
-    shorter = np.broadcast_to(shorter, counts.shape)
-    open_mass = np.where(counts > 0, 0, shorter).sum(-1, keepdims=True)
+    """Probability of each symbol (first axis) after a context in each language, given the shorter context's."""
+    total, kinds = counts.sum(0), (counts > 0).sum(0)
+    open_mass = np.where(counts > 0, 0, shorter).sum(0)
     escape = np.where(open_mass > 0, kinds, 0)
     seen = counts / np.maximum(total + escape, 1)
     unseen = escape / np.maximum(total + escape, 1) * shorter / np.where(open_mass > 0, open_mass, 1)
@@ -45,23 +52,29 @@ def _follow(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
 
 @dataclass
 class LanguageModel:
-    """Frozen statistics: the languages, the symbol of each byte, and for each language the bits that every
-    symbol costs after every two others."""
+    """Frozen statistics of all languages over one tree of contexts.
+
+    Contexts are numbered by length: 0 stands for one that isn't kept, 1 for the empty one.  ``longer`` leads from a context
+    and the symbol before it to the context longer by that symbol; ``bits`` says what every symbol costs after
+    every context in each language.  Bytes have symbols of their own, but those never learned from share one."""
 
     languages: list[str]
     symbols: np.ndarray
-    bits: np.ndarray  # (symbols ** 3, languages)
+    longer: np.ndarray  # (contexts, symbols)
+    bits: np.ndarray  # (contexts * symbols, languages)
 
     def places(self, raw: np.ndarray, offsets: np.ndarray) -> np.ndarray:
-        """For each byte, the row of ``bits`` for it and the two bytes before it; texts begin after a newline."""
-        n, start = int(self.symbols.max()) + 1, self.symbols[ord("\n")]
-        own = self.symbols[raw].astype(np.int32)
-        one, two = np.empty_like(own), np.empty_like(own)
-        one[1:], two[2:] = own[:-1], own[:-2]
+        """For each byte, the row of ``bits`` for it and its longest context; texts begin after newlines."""
+        own = self.symbols[raw]
         first = offsets[:-1][offsets[:-1] < offsets[1:]]
-        one[first] = two[first] = start
-        two[(first + 1)[first + 1 < len(raw)]] = start
-        return (two * n + one) * n + own
+        context = longest = np.ones(len(own), np.int32)
+        before = own
+        for _ in range(LONGEST):
+            before = np.concatenate([own[:1], before[:-1]])
+            before[first] = self.symbols[ord("\n")]
+            context = self.longer[context, before]
+            longest = np.maximum(longest, context)
+        return longest * self.longer.shape[1] + own
 
     def predict(self, texts: pa.Array) -> tuple[list[str], list[float]]:
         names, scores = [], []
@@ -83,49 +96,83 @@ class LanguageModel:
 
 
 def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Counts of every three bytes in a row, by language."""
+    """Counts of every byte together with the LONGEST bytes before it, by language."""
+    start = b"\n" * LONGEST
     for batch in batches:
         texts: dict[str, list[bytes]] = {}
         for lang, text in zip(batch["lang"].to_pylist(), batch["text"]):
             texts.setdefault(lang, []).append(text.as_buffer().to_pybytes().lower())
         for lang, own in texts.items():
-            b = np.frombuffer(b"\n\n" + b"\n\n".join(own), np.uint8).astype(np.int32)
-            grams, times = np.unique(b[:-2] << 16 | b[1:-1] << 8 | b[2:], return_counts=True)
+            b = np.frombuffer(start + start.join(own), np.uint8).astype(np.int64)
+            grams, times = np.unique(sum(b[k:len(b) - LONGEST + k] << 8 * (LONGEST - k) for k in range(LONGEST + 1)), return_counts=True)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams, pa.int64()),
                                               pa.array(times, pa.int64())], ["lang", "gram", "n"])
 
 
-def learn(docs: DataFrame, per_language: int = LEARN_FROM, alphabet: int = ALPHABET) -> LanguageModel:
+def _contexts(recent: list[np.ndarray], n: np.ndarray, symbols: int, room: int) -> tuple[np.ndarray, list[np.ndarray]]:
+    """The kept contexts as a table from (context, symbol before it) to the longer context, and for each length the context
+    of every row.  ``recent`` has the symbols before each row's, the nearest first; ``n`` says how often the row occurs."""
+    code, found = np.zeros(len(n), np.int64), []
+    for length, symbol in enumerate(recent, 1):
+        code = code * symbols + symbol
+        codes, row = np.unique(code, return_inverse=True)
+        found.append((codes, row, np.bincount(row, n)))
+    # A context occurs at least as often as any longer one, so none is kept without its shorter ones.
+    times = np.concatenate([times for *_, times in found])
+    order = np.argsort(-times, kind="stable")[:room]
+    kept = np.zeros(len(times), bool)
+    kept[order[times[order] >= OFTEN]] = True
+    longer = np.zeros((2 + int(kept.sum()), symbols), np.int32)
+    nodes, shorter, begin, number = [np.ones(len(n), np.int64)], {0: 1}, 0, 2
+    for codes, row, times in found:
+        own = np.flatnonzero(kept[begin:begin + len(codes)])
+        numbers = np.zeros(len(codes), np.int64)
+        numbers[own] = np.arange(number, number + len(own))
+        longer[[shorter[c] for c in (codes[own] // symbols).tolist()], codes[own] % symbols] = numbers[own]
+        shorter = dict(zip(codes[own].tolist(), numbers[own].tolist()))
+        nodes.append(numbers[row])
+        begin, number = begin + len(codes), number + len(own)
+    return longer, nodes
+
+
+def learn(docs: DataFrame, per_language: int = LEARN_FROM, model_bytes: int = MODEL_BYTES) -> LanguageModel:
     """A model of the languages in ``docs`` (doc_id, text, lang), from about ``per_language`` documents of each.
 
     The sample is drawn by a hash of doc_id, so it is the same in every run and its size doesn't follow the
-    corpus.  Rows without a lang or text teach nothing; without any others, every prediction is ``und``.
+    corpus.  The table of code lengths takes at most ``model_bytes``: with more languages, fewer contexts are kept.
+    Rows without a lang or text teach nothing; without any others, every prediction is ``und``.
     """
     docs = docs.where("lang is not null and text is not null")
     sizes = {r["lang"]: r["count"] for r in docs.groupBy("lang").count().collect()}
     draw = F.pmod(F.xxhash64("doc_id", F.lit(5)), F.lit(1_000_000)) / 1_000_000
+    untaught = LanguageModel([], np.zeros(256, np.int32), np.zeros((2, 1), np.int32), np.zeros((2, 0), np.float32))
     if not sizes:
-        return LanguageModel([], np.zeros(256, np.int64), np.zeros((1, 0), np.float32))
+        return untaught
     shares = F.create_map(*[F.lit(x) for lang, n in sizes.items() for x in (lang, min(1.0, per_language / n))])
     sample = docs.where(draw < shares[F.col("lang")]).select("lang", as_bytes().alias("text"))
     grams = (sample.mapInArrow(_count, "lang string, gram bigint, n bigint").groupBy("lang", "gram")
              .agg(F.sum("n").alias("n")).toPandas())
-    counts = np.zeros(256, np.int64)
-    np.add.at(counts, grams["gram"].to_numpy() & 255, grams["n"].to_numpy())
-    common = [b for b in np.argsort(-counts, kind="stable")[:alphabet] if counts[b]]
-    symbols = np.zeros(256, np.int64)
-    symbols[common] = np.arange(1, len(common) + 1)
+    if grams.empty:
+        return untaught
+    gram, n = grams["gram"].to_numpy(), grams["n"].to_numpy()
+    known = np.union1d(gram & 255, [ord("\n")])
+    symbols = np.zeros(256, np.int32)
+    symbols[known] = np.arange(1, len(known) + 1)
     symbols[ord("A"):ord("Z") + 1] = symbols[ord("a"):ord("z") + 1]
-    languages, size = sorted(grams["lang"].unique()), int(symbols.max()) + 1
-    bits = np.zeros((size ** 3, len(languages)), np.float32)
-    for k, lang in enumerate(languages):
-        own = grams[grams["lang"] == lang]
-        gram = own["gram"].to_numpy()
-        after = np.zeros((size, size, size), np.float32)
-        np.add.at(after, (symbols[gram >> 16], symbols[gram >> 8 & 255], symbols[gram & 255]), own["n"].to_numpy())
-        none = _follow(after.sum((0, 1)), np.full(size, 1 / size))
-        bits[:, k] = -np.log2(_follow(after, _follow(after.sum(0), none))).reshape(-1)
-    return LanguageModel(languages, symbols, bits)
+    size, (languages, language) = len(known) + 1, np.unique(grams["lang"].to_numpy().astype(str), return_inverse=True)
+    own, *recent = (symbols[gram >> 8 * k & 255] for k in range(LONGEST + 1))
+    longer, nodes = _contexts(recent, n, size, model_bytes // (4 * size * len(languages)))
+    counts = np.zeros((len(longer), size, len(languages)), np.float32)
+    for node in nodes:
+        np.add.at(counts, (node, own, language), n)
+    chances = np.full(counts.shape, 1 / size, np.float32)
+    chances[1] = _follow(counts[1], chances[0])
+    shorter = np.zeros(len(longer), np.int64)
+    for node in range(1, len(longer)):  # shorter contexts have smaller numbers
+        if node > 1:
+            chances[node] = _follow(counts[node], chances[shorter[node]])
+        shorter[longer[node][longer[node] > 0]] = node
+    return LanguageModel(languages.tolist(), symbols, longer, -np.log2(chances).reshape(-1, len(languages)))
 
 
 def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataFrame:
@@ -134,7 +181,7 @@ def identify(docs: DataFrame, model: LanguageModel, text: str = "text") -> DataF
     A text that is null, empty or has no letter is ``und`` with score 0.  Only the text is looked at; repeated
     rows get equal results.  Other columns stay; those already called lang_pred or score are replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)  # (alphabet + 1) ** 3 numbers for each language
+    shared = docs.sparkSession.sparkContext.broadcast(model)  # at most MODEL_BYTES, and its tree
 
     def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:

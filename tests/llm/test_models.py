@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from channelyst.llm import chat, language, quality, queries
@@ -18,10 +19,38 @@ def test_languages_of_held_out_documents(spark, sf001):
 
 
 def test_code_lengths_are_those_of_a_distribution(spark):
-    docs = spark.createDataFrame([(1, "abracadabra", "x"), (2, "abba", "x")], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([(1, "abracadabra " * 40, "x"), (2, "abba", "x"), (3, "Слово за словом " * 60, "y"), (4, "", "z")],
+                                 "doc_id long, text string, lang string")
     model = language.learn(docs)
-    size = int(model.symbols.max()) + 1
-    assert np.allclose(np.exp2(-model.bits.reshape(size, size, size).astype(float)).sum(-1), 1, atol=1e-4)
+    chances = np.exp2(-model.bits.reshape(*model.longer.shape, 2).astype(float))
+    assert model.languages == ["x", "y"] and len(chances) > 20 and np.allclose(chances.sum(1), 1, atol=1e-4)
+
+
+def test_a_byte_is_coded_after_its_longest_kept_context(spark):
+    rng = np.random.default_rng(9)
+    said = "".join(rng.choice(list("abc "), 3000, p=[0.6, 0.2, 0.1, 0.1]))
+    model = language.learn(spark.createDataFrame([(1, said, "x")], "doc_id long, text string, lang string"))
+    kept = {w for k in range(1, 4) for w in {said[i:i + k] for i in range(3000)} if ("\n\n\n" + said).count(w) and
+            sum(said.startswith(w, i) for i in range(2999)) >= language.OFTEN}
+    raw = np.frombuffer(b"abcaabbacx", np.uint8)
+    context = model.places(raw, np.array([0, 4, 10])) // model.longer.shape[1]
+    symbols = {int(model.symbols[ord(c)]): c for c in "abc \nx"}
+    names = {1: ""}
+    for node in range(1, len(model.longer)):
+        for symbol in np.flatnonzero(model.longer[node]):
+            names[int(model.longer[node, symbol])] = symbols[int(symbol)] + names[node]
+    assert set(names.values()) - {""} == kept
+    longest = lambda before: next(before[k:] for k in range(len(before) + 1) if before[k:] in kept | {""})
+    assert [names[int(c)] for c in context] == [longest(("\n\n\n" + part[:k])[-3:]) for part in ("abca", "abbacx") for k in range(len(part))]
+
+
+def test_the_model_stays_small_with_many_languages(spark):
+    rng = np.random.default_rng(10)
+    rows = [(k, "".join(rng.choice(list("abcdefghij "), 4000, p=rng.dirichlet(np.ones(11)))), f"l{k:03}") for k in range(60)]
+    model = language.learn(spark.createDataFrame(rows, "doc_id long, text string, lang string"), model_bytes=300_000)
+    assert model.bits.nbytes < 310_000 and len(model.longer) > 50
+    found, _ = model.predict(pa.array([text.encode() for _, text, _ in rows]))
+    assert found == [lang for *_, lang in rows]
 
 
 def test_texts_without_letters_have_no_language(spark, docs, no_docs):
