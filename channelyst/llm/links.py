@@ -21,13 +21,12 @@ def components(links: DataFrame) -> DataFrame:
     edges = edges.distinct().checkpoint()
     before, now = None, _mark(edges)
     while before != now:
-        both = edges.select(F.col("high").alias("at"), F.col("low").alias("to")).union(edges.select("low", "high"))
-        lowest = both.groupBy("at").agg(F.min("to").alias("least")).select("at", F.least("at", "least").alias("least"))
-        large = (both.where("to > at").join(lowest, "at")
-                 .select(F.col("to").alias("high"), F.col("least").alias("low")).distinct())
-        lowest = large.groupBy("high").agg(F.min("low").alias("least"))
-        edges = (large.join(lowest, "high").where("low <> least").select(F.col("low").alias("high"), F.col("least").alias("low"))
-                 .union(lowest.select("high", F.col("least").alias("low"))).distinct().checkpoint())
+        least = edges.groupBy("high").agg(F.min("low").alias("least")).withColumnRenamed("high", "low")
+        # Dealt by high once, for the aggregate and the join alike.
+        large = edges.join(least, "low", "left").select("high", F.coalesce("least", "low").alias("low")).repartition("high")
+        least = large.groupBy("high").agg(F.min("low").alias("least"))
+        tied = F.explode(F.array(F.struct("high", F.col("least").alias("low")), F.struct(F.col("low").alias("high"), F.col("least").alias("low"))))
+        edges = large.join(least, "high").select(tied.alias("edge")).select("edge.*").where("high <> low").distinct().checkpoint()
         before, now = now, _mark(edges)
     return edges.select(F.col("high").alias("id"), F.col("low").alias("component_id")).union(
         edges.select("low", "low").distinct())

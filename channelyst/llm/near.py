@@ -10,9 +10,8 @@ times.  Trees are independent, and enough of them grow for a pair at the thresho
 in a last node with the wanted probability.
 
 Most groups are tied together by a few links.  Small nodes propose a spanning forest of what
-looks similar, and members of large ones are held against the node's smallest document and,
-if not surely like it, against one drawn anew in every node.  These links are confirmed on
-the full sets.
+looks similar, and members of large ones are held against the node's smallest document.  The
+likeliest of these links are confirmed on the full sets.
 
 Then every last node is compared exhaustively, whatever its size, but for pairs that the
 confirmed links have already brought into one group.  A large node is cut into blocks that
@@ -212,15 +211,14 @@ def agreeing_at(similarity: float) -> int:
 
 
 def grown(profiles: DataFrame, trees: int) -> list[DataFrame]:
-    """The nodes of each level (doc_id, tree, node, size, pivot, drawn) with two documents or more.  ``profiles`` has doc_id
+    """The nodes of each level (doc_id, tree, node, size, pivot) with two documents or more.  ``profiles`` has doc_id
     and signature."""
     grow = lambda level: F.arrow_udf(_branches(level, trees), "array<bigint>")
     signatures = profiles.select("doc_id", "signature")
     live = signatures.select("doc_id", F.posexplode(grow(0)("signature", F.lit(0).cast("long"))).alias("tree", "node"))
     levels: list[DataFrame] = []
     while True:
-        nodes = (live.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot"),
-                                          F.min_by("doc_id", F.xxhash64("node", "doc_id")).alias("drawn")).where("size > 1"))
+        nodes = (live.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("pivot")).where("size > 1"))
         levels.append(live.join(nodes, "node").checkpoint())
         large = levels[-1].where(F.col("size") > LEAF)
         if len(levels) == DEPTH or large.isEmpty():
@@ -236,11 +234,8 @@ def proposed_links(levels: list[DataFrame], sketches: DataFrame, agreeing: int)
     small = members.where(F.col("size") <= LEAF).select("node", "doc_id").join(sketches, "doc_id")
     within = small.repartition("node").sortWithinPartitions("node", "doc_id").mapInArrow(_compare(agreeing), "a bigint, b bigint, agreement bigint")
     large = members.where(F.col("size") > LEAF)
-    held = _compared(large.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sketches).checkpoint()
-    unsure = held.where(F.col("agreement") < SURE).select(F.col("a").alias("pivot"), F.col("b").alias("doc_id"))
-    others = large.join(unsure, ["pivot", "doc_id"], "left_semi").select(F.col("drawn").alias("a"), F.col("doc_id").alias("b"))
-    alike = held.union(_compared(others, sketches)).where(F.col("agreement") >= agreeing)
-    return within.union(alike)
+    held = _compared(large.select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")), sketches)
+    return within.union(held.where(F.col("agreement") >= agreeing))
 
 
 def rooms(members: DataFrame) -> DataFrame:
