@@ -3,11 +3,11 @@ and the history of prices actually charged."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
-from ..functions.money import money
+from ..functions.money import fraction, money
 
 MARKUP = "1.43"
 ENDING = "0.99"
@@ -141,6 +141,24 @@ def price_change_history(orders: DataFrame) -> DataFrame:
         (F.col("orders") - F.col("_at_max")).cast("bigint").alias("markdown_orders"))
 
 
+def price_gap_at_order_time(orders: DataFrame, catalog: DataFrame, base: str = "Website", target: str = "Marketplace") -> DataFrame:
+    """Every order on ``target`` beside the price that ``base`` last charged for the SKU, on that day or before.
+
+    Orders of SKUs outside the catalog and undated orders are left out.  Of several prices on a day the highest counts;
+    without an earlier sale on ``base`` its date and price are null.
+    """
+    sales = (orders.where(F.col("order_date").isNotNull()).select("order_id", "sku", "order_date", "channel", "unit_price")
+             .join(catalog.select("sku").distinct(), "sku", "left_semi"))
+    # Prices are looked up among one row for each SKU and day, so a SKU with very many orders makes no large window.
+    days = sales.where(F.col("channel").isin(base, target)).groupBy("sku", "order_date").agg(
+        F.max(F.when(F.col("channel") == base, F.col("unit_price"))).alias("price"))
+    known = F.when(F.col("price").isNotNull(), F.struct(F.col("order_date").alias("base_date"), F.col("price").alias("base_price")))
+    latest = F.last(known, ignorenulls=True).over(Window.partitionBy("sku").orderBy("order_date"))
+    return (sales.where(F.col("channel") == target).join(days.select("sku", "order_date", latest.alias("latest")), ["sku", "order_date"])
+            .select("order_id", "sku", "order_date", F.col("unit_price").alias("target_price"), "latest.base_date", "latest.base_price",
+                    (fraction(F.col("unit_price"), F.col("latest.base_price")) - 1).alias("price_gap")))
+
+
 # Reference SQL (DuckDB) stating what each rule above returns -------------------------------------
 
 _BASE = "CAST(floor(cost_of_goods * 1.43) + 0.99 AS DECIMAL(10,2))"
@@ -209,3 +227,16 @@ SELECT g.sku, g.channel, g.orders, g.distinct_prices, g.min_price, g.max_price,
        m.markdown_orders
 FROM g LEFT JOIN l ON l.sku = g.sku AND l.channel = g.channel
 JOIN m ON m.sku = g.sku AND m.channel = g.channel""")
+
+PRICE_GAP_AT_ORDER_TIME_SQL = S.with_clean_and("""
+base AS (
+  SELECT sku, order_date, max(unit_price) AS price FROM sales
+  WHERE channel = 'Website' AND order_date IS NOT NULL GROUP BY sku, order_date
+),
+gaps AS (
+  SELECT s.order_id, s.sku, s.order_date, s.unit_price AS target_price, b.order_date AS base_date, b.price AS base_price
+  FROM sales s ASOF LEFT JOIN base b ON s.sku = b.sku AND s.order_date >= b.order_date
+  WHERE s.channel = 'Marketplace' AND s.order_date IS NOT NULL
+)""", """
+SELECT *, """ + S.frac("target_price", "base_price") + """ - 1 AS price_gap
+FROM gaps""")

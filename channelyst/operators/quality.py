@@ -13,6 +13,8 @@ from ..functions import sqltext as S
 from ..functions.dates import ISO_DATE, US_DATE, parse_order_date, parse_strict, utc_day
 from ..functions.labels import channel_lookup, label_key
 from ..functions.money import as_sum_money, fraction
+from ..schemas import CLEAN_COLUMNS
+from .cleaning import clean_rows, latest_per_key
 
 NUMERIC_COLUMNS = ("units_sold", "unit_price", "discount_amount", "shipping_cost", "platform_fee")
 LABEL_COLUMNS = ("channel", "return_flag")
@@ -302,6 +304,25 @@ def export_batch_summary(raw: DataFrame, late_after_days: int = LATE_AFTER_DAYS)
         F.sum("_late").cast("bigint").alias("late_rows"))
 
 
+def order_problems(raw: DataFrame, terms: DataFrame, catalog: DataFrame) -> DataFrame:
+    """The clean orders with ``problems``, the names of all reasons why reports can't place or value an order, and
+    ``exported``, its date, SKU, channel and return flag as the latest export wrote them.
+
+    ``amount``: a price or number of units of 0 or less, or a negative discount, shipping cost or fee.  ``channel`` and
+    ``sku``: not in the channel table or catalog.  ``date`` and ``return_flag``: unreadable.
+    """
+    exported = F.struct("order_date", "sku", "channel", "return_flag", "exported_at")
+    latest = latest_per_key(raw).withColumn("exported", exported)
+    known = catalog.select(F.col("sku").alias("_sku")).distinct()
+    orders = clean_rows(latest, terms, unknown_channels="null").join(known, F.col("sku") == F.col("_sku"), "left")
+    wrong = {
+        "amount": (F.least("units_sold", "unit_price") <= 0) | (F.least("discount_amount", "shipping_cost", "platform_fee") < 0),
+        "channel": F.col("channel").isNull(), "date": F.col("order_date").isNull(),
+        "return_flag": F.col("return_flag").isNull(), "sku": F.col("_sku").isNull()}
+    problems = F.array_compact(F.array(*[F.when(condition, name) for name, condition in wrong.items()]))
+    return orders.select(*CLEAN_COLUMNS, "exported", problems.alias("problems"))
+
+
 # Reference SQL (DuckDB) stating what each audit above returns -----------------------------------
 
 ORDER_QUALITY_PROFILE_SQL = f"""
@@ -418,3 +439,19 @@ SELECT r.batch_day, count(*) AS rows,
        count(*) - max(d.n) AS copy_rows,
        count(*) FILTER (WHERE r.batch_day - {S.parsed_date('order_date')} > {LATE_AFTER_DAYS}) AS late_rows
 FROM r JOIN d ON d.batch_day = r.batch_day GROUP BY r.batch_day"""
+
+QUARANTINE_BAD_ORDERS_SQL = S.with_clean_and("""
+judged AS (
+  SELECT c.order_id, list_filter([
+           CASE WHEN c.units_sold <= 0 OR c.unit_price <= 0 OR c.discount_amount < 0 OR c.shipping_cost < 0
+                  OR c.platform_fee < 0 THEN 'amount' END,
+           CASE WHEN c.channel NOT IN (SELECT channel FROM channel_terms) THEN 'channel' END,
+           CASE WHEN c.order_date IS NULL THEN 'date' END,
+           CASE WHEN c.return_flag IS NULL THEN 'return_flag' END,
+           CASE WHEN c.sku NOT IN (SELECT sku FROM product_catalog) THEN 'sku' END], lambda x: x IS NOT NULL) AS problems,
+         c.rev
+  FROM clean c
+)""", """
+SELECT order_id, j.problems, e.order_date, e.sku, e.channel, e.return_flag, e.exported_at,
+       CAST(j.rev AS DECIMAL(38,2)) AS revenue
+FROM judged j JOIN latest_export e USING (order_id) WHERE len(j.problems) > 0""")

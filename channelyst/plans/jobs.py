@@ -409,6 +409,16 @@ def customer_cohort_retention(spark, folder):
     return cu.customer_cohort_retention(o, t.customers)
 
 
+def customer_reorder_survival(spark, folder):
+    t, o = _clean(spark, folder)
+    return cu.customer_reorder_survival(o, t.customers)
+
+
+def price_gap_at_order_time(spark, folder):
+    t, o = _clean(spark, folder)
+    return pr.price_gap_at_order_time(o, t.catalog)
+
+
 def customer_return_profile(spark, folder):
     t, o = _clean(spark, folder)
     return cu.customer_return_profile(o, t.customers)

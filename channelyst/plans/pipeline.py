@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
 from ..functions import sqltext as S
+from ..functions.aggregates import order_revenue
 from ..functions.dates import utc_day
+from ..functions.money import as_sum_money
 from ..operators import profitability as pf
 from ..operators import reports as rp
 from ..operators import trends as tr
 from ..operators.cleaning import clean_orders
 from ..operators.enrich import attach_products, order_metrics
+from ..operators.quality import order_problems
 from ..schemas import CLEAN_COLUMNS, DELIVERED
 from ..sources.files import export_csv, load_csv, load_csv_inferred, store_table
 from ..sources.tables import Tables
@@ -88,6 +91,16 @@ def merge_deliveries(spark: SparkSession, folder: str, target: str) -> DataFrame
     return upsert.stored_orders(spark, target)
 
 
+def store_accepted_orders(raw: DataFrame, terms: DataFrame, catalog: DataFrame, folder: str) -> DataFrame:
+    """Store the orders that reports can use under ``folder/accepted`` and all others, with every problem, under
+    ``folder/quarantined``; returns the latter.  An order is judged by its latest export, so a corrected one is released."""
+    judged = order_problems(raw, terms, catalog).checkpoint()
+    good = F.size("problems") == 0
+    store_table(judged.where(good).select(*CLEAN_COLUMNS), f"{folder}/accepted")
+    return store_table(judged.where(~good).select("order_id", "problems", "exported.*", as_sum_money(order_revenue()).alias("revenue")),
+                       f"{folder}/quarantined")
+
+
 # nightly refresh --------------------------------------------------------------------------------
 
 REPORTS = ("monthly_revenue_by_channel", "sku_channel_profitability", "margin_parity_price",
@@ -123,8 +136,9 @@ def nightly_refresh(spark: SparkSession, exports: str, run_date: str | None, loc
     ``exports`` holds ``order_export``, ``product_catalog`` and ``channel_terms``
     (CSV files or Parquet, see ``fmt``).  Only export days that the batch log lacks, or
     holds with another number of rows, are merged.  Every stage leaves a marker under
-    ``location/runs/<run>``, named after ``run_date`` or else the latest export time; a
-    rerun skips finished stages, so a run that failed part way resumes where it stopped.
+    ``location/runs``, named after ``run_date`` (or else the latest export time) and the number of
+    rows delivered.  A rerun skips finished stages, so a run that failed part way resumes where it
+    stopped; when an export arrives late, the next run merges it and rebuilds all reports.
     Each report is written to a new folder, then recorded in ``location/manifest``, and
     only then marked as finished, so readers never see a half-written report and a
     finished report is never missing.  Returns rows per stored output.
@@ -133,16 +147,15 @@ def nightly_refresh(spark: SparkSession, exports: str, run_date: str | None, loc
     if run_date:
         orders = orders.where(utc_day(F.col("exported_at")) <= F.to_date(F.lit(run_date)))
     latest = F.date_format(F.max("exported_at"), "yyyyMMdd-HHmmss-SSSSSS")
-    run = run_date or orders.agg(latest).first()[0] or "empty"
-    stage = f"{location}/runs/{run}"
+    latest, rows = orders.agg(latest, F.count(F.lit(1))).first()
+    run = run_date or latest or "empty"
+    stage = f"{location}/runs/{run}-{rows}"
     catalog = read_delivered(spark, exports, "product_catalog", fmt)
     terms = read_delivered(spark, exports, "channel_terms", fmt)
     fact_path = f"{location}/fact_orders"
-    if _done(spark, f"{stage}/merge") is None:
-        batches = upsert.new_batches(orders, fact_path)
-        if batches is not None:
-            upsert.merge_exports(batches, terms, fact_path)
-        _mark(spark, f"{stage}/merge", stage="merge")
+    batches = upsert.new_batches(orders, fact_path)
+    if batches is not None:
+        upsert.merge_exports(batches, terms, fact_path)
     fact = upsert.stored_orders(spark, fact_path)
     outputs = {"fact_orders": fact}
     for name in REPORTS:
@@ -215,6 +228,12 @@ def upsert_order_exports(spark: SparkSession, folder: str) -> DataFrame:
     return merge_deliveries(spark, folder, new_run_folder(spark, "upsert"))
 
 
+def quarantine_bad_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """The orders that reports can't place or value, with every reason."""
+    t = Tables(spark, folder)
+    return store_accepted_orders(t.orders, t.terms, t.catalog, new_run_folder(spark, "quarantine"))
+
+
 def nightly_refresh_job(spark: SparkSession, folder: str) -> DataFrame:
     """Refresh over every export delivered so far, from the delivered Parquet tables."""
     return nightly_refresh(spark, folder, None, new_run_folder(spark, "refresh"), fmt="parquet")

@@ -61,3 +61,14 @@ def test_closed_months_keep_what_was_known(spark):
     assert got == [
         (dt.date(2024, 1, 1), "Website", 2, 2, D("107.00"), D("60.00"), D("-47.00")),
         (dt.date(2024, 2, 1), "Website", 1, 1, D("7.00"), D("7.00"), D("0.00"))]
+
+
+def test_customers_who_have_not_reordered_yet_count_as_waiting(spark):
+    # Days until the second order: 2, 2 and 5; one customer waits since 3 days, one since 10 (the last order day).
+    days = {1: [1, 3], 2: [1, 3, 9], 3: [2, 7], 4: [8], 5: [1], 6: [11]}
+    rows = [(f"O{c}-{d}", c, f"2024-01-{d:02}") for c, said in days.items() for d in said]
+    raw, _, terms = tables(spark, [_order(o, day, "Website", "10.00") for o, _, day in rows])
+    accounts = spark.createDataFrame([(o, c) for o, c, _ in rows], "order_id string, customer_id bigint")
+    got = [tuple(r) for r in customers.customer_reorder_survival(clean_orders(raw, terms), accounts).orderBy("days").collect()]
+    assert [r[:4] for r in got] == [("Website", 2, 5, 2), ("Website", 5, 2, 1)]
+    assert abs(got[0][4] - 3 / 5) < 1e-12 and abs(got[1][4] - 3 / 10) < 1e-12
