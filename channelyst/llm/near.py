@@ -298,7 +298,8 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, recall:
     from here, itself included), kept (doc_id = component_id).
 
     Every link is confirmed on the full sets, and groups of any size are compared in full.  A pair exactly at the
-    threshold is found with probability ``recall`` or more, a closer pair more surely.  Null and empty texts, and
+    threshold is found with a probability of about ``recall`` (a little less, as all trees share their hash functions), a
+    closer pair more surely.  Null and empty texts, and
     white space alone, have no shingles and link with nothing.  Equal rows give equal results.  Rows without a doc_id take no part: their
     component is null and they are kept.  Other columns of ``docs`` are ignored.
     """
