@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import sqltext as S
@@ -10,6 +10,18 @@ from ..operators.cleaning import clean_orders
 from ..sources.files import store_table
 
 
+def calendar_labels(day: Column) -> dict[str, Column]:
+    """What reports group and sort by, for a date."""
+    return {
+        "year": F.year(day),
+        "month_number": F.month(day),
+        "month_name": F.date_format(day, "MMMM"),
+        "quarter": F.concat(F.lit("Q"), F.quarter(day).cast("string")),
+        "year_month": F.date_format(day, "MMM yyyy"),
+        "year_month_number": F.year(day) * 100 + F.month(day),
+    }
+
+
 def date_dimension(orders: DataFrame) -> DataFrame:
     """Every day of each calendar year from the first to the last year holding a dated order.
 
@@ -21,24 +33,19 @@ def date_dimension(orders: DataFrame) -> DataFrame:
     days = years.where(F.col("_first").isNotNull()).select(F.explode(F.sequence(
         F.make_date(F.col("_first"), F.lit(1), F.lit(1)),
         F.make_date(F.col("_last"), F.lit(12), F.lit(31)))).alias("date"))
-    d = F.col("date")
-    return days.select(
-        d,
-        F.year(d).alias("year"),
-        F.month(d).alias("month_number"),
-        F.date_format(d, "MMMM").alias("month_name"),
-        F.concat(F.lit("Q"), F.quarter(d).cast("string")).alias("quarter"),
-        F.date_format(d, "MMM yyyy").alias("year_month"),
-        (F.year(d) * 100 + F.month(d)).alias("year_month_number"))
-
-
-def star_join(fact: DataFrame, products: DataFrame, channels: DataFrame, dates: DataFrame) -> DataFrame:
+    return days.select("date", *[label.alias(name) for name, label in calendar_labels(F.col("date")).items()])
+
+
+def star_join(fact: DataFrame, products: DataFrame, channels: DataFrame, dates: DataFrame | None = None) -> DataFrame:
     """Every order with its product, channel and date attributes, orders kept when a key has no match.
 
+    Without ``dates``, calendar labels come from the order date itself, so nothing is joined for them.
     Dimensions have one row per key.  Spark sends small ones to every task and splits hot SKUs otherwise.
     """
     out = fact.join(products, "sku", "left")
     out = out.join(channels, "channel", "left")
+    if dates is None:
+        return out.withColumns(calendar_labels(F.col("order_date")))
     return out.join(dates.withColumnRenamed("date", "order_date"), "order_date", "left")
 
 

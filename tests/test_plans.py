@@ -20,6 +20,11 @@ def test_cleaning_shuffles_once_on_order_id_and_prunes_columns(spark, sf001):
         assert unused not in scan.split("ReadSchema")[1]
 
 
+def test_star_join_reads_the_exports_once(spark, sf001):
+    plan = _plan(jobs.star_join(spark, sf001)).split("== Initial Plan ==")[0]
+    assert sum("FileScan parquet" in line and "order_export" in line for line in plan.splitlines()) == 1
+
+
 REPORT_JOBS = sorted(n for n, f in vars(jobs).items()
                      if callable(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
