@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.dates import parse_order_date
+from ..operators import baskets as bk
 from ..operators import catalog as cat
 from ..operators import channels as ch
 from ..operators import customers as cu
@@ -19,8 +21,10 @@ from ..operators import profitability as pf
 from ..operators import quality as q
 from ..operators import reports as rp
 from ..operators import restatement as rs
+from ..operators import return_risk as rr
 from ..operators import sketches as sk
 from ..operators import trends as tr
+from ..operators.cleaning import canonical_channels
 from ..operators.cleaning import clean_orders as clean
 from ..sources.tables import Tables
 from .star import date_dimension as dates_of
@@ -372,11 +376,13 @@ def platform_fee_audit(spark, folder):
 
 
 def late_export_audit(spark, folder):
-    """Clean orders with each order's first export time."""
+    """Each order's latest date and channel beside its first export time, in one aggregation per order."""
     t = Tables(spark, folder)
-    # one row per order on both sides: the first export is a map-side-combined min
-    first = t.orders.groupBy("order_id").agg(F.min("exported_at").alias("first_exported_at"))
-    return q.late_export_audit(clean(t.orders, t.terms).join(first, "order_id"))
+    orders = t.orders.where("order_id is not null").groupBy("order_id").agg(
+        F.min("exported_at").alias("first_exported_at"),
+        F.max(F.struct("exported_at", "order_date", "channel")).alias("latest"))
+    latest = orders.select("first_exported_at", parse_order_date(F.col("latest.order_date")).alias("order_date"), "latest.channel")
+    return q.late_export_audit(canonical_channels(latest, t.terms))
 
 
 def order_revision_log(spark, folder):
@@ -424,6 +430,16 @@ def customer_return_profile(spark, folder):
     return cu.customer_return_profile(o, t.customers)
 
 
+def products_bought_together(spark, folder):
+    t, o = _clean(spark, folder)
+    return bk.products_bought_together(o, t.catalog, t.customers)
+
+
+def return_risk_model(spark, folder):
+    t, o = _clean(spark, folder)
+    return rr.return_risk_model(o, t.catalog)
+
+
 def sku_demand_forecast(spark, folder):
     t, o = _clean(spark, folder)
     return fc.sku_demand_forecast(o, t.catalog)
