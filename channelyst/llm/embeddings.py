@@ -20,27 +20,33 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from channelyst.llm.links import components
 
 # Vectors that a bucket should hold, and the most that one block of it holds.
-BUCKET = 600
+BUCKET = 1000
 BLOCK = 1500
 # Directions on which collisions are counted, and half the window in units of the distance at the threshold.
 DIRECTIONS = 16
-WINDOW = 2.0
+WINDOW = 4.0
+# Directions counted for all pairs of a task; the others only for pairs that can still reach the needed count.
+FIRST = 6
+# Pairs whose cosines are computed at once.
+PAIRS = 100_000
 
 
 def _vector_bytes(vectors: pa.Array) -> pa.Array:
     """Vectors as packed doubles; null for those that link with nothing."""
+    sizes = pc.fill_null(pc.list_value_length(vectors), 0).to_numpy(zero_copy_only=False)
+    # A null number turns into NaN.
+    values = vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
     out = []
-    for vector in vectors:
-        values = vector.as_py() or [None]
-        packed = None if None in values else np.asarray(values, np.float64)
-        usable = packed is not None and np.isfinite(packed).all() and packed.any()
-        out.append(packed.tobytes() if usable else None)
+    for first, last in zip(np.cumsum(sizes) - sizes, np.cumsum(sizes)):
+        vector = values[first:last]
+        out.append(vector.tobytes() if np.isfinite(vector).all() and vector.any() else None)
     return pa.array(out, pa.binary())
 
 
@@ -83,20 +89,32 @@ def _directions(size: int, n: int, seed: int) -> np.ndarray:
 
 
 def _linked_pairs(units: np.ndarray, own: np.ndarray, other: np.ndarray, cosine: float, recall: float):
-    """Pairs (i of own, j of other) with enough collisions and the wanted cosine."""
-    places = (units @ _directions(units.shape[1], DIRECTIONS, 2))
+    """Pairs (i of own, j of other) with enough collisions and the wanted cosine, each once.
+
+    The first directions are counted for all pairs at once.  Few pairs can still reach the needed count after them, and
+    only those are followed through the others.
+    """
+    places = (units @ _directions(units.shape[1], DIRECTIONS, 2)).T
     reach = WINDOW * math.sqrt(2 - 2 * cosine)
-    counts = np.zeros((len(own), len(other)), np.uint8)
-    for line in places.T:
+    may_miss = DIRECTIONS - collisions_for(recall)
+    missed = np.zeros((len(own), len(other)), np.uint8)
+    for line in places[:FIRST]:
         order = np.sort(line[other])
-        rank = np.searchsorted(order, line[other]).astype(np.int32)
-        low = np.searchsorted(order, line[own] - reach, "left").astype(np.int32)
-        high = np.searchsorted(order, line[own] + reach, "right").astype(np.int32)
-        counts += (rank >= low[:, None]) & (rank < high[:, None])
-    a, b = np.nonzero(counts >= collisions_for(recall))
-    a, b = own[a], other[b]
-    near = np.einsum("ij,ij->i", units[a], units[b]) >= cosine if len(a) < 100_000 else np.concatenate(
-        [np.einsum("ij,ij->i", units[a[k:k + 100_000]], units[b[k:k + 100_000]]) >= cosine for k in range(0, len(a), 100_000)])
+        rank = np.searchsorted(order, line[other]).astype(np.uint16)
+        low = np.searchsorted(order, line[own] - reach, "left").astype(np.uint16)
+        width = np.searchsorted(order, line[own] + reach, "right").astype(np.uint16) - low
+        # Ranks below the window wrap around to large numbers.
+        missed += rank - low[:, None] >= width[:, None]
+    if np.array_equal(own, other):
+        missed[np.tri(len(own), dtype=bool)] = DIRECTIONS
+    found = np.flatnonzero(missed <= may_miss)
+    missed, a, b = missed.ravel()[found], own[found // len(other)], other[found % len(other)]
+    for line in places[FIRST:]:
+        missed += np.abs(line[a] - line[b]) > reach
+        left = missed <= may_miss
+        missed, a, b = missed[left], a[left], b[left]
+    near = np.concatenate([np.zeros(0, bool)] + [
+        np.einsum("ij,ij->i", units[a[k:k + PAIRS]], units[b[k:k + PAIRS]]) >= cosine for k in range(0, len(a), PAIRS)])
     return a[near], b[near]
 
 
@@ -109,8 +127,8 @@ def _count_links(cosine: float, recall: float):
         own = np.flatnonzero(blocks == blocks.min())
         other = np.flatnonzero(blocks == blocks.max())
         a, b = _linked_pairs(units, own, other, cosine, recall)
-        # Within one block every pair shows twice; a pair that met in an earlier deal is counted there.
-        fresh = (codes[a, :deal] != codes[b, :deal]).all(1) & ((a < b) | (blocks[a] != blocks[b]))
+        # A pair that met in an earlier deal is counted there.
+        fresh = (codes[a, :deal] != codes[b, :deal]).all(1)
         a, b = a[fresh], b[fresh]
         copies, ids = rows["copies"].to_numpy(), rows["id"].to_numpy()
         links = np.bincount(a, copies[b], len(rows)) + np.bincount(b, copies[a], len(rows))
