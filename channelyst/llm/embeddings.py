@@ -18,7 +18,6 @@ from __future__ import annotations
 import math
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -119,10 +118,10 @@ def _linked_pairs(units: np.ndarray, own: np.ndarray, other: np.ndarray, cosine:
 
 
 def _count_links(cosine: float, recall: float):
-    def count(rows: pd.DataFrame) -> pd.DataFrame:
-        vectors = np.frombuffer(b"".join(rows["vector"]), np.float64).reshape(len(rows), -1)
+    def count(rows: pa.Table) -> pa.Table:
+        vectors = np.frombuffer(b"".join(rows["vector"].to_pylist()), np.float64).reshape(len(rows), -1)
         units = vectors / np.linalg.norm(vectors, axis=1)[:, None]
-        deal, codes = int(rows["deal"].iloc[0]), np.array(rows["codes"].tolist(), np.int64)
+        deal, codes = rows["deal"][0].as_py(), pc.list_flatten(rows["codes"]).to_numpy().reshape(len(rows), -1)
         blocks = rows["block"].to_numpy()
         own = np.flatnonzero(blocks == blocks.min())
         other = np.flatnonzero(blocks == blocks.max())
@@ -142,7 +141,7 @@ def _count_links(cosine: float, recall: float):
                 break
             least = after
         found = np.flatnonzero(links)
-        return pd.DataFrame({"id": ids[found], "links": links[found].astype(np.int64), "tied_to": ids[least[found]]})
+        return pa.table({"id": ids[found], "links": links[found].astype(np.int64), "tied_to": ids[least[found]]})
     return count
 
 
@@ -165,15 +164,16 @@ def near_duplicate_vectors(embeddings: DataFrame, cosine: float = 0.98, recall:
                .withColumn("numbers", F.length("vector")).checkpoint())
     sizes = classes.groupBy("label", "numbers").agg(F.count(F.lit(1)).alias("size"))
     deal = F.arrow_udf(_buckets(cosine, recall), "array<bigint>")
-    dealt = (classes.join(sizes, ["label", "numbers"]).withColumn("codes", deal("vector", "size")).drop("size", "same")
-             .select("*", F.posexplode("codes").alias("deal", "code")))
+    # Kept, since the buckets are counted before they are cut into blocks.
+    coded = classes.join(sizes, ["label", "numbers"]).withColumn("codes", deal("vector", "size")).drop("size", "same").checkpoint()
+    dealt = coded.select("*", F.posexplode("codes").alias("deal", "code"))
     bucket = ["label", "numbers", "deal", "code"]
     blocks = dealt.groupBy(*bucket).agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
     tasks = (dealt.join(blocks, bucket).withColumn("block", F.pmod(F.xxhash64("id"), "blocks").cast("int"))
              .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
              .withColumn("low", F.least("block", "with")).withColumn("high", F.greatest("block", "with")))
     found = (tasks.groupBy(*bucket, "low", "high")
-             .applyInPandas(_count_links(cosine, recall), "id bigint, links bigint, tied_to bigint").checkpoint())
+             .applyInArrow(_count_links(cosine, recall), "id bigint, links bigint, tied_to bigint").checkpoint())
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     tied = components(found.select(F.col("id").alias("a"), F.col("tied_to").alias("b")))
     groups = classes.select("label", "same", "id", "copies").join(links, "id", "left").join(tied, "id", "left")
