@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from channelyst.llm.texts import as_bytes, slices
 
-# Labelled documents to learn from, at most.
+# Labelled documents to learn from, about as many at most.
 LEARN_FROM = 20_000
 # A document whose score is lower is predicted to be of low quality.
 KEEP_FROM = 0.3
@@ -118,17 +118,19 @@ def boost(x: np.ndarray, y: np.ndarray, trees: int = 80, depth: int = 3, rate: f
 def learn(docs: DataFrame, labels: DataFrame, at_most: int = LEARN_FROM) -> Forest:
     """A forest learned from the documents of ``docs`` (doc_id, text) that ``labels`` (doc_id, quality) covers.
 
-    At most ``at_most`` labelled rows are used, drawn by a hash of doc_id; their ids and statistics are small
-    enough to be broadcast and collected.  A document labelled more than once takes its lowest label.  Labels
-    other than 0 and 1 and documents without a text teach nothing; with one kind of label or none, every text
+    About ``at_most`` labelled documents are used, drawn by a hash of doc_id, so the sample is the same in every run
+    and doesn't grow with the corpus or its partitions; their ids and statistics are small enough to be broadcast and
+    collected.  A document labelled more than once takes its lowest label, and one with several rows counts once.
+    Labels other than 0 and 1 and documents without a text teach nothing; with one kind of label or none, every text
     gets the same score.
     """
-    known = (labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
-             .orderBy(F.xxhash64("doc_id", F.lit(9)), "doc_id").limit(at_most))
+    known = labels.where("quality in (0, 1) and doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"))
+    draw = F.pmod(F.xxhash64("doc_id", F.lit(9)), F.lit(1_000_000)) / 1_000_000
+    drawn = known.where(draw < min(1.0, at_most / max(1, known.count())))
     describe = F.arrow_udf(_describe, "array<double>")
-    rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(known), "doc_id")
-            .select("doc_id", "quality", describe(as_bytes()).alias("x")).orderBy("doc_id", "quality").limit(2 * at_most)
-            .toPandas())
+    rows = (docs.where("text is not null").select("doc_id", "text").join(F.broadcast(drawn), "doc_id")
+            .select("doc_id", "quality", describe(as_bytes()).alias("x")).groupBy("doc_id", "quality").agg(F.min("x").alias("x"))
+            .toPandas().sort_values("doc_id"))
     x = np.array(rows["x"].tolist(), np.float64).reshape(-1, len(FEATURES))
     return boost(x, rows["quality"].to_numpy(np.float64))
 
