@@ -6,6 +6,8 @@ scalar subqueries rather than by joining one-row tables.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -122,9 +124,17 @@ def null_counts(df: DataFrame) -> DataFrame:
     return wide.select(F.inline(cells))
 
 
-def order_null_counts(raw: DataFrame, clean: DataFrame) -> DataFrame:
-    """Nulls per order column in the raw export and after cleaning, side by side."""
-    before = null_counts(raw.select(*clean.columns)).withColumnRenamed("nulls", "raw_nulls")
+def order_null_counts(raw: DataFrame, terms: DataFrame) -> DataFrame:
+    """Nulls per order column in the raw export and after cleaning, side by side.
+
+    Every exported row is cleaned where it is read and then keeps only its order id, its export time and one number
+    with a bit per null column.  Finding each order's latest export sorts and moves these short rows, not whole orders.
+    """
+    bits = [F.when(F.col(c).isNull(), 1 << i).otherwise(0) for i, c in enumerate(CLEAN_COLUMNS)]
+    short = clean_rows(raw, terms).select("order_id", "exported_at", reduce(Column.bitwiseOR, bits).alias("_nulls"))
+    clean = latest_per_key(short).select(
+        *[F.when(F.col("_nulls").bitwiseAND(1 << i) == 0, True).alias(c) for i, c in enumerate(CLEAN_COLUMNS)])
+    before = null_counts(raw.select(*CLEAN_COLUMNS)).withColumnRenamed("nulls", "raw_nulls")
     after = null_counts(clean).withColumnRenamed("nulls", "clean_nulls")
     return before.join(after, "column_name")
 

@@ -333,8 +333,8 @@ def numeric_summary(spark, folder):
 
 
 def order_null_counts(spark, folder):
-    t, o = _clean(spark, folder)
-    return q.order_null_counts(t.orders, o)
+    t = Tables(spark, folder)
+    return q.order_null_counts(t.orders, t.terms)
 
 
 def value_counts(spark, folder):
