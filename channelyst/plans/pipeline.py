@@ -19,7 +19,7 @@ from ..functions.money import as_sum_money
 from ..operators import profitability as pf
 from ..operators import reports as rp
 from ..operators import trends as tr
-from ..operators.cleaning import clean_orders
+from ..operators.cleaning import clean_orders, clean_rows, latest_of_wide_rows
 from ..operators.enrich import attach_products, order_metrics
 from ..operators.quality import order_problems
 from ..schemas import CLEAN_COLUMNS, DELIVERED
@@ -67,8 +67,8 @@ EXPORT_SCHEMA = (
 
 def enriched_orders(raw: DataFrame, terms: DataFrame, catalog: DataFrame) -> DataFrame:
     """Every clean order with product attributes (null when the SKU is unknown) and money metrics."""
-    o = attach_products(clean_orders(raw, terms), catalog, how="left",
-                        columns=("cost_of_goods", "category", "product_name"))
+    clean = clean_rows(latest_of_wide_rows(raw), terms).select(*CLEAN_COLUMNS)
+    o = attach_products(clean, catalog, how="left", columns=("cost_of_goods", "category", "product_name"))
     return order_metrics(o).select(*EXPORT_COLUMNS)
 
 

@@ -97,3 +97,38 @@ def test_replayed_order_is_cut_down_before_the_shuffle(spark):
     assert "WindowGroupLimit" in plan and "Partial" in plan
     rows = latest.collect()
     assert len(rows) == 101 and {r.order_id: r.exported_at for r in rows}["HOT"].hour == 6
+
+
+def test_enriched_export_compares_only_repeated_orders_in_full(spark, monkeypatch):
+    from channelyst.operators import cleaning
+    from channelyst.plans.pipeline import enriched_orders
+
+    # made-up export: one order exported three times among fifty exported once
+    rows = [order(f"N{i}", "2024-01-01", "A-01-1", "Website", 1, "1.00", "0.00", "6.50", "0.00", "False",
+                  ts("2024-01-02")) for i in range(50)]
+    rows += [order("R", "2024-01-01", "A-01-1", "Website", units, "1.00", "0.00", "6.50", "0.00", "False",
+                   ts("2024-01-02", hour=hour)) for units, hour in ((1, 3), (3, 5), (2, 4))]
+    compared, latest_per_key = [], cleaning.latest_per_key
+
+    def counted(df, *args):
+        compared.append(df.count())
+        return latest_per_key(df, *args)
+
+    monkeypatch.setattr(cleaning, "latest_per_key", counted)
+    raw, catalog, terms = tables(spark, orders=rows)
+    units = {r.order_id: r.units_sold for r in enriched_orders(raw.repartition(4), terms, catalog).collect()}
+    assert units == {f"N{i}": 1 for i in range(50)} | {"R": 3}
+    assert compared == [3]
+
+
+def test_wide_rows_keep_the_same_exports_however_many_repeat(spark):
+    from channelyst.operators.cleaning import latest_of_wide_rows, latest_per_key
+
+    # made-up export: every third order comes again later, and two rows have no order id
+    rows = [order(f"N{i}" if i else None, "2024-01-01", "A-01-1", "Website", 1 + hour, "1.00", "0.00", "6.50", "0.00",
+                  "False", ts("2024-01-02", hour=hour)) for i in range(30) for hour in range(2 if i % 3 == 0 else 1)]
+    raw, _, _ = tables(spark, orders=rows)
+    expected = sorted(map(str, latest_per_key(raw).collect()))
+    assert len(expected) == 30
+    for limit in (0, 9, 10, 1000):
+        assert sorted(map(str, latest_of_wide_rows(raw, max_repeated=limit).collect())) == expected
