@@ -83,11 +83,14 @@ def merge_deliveries(spark: SparkSession, folder: str, target: str) -> DataFrame
     """Merge every export in ``folder`` into the clean order table at ``target``: the history first, then the
     latest export day as a night's batch."""
     t = Tables(spark, folder)
-    day = utc_day(F.col("exported_at"))
-    latest = t.orders.agg(F.max(day)).first()[0]
-    tonight = F.coalesce(day == F.lit(latest), F.lit(False))
-    upsert.merge_exports(t.orders.where(~tonight), t.terms, target)
-    upsert.merge_exports(t.orders.where(tonight), t.terms, target)
+    batches = upsert.batch_rows(t.orders).checkpoint()  # one row per day, for both merges
+    latest = F.lit(batches.agg(F.max("batch_day")).first()[0])
+    tonight = F.coalesce(utc_day(F.col("exported_at")) == latest, F.lit(False))
+    last_batch = F.coalesce(F.col("batch_day") == latest, F.lit(False))
+    # a plain comparison reaches the scan; a day's margin covers every time zone
+    recent = F.col("exported_at") >= F.date_sub(latest, 1).cast("timestamp")
+    upsert.merge_exports(t.orders.where(~tonight), t.terms, target, batches.where(~last_batch))
+    upsert.merge_exports(t.orders.where(recent & tonight), t.terms, target, batches.where(last_batch))
     return upsert.stored_orders(spark, target)
 
 
