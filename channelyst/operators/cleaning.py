star_join sorts shorter rows to find each latest export

Symptom: star_join spilled to disk while it sorted whole exported rows to find each order's latest export.
Evidence: over 27.2 million exported rows (0.25 GB) with 4 cores and a 4 GB heap, that sort spilled 815 MB; dates and return flags were held as texts.
Fix: exports are cleaned before the latest is chosen, so the sort and the shuffle hold dates and flags as values. The exports are still read once.
Effect: at 1 GB of input CPU 982 -> 906 s, shuffle 2.47 -> 2.09 GB, spill 0.37 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 25 -> 30 s, peak JVM execution memory of a task 906 -> 872 MB; at 6 GB of input CPU 5186 -> 4617 s, shuffle 26.43 -> 23.91 GB, spill 2.10 -> 0.00 GB, read 4.12 -> 4.12 GB, longest task 25 -> 32 s, peak JVM execution memory of a task 940 -> 872 MB; with hot keys, at 1 GB of input CPU 925 -> 920 s, shuffle 2.49 -> 2.11 GB, spill 0.38 -> 0.00 GB, read 0.68 -> 0.68 GB, longest task 27 -> 30 s, peak JVM execution memory of a task 906 -> 872 MB.

@@ -91,16 +91,24 @@ def clean_rows(df: DataFrame, terms: DataFrame, *, discount_default: str = DEFAU
     })
 
 
-def clean_orders(raw: DataFrame, terms: DataFrame, *, keep_exported_at: bool = False, **defaults) -> DataFrame:
+def clean_orders(raw: DataFrame, terms: DataFrame, *, keep_exported_at: bool = False, clean_first: bool = False,
+                 **defaults) -> DataFrame:
     """One clean row per ``order_id`` from raw order exports.
 
     The survivor is the latest export of the order.  Dates are accepted only as
     exact ``yyyy-MM-dd`` or ``MM/dd/yyyy``; channel labels map to the channel
     table's names; null discount and shipping get defaults; the return flag text
     becomes a boolean.  Input row order and partitioning do not matter.
+
+    With ``clean_first`` every export is cleaned before the latest is chosen, so that
+    dates and flags are sorted and shuffled as values, which are shorter than their
+    texts.  That suits jobs that keep all columns.  ``strict_dates`` then also fails at
+    exports that a later one replaces.
     """
-    latest = latest_per_key(raw)
-    cleaned = clean_rows(latest, terms, **defaults)
+    if clean_first:
+        cleaned = latest_per_key(clean_rows(raw, terms, **defaults))
+    else:
+        cleaned = clean_rows(latest_per_key(raw), terms, **defaults)
     cols = list(CLEAN_COLUMNS) + (["exported_at"] if keep_exported_at else [])
     return cleaned.select(*cols)
 

@@ -55,7 +55,7 @@ def date_dimension(spark: SparkSession, folder: str) -> DataFrame:
 
 def star_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every clean order with its product, channel and calendar attributes."""
-    t, o = _clean(spark, folder)
+    t, o = _clean(spark, folder, clean_first=True)
     joined = join_star(o, t.catalog.select("sku", "product_name", "category", "color", "cost_of_goods"),
                        t.terms.select("channel", "avg_fee_pct", "avg_shipping_cost"))
     added = [c for c in joined.columns if c not in o.columns]

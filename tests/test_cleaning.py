@@ -132,3 +132,16 @@ def test_wide_rows_keep_the_same_exports_however_many_repeat(spark):
     assert len(expected) == 30
     for limit in (0, 9, 10, 1000):
         assert sorted(map(str, latest_of_wide_rows(raw, max_repeated=limit).collect())) == expected
+
+
+def test_cleaning_before_the_latest_export_is_chosen_gives_the_same_orders(spark):
+    # made-up exports: replaced ones with odd dates and labels, copies, nulls, and rows without an order id
+    rows = [order(key, day, "A-01-1", label, units, "1.00", None, None, "0.00", flag, ts("2024-01-02", hour=hour))
+            for key in ("O1", "O2", None)
+            for day, label, units, flag, hour in (("31.12.2023", "WEBSITE ", 1, "yes", 1), ("01/02/2024", "shop", 2, None, 2),
+                                                  ("2024-01-03", None, None, "True", 3), ("2024-01-03", None, None, "True", 3))]
+    rows.append(order("O3", None, None, "marketplace", 1, None, None, None, None, "False", None))
+    for raw, _, terms in (tables(spark, orders=rows), tables(spark), tables(spark, orders=[])):
+        expected = sorted(map(str, clean_orders(raw, terms, keep_exported_at=True).collect()))
+        found = clean_orders(raw.repartition(3), terms, keep_exported_at=True, clean_first=True)
+        assert sorted(map(str, found.collect())) == expected

@@ -25,6 +25,12 @@ def test_star_join_reads_the_exports_once(spark, sf001):
     assert sum("FileScan parquet" in line and "order_export" in line for line in plan.splitlines()) == 1
 
 
+def test_star_join_sorts_dates_not_their_texts(spark, sf001):
+    """Dates are parsed below the window that picks each order's latest export, so it holds shorter rows."""
+    plan = jobs.star_join(spark, sf001)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Window") < plan.index("RLIKE")
+
+
 REPORT_JOBS = sorted(n for n, f in vars(jobs).items()
                      if callable(f) and not n.startswith("_") and f.__module__ == jobs.__name__)
 
